@@ -36,11 +36,12 @@ def general_3(value: Column) -> Column:
     """Three significant digits in general format, trailing zeros and point removed."""
     s = F.format_string("%.3g", value)
     s = F.regexp_replace(s, r"(\.[0-9]*?)0+(?=e|$)", "$1")
-    return F.regexp_replace(s, r"\.(?=e|$)", "")
+    return F.when(value.isNotNull(), F.regexp_replace(s, r"\.(?=e|$)", ""))
 
 
 def fixed_2(value: Column) -> Column:
-    return F.format_string("%.2f", value)
+    """Two decimals, e.g. '12.35'."""
+    return F.when(value.isNotNull(), F.format_string("%.2f", value))
 
 
 def with_shortest_text(df: DataFrame, source: str, target: str) -> DataFrame:

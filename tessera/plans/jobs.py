@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..operators import distributions as dist
+from ..operators import tracker as trk
 from ..operators import metrics as met
 from ..operators import regions as reg
 from ..sources import run_summaries as rs
 from ..sources.settings import load_settings, scan_lookups as scan_lookup_tables
 from ..sources.tables import BatchInputs
+from ..session import new_output_dir, path_exists
+from .batch import QCRun, RECORD_OUTPUT, manifests_write
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -236,6 +240,170 @@ def region_percents(spark: SparkSession, folder: str) -> DataFrame:
     return reg.region_percents(inputs.transcripts, inputs.stain_rows, settings)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "cat", "met", "reg", "rs", "load_settings", "scan_lookup_tables",
-    "BatchInputs", "annotations"}]
+
+# ---- tracker -------------------------------------------------------------------------
+
+def _tracker(spark: SparkSession, folder: str) -> DataFrame:
+    inputs = BatchInputs(spark, folder)
+    return trk.tracker_read(trk.read_tracker_table(spark, inputs.path("qc_tracker")))
+
+
+def tracker_read(spark: SparkSession, folder: str) -> DataFrame:
+    """The history tracker with fixed column types, fully validated."""
+    return _tracker(spark, folder)
+
+
+def tracker_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed an empty tracker unless one exists; returns the configured layout."""
+    inputs, settings = _inputs(spark, folder)
+    return trk.tracker_init(spark, settings.tracker_columns, inputs.path("qc_tracker"))
+
+
+def tracker_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracker lines identical in every column, collapsed to the first."""
+    return trk.tracker_dedupe(BatchInputs(spark, folder).tracker)
+
+
+def tracker_filter(spark: SparkSession, folder: str, species: str = "Mouse", project: str = "") -> DataFrame:
+    """Tracker lines of one species (lower-cased argument), else of one project, else all."""
+    return trk.tracker_filter(_tracker(spark, folder), species, project).select("line_no", "barcode", "species")
+
+
+def tracker_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """First tracker lines with empty metric cells."""
+    return trk.tracker_gaps(_tracker(spark, folder))
+
+
+def tracker_duplicate_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcodes with several differing tracker lines."""
+    return trk.tracker_duplicate_barcodes(BatchInputs(spark, folder).tracker)
+
+
+def tracker_update_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply manual corrections; writes the corrected tracker to a new location."""
+    inputs = BatchInputs(spark, folder)
+    outcome, corrected = trk.tracker_update_column(_tracker(spark, folder), inputs.corrections)
+    corrected.write.parquet(new_output_dir(spark, "corrected_tracker"))
+    return outcome
+
+
+def tracker_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the tracker as one CSV file and read it back through the typed reader."""
+    location = new_output_dir(spark, "tracker_csv")
+    trk.export_csv(_tracker(spark, folder), location)
+    back = trk.import_csv(spark, location)
+    return back.select("line_no", "barcode", "n_genes", "imaging_date", "transcript_density_um2_per_gene", "project")
+
+
+def _upsert_view(merged: DataFrame) -> DataFrame:
+    return merged.select("position", "barcode", "experiment_id", "species", "n_genes", "filtered_transcript_count",
+                         "transcript_density_um2_per_gene", "damage_percent", "detachment_percent", "project")
+
+
+def tracker_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the batch's records into the tracker; the full tracker goes to a new location."""
+    run = QCRun.open(spark, folder)
+    run.require_tracker()
+    return _upsert_view(run.merged_tracker())
+
+
+def assemble_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracker-shaped record of each successful request."""
+    return QCRun.open(spark, folder).records().select(*RECORD_OUTPUT)
+
+
+def tracker_fill_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tracker cell the merge filled, with its source request."""
+    run = QCRun.open(spark, folder)
+    return trk.tracker_fill_log(run.tracker(), run.records().select(*RECORD_OUTPUT))
+
+
+def tracker_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh values that differ from stored ones."""
+    run = QCRun.open(spark, folder)
+    return trk.tracker_conflicts(run.tracker(), run.records().select(*RECORD_OUTPUT))
+
+
+# ---- distributions and reports ---------------------------------------------------------
+
+def species_kde(spark: SparkSession, folder: str, metric: str = "transcript_density_um2_per_gene",
+                species: str | None = None) -> DataFrame:
+    """Density curve of one tracker metric per species cohort."""
+    inputs, settings = _inputs(spark, folder)
+    return dist.species_kde(_tracker(spark, folder), metric, settings.metric_titles, species)
+
+
+def species_kde_all_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Density curves of every titled metric for every cohort."""
+    inputs, settings = _inputs(spark, folder)
+    return dist.species_kde_all_metrics(_tracker(spark, folder), settings.metric_titles)
+
+
+def species_kde_current_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Density-per-gene curves over history computed by the current engine version."""
+    inputs, settings = _inputs(spark, folder)
+    tracker = _tracker(spark, folder).where(F.col("engine_version") == settings.engine_version)
+    return dist.species_kde(tracker, "transcript_density_um2_per_gene", settings.metric_titles)
+
+
+def species_metric_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and spread of every cohort's history per titled metric."""
+    inputs, settings = _inputs(spark, folder)
+    return dist.species_metric_stats(_tracker(spark, folder), list(settings.metric_titles))
+
+
+def instrument_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """History lines and median density per gene by instrument and imaging month."""
+    return dist.instrument_month_summary(BatchInputs(spark, folder).tracker)
+
+
+def experiment_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """Percentile of each fresh experiment within its species history."""
+    run = QCRun.open(spark, folder)
+    return dist.experiment_standing(run.tracker(), run.records())
+
+
+def density_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Density-per-gene curves after the merge, with fresh markers."""
+    return QCRun.open(spark, folder).density_report()
+
+
+def region_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Damage and detachment curves of each experiment's cohort, with fresh markers."""
+    return QCRun.open(spark, folder).region_report()
+
+
+def qc_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One formatted result line per successful request."""
+    return QCRun.open(spark, folder).qc_summary()
+
+
+# ---- whole runs ------------------------------------------------------------------------
+
+def qc_run_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Run QC for every request; writes tracker, manifests and reports, returns a status per request."""
+    run = QCRun.open(spark, folder)
+    run.require_tracker()
+    return run.run(new_output_dir(spark, "qc_run"))
+
+
+def qc_run_experiment(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    """Run QC for one request (default: the first one); returns its record, or nothing if it failed."""
+    inputs = BatchInputs(spark, folder)
+    if not path_exists(spark, inputs.path("qc_tracker")):
+        raise FileNotFoundError(f"tracker not found: {inputs.path('qc_tracker')}")
+    if request_id is None:
+        request_id = inputs.requests.agg(F.min("request_id")).first()[0]
+    one = inputs.requests.where(F.col("request_id") == F.lit(request_id))
+    run = QCRun.open(spark, folder, requests=one)
+    run.run(new_output_dir(spark, "qc_experiment"))
+    return run.records().select(
+        "request_id", "barcode", "filtered_transcript_count", "n_genes", "transcript_density_um2_per_gene",
+        "damage_percent", "detachment_percent", "transcripts_percent")
+
+
+def manifests_write_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each barcode's paths and info documents; returns what was written."""
+    inputs, settings = _inputs(spark, folder)
+    catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
+    return manifests_write(catalog, settings, new_output_dir(spark, "manifests"))
