@@ -220,3 +220,15 @@ def refresh_masks(requests: DataFrame, bundle_files: DataFrame, settings: Settin
               .when(F.col("force_mask") | ~F.col("mask_stored"), F.lit("compute"))
               .otherwise(F.lit("reuse")))
     return joined.select("request_id", "barcode", "mask_stored", action.alias("action"))
+
+
+def unrequested_bundles(transcripts: DataFrame, requests: DataFrame, tracker: DataFrame) -> DataFrame:
+    """Bundles with molecules that no request names, with their barcode and tracker presence."""
+    molecules = (transcripts.select("experiment_id", "transcript_id")
+                 .join(requests.select("experiment_id"), "experiment_id", "left_anti")
+                 .groupBy("experiment_id").agg(F.count_distinct("transcript_id").alias("raw_count")))
+    known = tracker.select("barcode").distinct().select("barcode", F.lit(True).alias("in_tracker"))
+    return (molecules.withColumn("barcode", barcode_from_id(F.col("experiment_id")))
+            .join(known, "barcode", "left")
+            .select("experiment_id", "raw_count", "barcode",
+                    F.coalesce(F.col("in_tracker"), F.lit(False)).alias("in_tracker")))

@@ -166,3 +166,20 @@ def experiment_qc(transcripts: DataFrame, stain_rows: DataFrame, settings: Setti
     areas = plan.areas(ids)
     return (metrics.join(areas.drop("transcripts_area"), "experiment_id", "left")
             .join(percents(areas), "experiment_id", "left"))
+
+
+def stain_validation(stain_rows: DataFrame) -> DataFrame:
+    """Per imaged experiment: row count, widths, missing rows, unreadable pixels, pixel sizes."""
+    nulls = F.size(F.filter(F.col("intensities"), lambda v: v.isNull()))
+    per_exp = stain_rows.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min(F.size("intensities")).cast("int").alias("min_width"),
+        F.max(F.size("intensities")).cast("int").alias("max_width"),
+        F.count_distinct("row_index").alias("__distinct_rows"),
+        F.min("row_index").alias("__first"), F.max("row_index").alias("__last"),
+        F.sum(nulls).cast("long").alias("null_pixels"),
+        F.count_distinct("pixel_um").alias("pixel_sizes"),
+    )
+    missing = (F.col("__last") - F.col("__first") + 1 - F.col("__distinct_rows")).cast("long")
+    return per_exp.select("experiment_id", "n_rows", "min_width", "max_width", missing.alias("missing_rows"),
+                          "null_pixels", F.col("pixel_sizes").cast("long").alias("pixel_sizes"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..operators import components as comp
+from ..operators import tile_model as tm
 from ..operators import distributions as dist
 from ..operators import tracker as trk
 from ..operators import metrics as met
@@ -18,7 +20,7 @@ from ..operators import regions as reg
 from ..sources import run_summaries as rs
 from ..sources.settings import load_settings, scan_lookups as scan_lookup_tables
 from ..sources.tables import BatchInputs
-from ..session import new_output_dir, path_exists
+from ..session import checkpointed, new_output_dir, path_exists
 from .batch import QCRun, RECORD_OUTPUT, manifests_write
 
 
@@ -407,3 +409,64 @@ def manifests_write_job(spark: SparkSession, folder: str) -> DataFrame:
     inputs, settings = _inputs(spark, folder)
     catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
     return manifests_write(catalog, settings, new_output_dir(spark, "manifests"))
+
+
+# ---- connected groups, validation and the learned tile model ---------------------------
+
+def tissue_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of signal tiles: the tissue sections of each slide."""
+    inputs, settings = _inputs(spark, folder)
+    signal = checkpointed(met.signal_mask(inputs.transcripts, settings))
+    return comp.tissue_sections(signal, settings.params.tile_area)
+
+
+def damage_lesions(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of damage tiles, with their size."""
+    inputs, settings = _inputs(spark, folder)
+    plan = reg.RegionPlan.from_inputs(inputs.transcripts, inputs.stain_rows, settings)
+    return comp.damage_lesions(checkpointed(plan.damage), settings.params.tile_area)
+
+
+def enclosed_holes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps fully enclosed by signal tiles."""
+    inputs, settings = _inputs(spark, folder)
+    return comp.enclosed_holes(checkpointed(met.signal_mask(inputs.transcripts, settings)))
+
+
+def stain_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, ragged widths, mixed pixel sizes and unreadable pixels of stain images."""
+    return reg.stain_validation(BatchInputs(spark, folder).stain_rows)
+
+
+def unrequested_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Bundles with molecules that no request names."""
+    inputs = BatchInputs(spark, folder)
+    return cat.unrequested_bundles(inputs.transcripts, inputs.requests, inputs.tracker)
+
+
+def tile_label_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """One agreed label per annotated tile."""
+    return tm.tile_label_consensus(BatchInputs(spark, folder).tile_labels)
+
+
+def _trained_tiles(spark: SparkSession, folder: str):
+    inputs, settings = _inputs(spark, folder)
+    features = checkpointed(tm.tile_features(inputs.transcripts, inputs.stain_rows, settings))
+    train = checkpointed(tm.training_set(features, tm.tile_label_consensus(inputs.tile_labels)))
+    model = tm.fit_tile_model(train)
+    location = new_output_dir(spark, f"tile_model-{tm.MODEL_VERSION}")
+    model.write().save(f"{location}/model")
+    tm.accuracy(model, train).withColumn("model_version", F.lit(tm.MODEL_VERSION)).write.parquet(
+        f"{location}/accuracy")
+    return settings, tm.predict_tiles(model, features)
+
+
+def tile_region_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the tile classifier on agreed labels and label every tile of every imaged experiment."""
+    return _trained_tiles(spark, folder)[1]
+
+
+def region_areas_from_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Region areas and percentages from the learned tile classifier."""
+    settings, predictions = _trained_tiles(spark, folder)
+    return tm.model_region_areas(predictions, settings.params.tile_area)
