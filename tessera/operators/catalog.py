@@ -14,6 +14,7 @@ from ..functions.names import barcode_from_id, experiment_path, imaging_date_fro
 from ..functions.ordered import prefix_aggregate
 from ..sources.run_summaries import detect_panel, parse_run_summaries
 from ..sources.settings import Settings
+from .reference_common import BARCODE, CONFIG_CTE
 
 BUNDLE_FILES = ("transcripts.parquet", "morphology.ome.tif", "metrics_summary.csv")
 
@@ -232,3 +233,85 @@ def unrequested_bundles(transcripts: DataFrame, requests: DataFrame, tracker: Da
             .join(known, "barcode", "left")
             .select("experiment_id", "raw_count", "barcode",
                     F.coalesce(F.col("in_tracker"), F.lit(False)).alias("in_tracker")))
+
+
+EXTRACT_BARCODE_SQL = f"""
+SELECT request_id, experiment_id, {BARCODE} AS barcode FROM qc_requests
+"""
+
+_VALID_DATE = """CASE WHEN regexp_full_match({0}, '[0-9]{{8}}') AND try_strptime({0}, '%Y%m%d') >= TIMESTAMP '0001-01-01'
+                 THEN try_strptime({0}, '%Y%m%d')::DATE END"""
+
+EXTRACT_IMAGING_DATE_SQL = f"""
+WITH d AS (SELECT request_id, experiment_id,
+                  regexp_extract(experiment_id, '__([0-9]{{8}})__[0-9]{{6}}(?:$|__)', 1) AS stamp,
+                  string_split(experiment_id, '__') AS tokens
+           FROM qc_requests)
+SELECT request_id, experiment_id,
+       coalesce({_VALID_DATE.format('stamp')},
+                list_filter(list_transform(tokens, lambda tok: {_VALID_DATE.format('tok')}),
+                            lambda x: x IS NOT NULL)[1]) AS imaging_date
+FROM d
+"""
+
+_EXPERIMENT_PATH = """regexp_replace(CASE WHEN starts_with(experiment_id, '/') THEN experiment_id
+                           ELSE cfg.input_root || '/' || experiment_id END, '/+$', '')"""
+
+RESOLVE_PATHS_SQL = f"""
+WITH {CONFIG_CTE},
+r AS (SELECT request_id, experiment_id, coalesce(barcode, {BARCODE}) AS barcode, {_EXPERIMENT_PATH} AS experiment_path,
+             cfg.qc_root AS qc_root,
+             json_extract_string((SELECT content FROM settings_files WHERE file_name = 'qc_config.json'),
+                                 '$.tracker_file') AS tracker_file
+      FROM qc_requests, cfg)
+SELECT request_id, experiment_id, barcode, experiment_path,
+       experiment_path || '/transcripts.parquet' AS transcripts_path,
+       experiment_path || '/morphology.ome.tif' AS image_path,
+       experiment_path || '/metrics_summary.csv' AS summary_path,
+       qc_root || '/qc_metadata_trackers/' || tracker_file AS tracker_path,
+       qc_root || '/qc_data/' || barcode AS output_path
+FROM r
+"""
+
+AUDIT_INPUTS_SQL = f"""
+WITH {CONFIG_CTE},
+r AS (SELECT request_id, experiment_id, {_EXPERIMENT_PATH} AS experiment_path FROM qc_requests, cfg),
+f AS (SELECT * FROM (VALUES ('transcripts.parquet'), ('morphology.ome.tif'), ('metrics_summary.csv')) v(file))
+SELECT r.request_id, r.experiment_id, f.file, r.experiment_path || '/' || f.file AS path,
+       CASE WHEN b.path IS NULL THEN 'MISSING' ELSE 'OK' END AS status, b.size_bytes
+FROM r CROSS JOIN f LEFT JOIN bundle_files b ON b.path = r.experiment_path || '/' || f.file
+"""
+
+LATE_REQUESTS_SQL = """
+WITH w AS (SELECT request_id, submitted_at,
+                  max(submitted_at) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                      AS latest
+           FROM qc_requests)
+SELECT request_id, submitted_at, ((epoch_us(latest) - epoch_us(submitted_at)) // 1000000)::BIGINT AS lag_seconds
+FROM w WHERE submitted_at < latest
+"""
+
+REQUEST_RESUBMISSIONS_SQL = """
+SELECT experiment_id, count(*)::BIGINT AS n_requests, list_sort(list(request_id)) AS request_ids,
+       min(request_id) AS first_request_id,
+       count(DISTINCT to_json(struct_pack(b := barcode, s := species, g := gene_panel, i := instrument,
+                                          d := imaging_date, p := pixel_classification, m := make_figures,
+                                          f := force_mask))) > 1 AS differs
+FROM qc_requests GROUP BY experiment_id HAVING count(*) >= 2
+"""
+
+BARCODE_COLLISIONS_SQL = f"""
+WITH c AS (SELECT DISTINCT coalesce(barcode, {BARCODE}) AS barcode, experiment_id FROM qc_requests)
+SELECT barcode, count(*)::BIGINT AS n_experiments, list_sort(list(experiment_id)) AS experiment_ids
+FROM c GROUP BY barcode HAVING count(*) >= 2
+"""
+
+UNREQUESTED_BUNDLES_SQL = f"""
+WITH m AS (SELECT experiment_id, count(DISTINCT transcript_id)::BIGINT AS raw_count FROM transcripts t
+           WHERE NOT EXISTS (SELECT 1 FROM qc_requests q WHERE q.experiment_id = t.experiment_id)
+           GROUP BY experiment_id),
+b AS (SELECT experiment_id, raw_count, {BARCODE} AS barcode FROM m)
+SELECT experiment_id, raw_count, barcode,
+       EXISTS (SELECT 1 FROM qc_tracker k WHERE k.barcode = b.barcode) AS in_tracker
+FROM b
+"""

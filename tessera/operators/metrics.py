@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.settings import Settings
+from .reference_common import CONFIG_CTE, KEPT
 
 KEY = ["experiment_id", "transcript_id"]
 
@@ -217,3 +218,73 @@ def approx_quality_quantiles(transcripts: DataFrame, accuracy: int = 10000) -> D
         "experiment_id", "n",
         *[F.when(F.col("n") > 0, F.col("q")[i]).cast("float").alias(name)
           for i, name in enumerate(["q10", "q50", "q90"])])
+
+
+COUNT_TRANSCRIPTS_SQL = f"""
+WITH {CONFIG_CTE},
+t AS (SELECT DISTINCT ON (experiment_id, transcript_id) * FROM transcripts)
+SELECT t.experiment_id, count(*)::BIGINT AS raw_count,
+       sum(CASE WHEN {KEPT} THEN 1 ELSE 0 END)::BIGINT AS filtered_transcript_count
+FROM t, cfg GROUP BY t.experiment_id
+"""
+
+COUNT_GENES_SQL = f"""
+WITH {CONFIG_CTE},
+g AS (SELECT t.experiment_id, count(DISTINCT t.feature_name) AS n FROM transcripts t, cfg WHERE {KEPT} GROUP BY 1)
+SELECT e.experiment_id, coalesce(g.n, 0)::BIGINT AS n_genes
+FROM (SELECT DISTINCT experiment_id FROM transcripts) e LEFT JOIN g USING (experiment_id)
+"""
+
+GENE_COUNTS_SQL = f"""
+WITH {CONFIG_CTE},
+k AS (SELECT DISTINCT ON (t.experiment_id, t.transcript_id) t.experiment_id, t.transcript_id, t.feature_name
+      FROM transcripts t, cfg WHERE {KEPT}),
+g AS (SELECT experiment_id, feature_name, count(*) AS transcript_count FROM k GROUP BY ALL)
+SELECT experiment_id, feature_name, transcript_count::BIGINT AS transcript_count,
+       transcript_count / sum(transcript_count) OVER (PARTITION BY experiment_id) AS share
+FROM g
+"""
+
+FILTER_BREAKDOWN_SQL = f"""
+WITH {CONFIG_CTE},
+r AS (SELECT t.experiment_id, t.transcript_id, count(*) AS copies,
+             first(CASE WHEN t.x_location IS NULL OR t.y_location IS NULL
+                             OR isnan(t.x_location) OR isnan(t.y_location) THEN 1
+                        WHEN t.qv IS NULL OR t.qv < 20 THEN 2
+                        WHEN len(list_filter(cfg.prefixes, lambda p: starts_with(t.feature_name, p))) > 0 THEN 3
+                        ELSE 0 END) AS rule
+      FROM transcripts t, cfg GROUP BY 1, 2)
+SELECT experiment_id, sum(copies - 1)::BIGINT AS duplicate_rows,
+       sum(CASE WHEN rule = 1 THEN 1 ELSE 0 END)::BIGINT AS missing_position,
+       sum(CASE WHEN rule = 2 THEN 1 ELSE 0 END)::BIGINT AS low_quality,
+       sum(CASE WHEN rule = 3 THEN 1 ELSE 0 END)::BIGINT AS control_probe,
+       sum(CASE WHEN rule = 0 THEN 1 ELSE 0 END)::BIGINT AS kept
+FROM r GROUP BY experiment_id
+"""
+
+_KEPT_TILES = f"""k AS (SELECT DISTINCT ON (t.experiment_id, t.transcript_id) t.experiment_id, t.transcript_id,
+             floor(t.x_location::DOUBLE / 10)::BIGINT AS tile_x, floor(t.y_location::DOUBLE / 10)::BIGINT AS tile_y
+      FROM transcripts t, cfg WHERE {KEPT})"""
+
+SIGNAL_MASK_SQL = f"""
+WITH {CONFIG_CTE}, {_KEPT_TILES}
+SELECT experiment_id, tile_x, tile_y, count(*)::BIGINT AS n_transcripts FROM k GROUP BY ALL HAVING count(*) >= 2
+"""
+
+TRANSCRIPT_DENSITY_SQL = f"""
+WITH {CONFIG_CTE}, {_KEPT_TILES},
+tiles AS (SELECT experiment_id, tile_x, tile_y, count(*) AS n FROM k GROUP BY ALL),
+per AS (SELECT experiment_id, sum(n) AS filtered, sum(CASE WHEN n >= 2 THEN n ELSE 0 END) AS on_tissue,
+               sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS sig FROM tiles GROUP BY 1),
+genes AS (SELECT t.experiment_id, count(DISTINCT t.feature_name) AS g FROM transcripts t, cfg WHERE {KEPT} GROUP BY 1),
+e AS (SELECT DISTINCT experiment_id FROM transcripts)
+SELECT e.experiment_id,
+       coalesce(filtered, 0)::BIGINT AS filtered_transcript_count,
+       coalesce(g, 0)::BIGINT AS n_genes,
+       coalesce(on_tissue, 0)::BIGINT AS on_tissue_transcript_count,
+       (coalesce(sig, 0) * 100)::DOUBLE AS transcripts_area,
+       CASE WHEN coalesce(sig, 0) > 0 THEN on_tissue::DOUBLE / (sig * 100)::DOUBLE END AS transcript_density_um2,
+       CASE WHEN coalesce(sig, 0) > 0 AND coalesce(g, 0) > 0
+            THEN on_tissue::DOUBLE / (sig * 100)::DOUBLE / g::DOUBLE END AS transcript_density_um2_per_gene
+FROM e LEFT JOIN per USING (experiment_id) LEFT JOIN genes USING (experiment_id)
+"""

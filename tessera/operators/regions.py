@@ -183,3 +183,49 @@ def stain_validation(stain_rows: DataFrame) -> DataFrame:
     missing = (F.col("__last") - F.col("__first") + 1 - F.col("__distinct_rows")).cast("long")
     return per_exp.select("experiment_id", "n_rows", "min_width", "max_width", missing.alias("missing_rows"),
                           "null_pixels", F.col("pixel_sizes").cast("long").alias("pixel_sizes"))
+
+
+STAIN_TILES_SQL = """
+WITH px AS (SELECT experiment_id, row_index, pixel_um, unnest(intensities) AS intensity,
+                   unnest(range(len(intensities))) AS col
+            FROM stain_rows)
+SELECT experiment_id, floor(col * pixel_um / 10)::BIGINT AS tile_x, floor(row_index * pixel_um / 10)::BIGINT AS tile_y,
+       avg(intensity) AS mean_intensity, count(*)::BIGINT AS n_pixels
+FROM px WHERE intensity IS NOT NULL GROUP BY ALL
+"""
+
+STAIN_VALIDATION_SQL = """
+SELECT experiment_id, count(*)::BIGINT AS n_rows, min(len(intensities))::INT AS min_width,
+       max(len(intensities))::INT AS max_width,
+       (max(row_index) - min(row_index) + 1 - count(DISTINCT row_index))::BIGINT AS missing_rows,
+       sum(len(list_filter(intensities, lambda v: v IS NULL)))::BIGINT AS null_pixels,
+       count(DISTINCT pixel_um)::BIGINT AS pixel_sizes
+FROM stain_rows GROUP BY experiment_id
+"""
+
+
+def pixel_masks(stain_rows: DataFrame, signal: DataFrame, settings: Settings) -> DataFrame:
+    """Pixel-resolution region masks of each stain image, as runs along its pixel rows.
+
+    Every readable pixel is labelled ``tissue`` when its tile holds molecule
+    signal, ``detachment`` when it is bright without signal, else background.
+    Consecutive pixels of one row with the same label form a run
+    (experiment_id, row_index, label, x_start, x_end, n_pixels); background
+    runs are left out, as a mask image leaves them blank.
+    """
+    tile = F.lit(settings.params.tile_um)
+    pixels = stain_rows.select(
+        "experiment_id", "row_index", "pixel_um", F.posexplode("intensities").alias("col", "intensity")
+    ).where(F.col("intensity").isNotNull()).withColumns({
+        "tile_x": F.floor(F.col("col") * F.col("pixel_um") / tile).cast("long"),
+        "tile_y": F.floor(F.col("row_index") * F.col("pixel_um") / tile).cast("long")})
+    flagged = pixels.join(signal.select(*TILE, F.lit(True).alias("signal")), TILE, "left")
+    label = (F.when(F.col("signal").isNotNull(), F.lit("tissue"))
+             .when(F.col("intensity") >= settings.params.min_stain, F.lit("detachment")))
+    labelled = flagged.select("experiment_id", "row_index", "col", label.alias("label")).where(
+        F.col("label").isNotNull())
+    row = Window.partitionBy("experiment_id", "row_index", "label").orderBy("col")
+    return (labelled.withColumn("__run", F.col("col") - F.row_number().over(row))
+            .groupBy("experiment_id", "row_index", "label", "__run")
+            .agg(F.min("col").alias("x_start"), F.max("col").alias("x_end"), F.count(F.lit(1)).alias("n_pixels"))
+            .drop("__run"))

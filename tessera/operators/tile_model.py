@@ -119,3 +119,16 @@ def model_region_areas(predictions: DataFrame, tile_area: float) -> DataFrame:
         F.when(F.col("total_area") > 0, 100.0 * F.col("damage_area") / F.col("total_area")).alias("damage_percent"),
         F.when(F.col("total_area") > 0, 100.0 * F.col("detachment_area") / F.col("total_area"))
         .alias("detachment_percent"))
+
+
+TILE_LABEL_CONSENSUS_SQL = """
+WITH v AS (SELECT experiment_id, tile_x, tile_y, label, count(*) AS votes,
+                  max(struct_pack(t := labelled_at, i := label_id)) AS latest
+           FROM tile_labels GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY experiment_id, tile_x, tile_y
+                                   ORDER BY votes DESC, latest.t DESC, latest.i DESC) AS rn,
+             sum(votes) OVER (PARTITION BY experiment_id, tile_x, tile_y) AS n_labels
+      FROM v)
+SELECT experiment_id, tile_x, tile_y, label, n_labels::BIGINT AS n_labels, votes::BIGINT AS agreeing
+FROM r WHERE rn = 1
+"""

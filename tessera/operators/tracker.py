@@ -360,3 +360,9 @@ def fresh_location(spark, name: str) -> str:
 
 def columns_equal(a: str, b: str) -> Column:
     return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in TRACKER_COLUMNS])
+
+
+TRACKER_DEDUPE_SQL = f"""
+SELECT min(line_no) AS line_no, barcode, count(*)::BIGINT AS n_copies
+FROM qc_tracker GROUP BY {", ".join(TRACKER_COLUMNS)}
+"""

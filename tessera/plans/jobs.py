@@ -404,7 +404,7 @@ def qc_run_experiment(spark: SparkSession, folder: str, request_id: int | None =
         "damage_percent", "detachment_percent", "transcripts_percent")
 
 
-def manifests_write_job(spark: SparkSession, folder: str) -> DataFrame:
+def write_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Write each barcode's paths and info documents; returns what was written."""
     inputs, settings = _inputs(spark, folder)
     catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
@@ -470,3 +470,19 @@ def region_areas_from_model(spark: SparkSession, folder: str) -> DataFrame:
     """Region areas and percentages from the learned tile classifier."""
     settings, predictions = _trained_tiles(spark, folder)
     return tm.model_region_areas(predictions, settings.params.tile_area)
+
+
+def qc_batch_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch in durable chunks, stopping once part way and resuming; returns the final tracker."""
+    from .restart import resumable_batch
+    work = new_output_dir(spark, "qc_batch_restart")
+    resumable_batch(spark, folder, work, stop_after=1)
+    return _upsert_view(resumable_batch(spark, folder, work))
+
+
+def external_pixel_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
+    inputs, settings = _inputs(spark, folder)
+    signal = met.signal_mask(inputs.transcripts.join(reg.stained_experiments(inputs.stain_rows), "experiment_id",
+                                                     "left_semi"), settings)
+    return reg.pixel_masks(inputs.stain_rows, signal, settings)
