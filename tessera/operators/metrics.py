@@ -249,7 +249,7 @@ FILTER_BREAKDOWN_SQL = f"""
 WITH {CONFIG_CTE},
 r AS (SELECT t.experiment_id, t.transcript_id, count(*) AS copies,
              first(CASE WHEN t.x_location IS NULL OR t.y_location IS NULL
-                             OR isnan(t.x_location) OR isnan(t.y_location) THEN 1
+                             OR (NOT isfinite(t.x_location) AND NOT isinf(t.x_location)) OR (NOT isfinite(t.y_location) AND NOT isinf(t.y_location)) THEN 1
                         WHEN t.qv IS NULL OR t.qv < 20 THEN 2
                         WHEN len(list_filter(cfg.prefixes, lambda p: starts_with(t.feature_name, p))) > 0 THEN 3
                         ELSE 0 END) AS rule
