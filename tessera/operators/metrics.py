@@ -36,13 +36,15 @@ def position_missing() -> Column:
 
 
 def low_quality(settings: Settings) -> Column:
-    return F.col("qv").isNull() | (F.col("qv") < F.lit(settings.params.min_quality))
+    qv = F.col("qv")
+    return qv.isNull() | F.isnan(qv) | (qv < F.lit(settings.params.min_quality))
 
 
 def keep_condition(settings: Settings) -> Column:
     """The QC test of one molecule: quality, position and not a control probe."""
     return (
         F.col("qv").isNotNull() & (F.col("qv") >= F.lit(settings.params.min_quality))
+        & ~F.isnan(F.col("qv"))
         & F.col("x_location").isNotNull() & F.col("y_location").isNotNull()
         & ~F.isnan(F.col("x_location")) & ~F.isnan(F.col("y_location"))
         & ~is_control(F.col("feature_name"), settings.control_prefixes)
@@ -250,7 +252,7 @@ WITH {CONFIG_CTE},
 r AS (SELECT t.experiment_id, t.transcript_id, count(*) AS copies,
              first(CASE WHEN t.x_location IS NULL OR t.y_location IS NULL
                              OR (NOT isfinite(t.x_location) AND NOT isinf(t.x_location)) OR (NOT isfinite(t.y_location) AND NOT isinf(t.y_location)) THEN 1
-                        WHEN t.qv IS NULL OR t.qv < 20 THEN 2
+                        WHEN t.qv IS NULL OR t.qv < 20 OR (NOT isfinite(t.qv) AND NOT isinf(t.qv)) THEN 2
                         WHEN len(list_filter(cfg.prefixes, lambda p: starts_with(t.feature_name, p))) > 0 THEN 3
                         ELSE 0 END) AS rule
       FROM transcripts t, cfg GROUP BY 1, 2)

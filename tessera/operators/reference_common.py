@@ -12,10 +12,11 @@ CONFIG_CTE = """cfg AS (
            rtrim(json_extract_string(content, '$.qc_root'), '/') AS qc_root
     FROM settings_files WHERE file_name = 'qc_config.json')"""
 
-# The molecule QC test, for a transcripts row aliased t and the cfg row. A NaN is
+# The molecule QC test, for a transcripts row aliased t and the cfg row. A NaN (of
+# quality or position) fails it. A NaN is
 # written as "neither finite nor infinite": DuckDB's isnan misses NaN floats read
 # from Parquet.
-KEPT = """(t.qv IS NOT NULL AND t.qv >= 20 AND t.x_location IS NOT NULL AND t.y_location IS NOT NULL
+KEPT = """(t.qv IS NOT NULL AND t.qv >= 20 AND NOT (NOT isfinite(t.qv) AND NOT isinf(t.qv)) AND t.x_location IS NOT NULL AND t.y_location IS NOT NULL
       AND NOT (NOT isfinite(t.x_location) AND NOT isinf(t.x_location)) AND NOT (NOT isfinite(t.y_location) AND NOT isinf(t.y_location))
       AND len(list_filter(cfg.prefixes, lambda p: starts_with(t.feature_name, p))) = 0)"""
 

@@ -115,10 +115,12 @@ def refresh_masks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Problems found in run summaries."""
+    """Problems found in run summaries; summaries whose panel cannot be read go to a quarantine table."""
     inputs, settings = _inputs(spark, folder)
     parsed = rs.parse_run_summaries(inputs.run_summaries)
-    return rs.run_summary_issues(parsed, [k for k, _ in settings.panels])
+    issues = checkpointed(rs.run_summary_issues(parsed, [k for k, _ in settings.panels]))
+    rs.quarantine_run_summaries(inputs.run_summaries, issues, new_output_dir(spark, "run_summary_quarantine"))
+    return issues
 
 
 # ---- molecules -----------------------------------------------------------------------

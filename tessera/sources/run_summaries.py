@@ -64,3 +64,16 @@ def run_summary_issues(parsed: DataFrame, panel_keys) -> DataFrame:
     issues = F.filter(
         F.array(*[F.when(test, F.lit(name)) for name, test in checks]), lambda x: x.isNotNull())
     return parsed.select("experiment_id", F.explode(issues).alias("issue"))
+
+
+def quarantine_run_summaries(run_summaries: DataFrame, issues: DataFrame, location: str) -> DataFrame:
+    """Write the summary files that have an issue other than a repeated listing, with their issues.
+
+    One row per distinct listed file (repeated listings are identical and kept
+    once), so the quarantined files can be inspected or fixed and read again.
+    """
+    flagged = (issues.where(F.col("issue") != "repeated_listing")
+               .groupBy("experiment_id").agg(F.sort_array(F.collect_set("issue")).alias("issues")))
+    quarantined = run_summaries.dropDuplicates(["experiment_id"]).join(flagged, "experiment_id")
+    quarantined.write.parquet(location)
+    return quarantined
