@@ -315,3 +315,38 @@ SELECT experiment_id, raw_count, barcode,
        EXISTS (SELECT 1 FROM qc_tracker k WHERE k.barcode = b.barcode) AS in_tracker
 FROM b
 """
+
+# Serials of the instrument document in document order, each with its nickname.
+_INSTRUMENTS = """ins AS (SELECT unnest(json_keys(content)) AS serial, unnest(range(1, len(json_keys(content)) + 1)) AS pos,
+                    content FROM settings_files WHERE file_name = 'instrument_mapping.json')"""
+
+LOOKUP_INSTRUMENT_SQL = f"""
+WITH {CONFIG_CTE}, {_INSTRUMENTS},
+r AS (SELECT request_id, {_EXPERIMENT_PATH} AS experiment_path FROM qc_requests, cfg),
+hit AS (SELECT r.request_id, arg_min(json_extract_string(ins.content, '$."' || ins.serial || '"'), ins.pos) AS instrument
+        FROM r JOIN ins ON contains(r.experiment_path, ins.serial) GROUP BY r.request_id)
+SELECT r.request_id, hit.instrument FROM r LEFT JOIN hit USING (request_id)
+"""
+
+SCAN_LOOKUPS_SQL = f"""
+WITH {_INSTRUMENTS},
+pan AS (SELECT unnest(json_keys(content)) AS k, unnest(range(1, len(json_keys(content)) + 1)) AS pos, content
+        FROM settings_files WHERE file_name = 'panel_mapping.json')
+SELECT 'panel' AS kind, k AS lookup_key, json_extract_string(content, '$."' || k || '".species') AS value,
+       pos::INT AS position FROM pan
+UNION ALL
+SELECT 'instrument', serial, json_extract_string(content, '$."' || serial || '"'), pos::INT FROM ins
+"""
+
+REFRESH_MASKS_SQL = f"""
+WITH {CONFIG_CTE},
+r AS (SELECT request_id, coalesce(barcode, {BARCODE}) AS barcode, pixel_classification, force_mask, cfg.qc_root
+      FROM qc_requests, cfg),
+s AS (SELECT r.*, EXISTS (SELECT 1 FROM bundle_files b
+                          WHERE b.path = r.qc_root || '/qc_data/' || r.barcode || '/tissue_mask.tif') AS mask_stored
+      FROM r)
+SELECT request_id, barcode, mask_stored,
+       CASE WHEN NOT pixel_classification THEN 'skip'
+            WHEN force_mask OR NOT mask_stored THEN 'compute' ELSE 'reuse' END AS action
+FROM s
+"""

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from ..functions.ordered import prefix_aggregate
 from ..sources.settings import COHORTS
-from .tracker import DOUBLE_COLUMNS, LONG_COLUMNS, distinct_lines, tracker_read
+from ..sources.tables import TRACKER_COLUMNS
+from .tracker import DOUBLE_COLUMNS, LONG_COLUMNS, distinct_lines, sql_typed_cell, tracker_read
 
 GRID = 200
 NUMERIC_COLUMNS = set(DOUBLE_COLUMNS) | set(LONG_COLUMNS)
@@ -151,3 +152,62 @@ def instrument_month_summary(raw_tracker: DataFrame) -> DataFrame:
     return (lines.groupBy("instrument", F.trunc("imaging_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.median(F.when(finite(density), density)).alias("median_density")))
+
+
+def _kde_sql(values: str) -> str:
+    """DuckDB KDE over a ``vals(metric, species, value)`` relation of finite values."""
+    return f"""WITH {values},
+s AS (SELECT metric, species, count(*) AS n, stddev_samp(value) AS sd, min(value) AS lo, max(value) AS hi
+      FROM vals GROUP BY ALL HAVING count(*) >= 2 AND min(value) < max(value)),
+g AS (SELECT metric, species, n, sd * pow(n, -0.2) AS h, r.i AS grid_index, lo + (hi - lo) * r.i / 199 AS x
+      FROM s, range(200) r(i)),
+titles AS (SELECT json_extract(content, '$.metric_titles') AS t FROM settings_files WHERE file_name = 'qc_config.json')
+SELECT g.metric, coalesce(json_extract_string(titles.t, '$."' || g.metric || '"'), g.metric) AS title,
+       g.species, g.grid_index::INT AS grid_index, g.x,
+       sum(exp(-pow((g.x - v.value) / g.h, 2) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN vals v USING (metric, species), titles
+GROUP BY g.metric, titles.t, g.species, g.grid_index, g.x, g.n, g.h"""
+
+
+def _values_sql(metrics_sql: str, where: str = "TRUE") -> str:
+    numeric = [c for c in NUMERIC_COLUMNS]
+    cells = ", ".join(f"{{'metric': '{c}', 'value': ({sql_typed_cell(c)})::DOUBLE}}" for c in sorted(numeric))
+    cohorts = ", ".join(f"'{c}'" for c in COHORTS)
+    return f"""cells AS (SELECT {sql_typed_cell("species")} AS species, unnest([{cells}]) AS c
+                         FROM qc_tracker WHERE {where}),
+vals AS (SELECT c.metric AS metric, species, c.value AS value FROM cells
+         WHERE species IN ({cohorts}) AND c.value IS NOT NULL AND isfinite(c.value)
+           AND c.metric IN ({metrics_sql}))"""
+
+
+_TITLED_METRICS = """SELECT unnest(json_keys(json_extract(content, '$.metric_titles')))
+    FROM settings_files WHERE file_name = 'qc_config.json'"""
+
+SPECIES_KDE_SQL = _kde_sql(_values_sql("'transcript_density_um2_per_gene'"))
+
+SPECIES_KDE_ALL_METRICS_SQL = _kde_sql(_values_sql(_TITLED_METRICS))
+
+SPECIES_KDE_CURRENT_VERSION_SQL = _kde_sql(_values_sql(
+    "'transcript_density_um2_per_gene'",
+    f"""{sql_typed_cell("engine_version")} = (SELECT json_extract_string(content, '$.engine_version')
+        FROM settings_files WHERE file_name = 'qc_config.json')"""))
+
+SPECIES_METRIC_STATS_SQL = f"""WITH {_values_sql(_TITLED_METRICS)},
+combos AS (SELECT sp.species, m.metric FROM (VALUES {", ".join(f"('{c}')" for c in COHORTS)}) sp(species),
+           ({_TITLED_METRICS}) m(metric)),
+st AS (SELECT species, metric, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS sd,
+              min(value) AS lo, max(value) AS hi FROM vals GROUP BY ALL)
+SELECT c.species, c.metric, coalesce(st.n, 0)::BIGINT AS n, st.mean,
+       CASE WHEN coalesce(st.n, 0) >= 2 THEN st.sd END AS stddev, st.lo AS min, st.hi AS max,
+       (coalesce(st.n, 0) >= 2 AND st.lo < st.hi) AS has_curve
+FROM combos c LEFT JOIN st USING (species, metric)"""
+
+INSTRUMENT_MONTH_SUMMARY_SQL = f"""
+WITH d AS (SELECT min(line_no) AS line_no, {", ".join(TRACKER_COLUMNS)} FROM qc_tracker GROUP BY ALL),
+t AS (SELECT {sql_typed_cell("instrument")} AS instrument,
+             date_trunc('month', {sql_typed_cell("imaging_date")})::DATE AS month,
+             {sql_typed_cell("transcript_density_um2_per_gene")} AS density FROM d)
+SELECT instrument, month, count(*)::BIGINT AS n_lines,
+       median(density) FILTER (WHERE density IS NOT NULL AND isfinite(density)) AS median_density
+FROM t GROUP BY ALL
+"""

@@ -290,3 +290,11 @@ SELECT e.experiment_id,
             THEN on_tissue::DOUBLE / (sig * 100)::DOUBLE / g::DOUBLE END AS transcript_density_um2_per_gene
 FROM e LEFT JOIN per USING (experiment_id) LEFT JOIN genes USING (experiment_id)
 """
+
+COUNT_ON_TISSUE_SQL = f"""
+WITH {CONFIG_CTE}, {_KEPT_TILES},
+tiles AS (SELECT experiment_id, tile_x, tile_y, count(*) AS n FROM k GROUP BY ALL)
+SELECT e.experiment_id, coalesce(sum(t.n) FILTER (WHERE t.n >= 2), 0)::BIGINT AS on_tissue_transcript_count
+FROM (SELECT DISTINCT experiment_id FROM transcripts) e LEFT JOIN tiles t USING (experiment_id)
+GROUP BY e.experiment_id
+"""

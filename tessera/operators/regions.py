@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..sources.settings import Settings
 from .metrics import experiment_metrics, experiments, kept_genes, kept_tiles, signal_from_tiles
+from .reference_common import CONFIG_CTE, KEPT
 
 TILE = ["experiment_id", "tile_x", "tile_y"]
 REGIONS = ("transcripts", "detachment", "ventricle", "damage")
@@ -229,3 +230,76 @@ def pixel_masks(stain_rows: DataFrame, signal: DataFrame, settings: Settings) ->
             .groupBy("experiment_id", "row_index", "label", "__run")
             .agg(F.min("col").alias("x_start"), F.max("col").alias("x_end"), F.count(F.lit(1)).alias("n_pixels"))
             .drop("__run"))
+
+
+# Reference SQL for the region rules. Holes are found here from whole-row and
+# whole-column signal extents (a tile strictly inside both), not from gaps, so the
+# query checks the gap-based operator by a different route.
+_REGION_CTES = f"""{CONFIG_CTE},
+k AS (SELECT DISTINCT ON (t.experiment_id, t.transcript_id) t.experiment_id, t.transcript_id,
+             floor(t.x_location::DOUBLE / 10)::BIGINT AS tile_x, floor(t.y_location::DOUBLE / 10)::BIGINT AS tile_y,
+             list_contains(cfg.markers, t.feature_name) AS is_marker
+      FROM transcripts t, cfg WHERE {KEPT}),
+tiles AS (SELECT experiment_id, tile_x, tile_y, count(*) AS n, sum(is_marker::BIGINT) AS m FROM k GROUP BY ALL),
+sig AS (SELECT experiment_id, tile_x, tile_y, n FROM tiles WHERE n >= 2),
+imaged AS (SELECT DISTINCT experiment_id FROM stain_rows),
+px AS (SELECT experiment_id, row_index, pixel_um, unnest(intensities) AS intensity,
+              unnest(range(len(intensities))) AS col FROM stain_rows),
+stain AS (SELECT experiment_id, floor(col * pixel_um / 10)::BIGINT AS tile_x,
+                 floor(row_index * pixel_um / 10)::BIGINT AS tile_y, avg(intensity) AS mean_intensity
+          FROM px WHERE intensity IS NOT NULL GROUP BY ALL),
+det AS (SELECT s.experiment_id, s.tile_x, s.tile_y, s.mean_intensity FROM stain s
+        WHERE s.mean_intensity >= 200 AND NOT EXISTS (
+            SELECT 1 FROM sig g WHERE g.experiment_id = s.experiment_id AND g.tile_x = s.tile_x AND g.tile_y = s.tile_y)),
+srow AS (SELECT experiment_id, tile_y, min(tile_x) AS x0, max(tile_x) AS x1 FROM sig
+         WHERE experiment_id IN (SELECT experiment_id FROM imaged) GROUP BY ALL),
+scol AS (SELECT experiment_id, tile_x, min(tile_y) AS y0, max(tile_y) AS y1 FROM sig
+         WHERE experiment_id IN (SELECT experiment_id FROM imaged) GROUP BY ALL),
+holes AS (SELECT r.experiment_id, c.tile_x, r.tile_y FROM srow r JOIN scol c USING (experiment_id)
+          WHERE c.tile_x > r.x0 AND c.tile_x < r.x1 AND r.tile_y > c.y0 AND r.tile_y < c.y1
+            AND NOT EXISTS (SELECT 1 FROM sig g WHERE g.experiment_id = r.experiment_id
+                            AND g.tile_x = c.tile_x AND g.tile_y = r.tile_y)),
+open_holes AS (SELECT h.* FROM holes h WHERE NOT EXISTS (
+    SELECT 1 FROM det d WHERE d.experiment_id = h.experiment_id AND d.tile_x = h.tile_x AND d.tile_y = h.tile_y)),
+counted AS (SELECT h.experiment_id, h.tile_x, h.tile_y, coalesce(sum(t.m), 0)::BIGINT AS marker_count
+            FROM open_holes h LEFT JOIN tiles t ON t.experiment_id = h.experiment_id
+                 AND t.tile_x BETWEEN h.tile_x - 1 AND h.tile_x + 1 AND t.tile_y BETWEEN h.tile_y - 1 AND h.tile_y + 1
+            GROUP BY ALL),
+ven AS (SELECT * FROM counted WHERE marker_count >= 4),
+dmg AS (SELECT experiment_id, tile_x, tile_y FROM counted WHERE marker_count < 4),
+labelled AS (SELECT experiment_id, tile_x, tile_y, 'transcripts' AS region FROM sig
+             UNION ALL SELECT experiment_id, tile_x, tile_y, 'detachment' FROM det
+             UNION ALL SELECT experiment_id, tile_x, tile_y, 'ventricle' FROM ven
+             UNION ALL SELECT experiment_id, tile_x, tile_y, 'damage' FROM dmg),
+areas AS (SELECT e.experiment_id,
+                 (100 * count(l.region) FILTER (WHERE l.region = 'transcripts'))::DOUBLE AS transcripts_area,
+                 CASE WHEN e.experiment_id IN (SELECT experiment_id FROM imaged) THEN
+                     (100 * count(l.region) FILTER (WHERE l.region = 'detachment'))::DOUBLE END AS detachment_area,
+                 CASE WHEN e.experiment_id IN (SELECT experiment_id FROM imaged) THEN
+                     (100 * count(l.region) FILTER (WHERE l.region = 'ventricle'))::DOUBLE END AS ventricle_area,
+                 CASE WHEN e.experiment_id IN (SELECT experiment_id FROM imaged) THEN
+                     (100 * count(l.region) FILTER (WHERE l.region = 'damage'))::DOUBLE END AS damage_area
+          FROM (SELECT DISTINCT experiment_id FROM transcripts) e LEFT JOIN labelled l USING (experiment_id)
+          GROUP BY e.experiment_id)"""
+
+DETACHMENT_MASK_SQL = f"WITH {_REGION_CTES} SELECT * FROM det"
+
+VENTRICLE_MASK_SQL = f"WITH {_REGION_CTES} SELECT * FROM ven"
+
+DAMAGE_MASK_SQL = f"WITH {_REGION_CTES} SELECT * FROM dmg"
+
+TILE_CLASSIFICATION_SQL = f"""WITH {_REGION_CTES}
+SELECT l.experiment_id, l.tile_x, l.tile_y, l.region, coalesce(t.n, 0)::BIGINT AS n_transcripts
+FROM labelled l LEFT JOIN tiles t USING (experiment_id, tile_x, tile_y)"""
+
+REGION_AREAS_SQL = f"""WITH {_REGION_CTES}
+SELECT *, transcripts_area + detachment_area + ventricle_area + damage_area AS total_area FROM areas"""
+
+REGION_PERCENTS_SQL = f"""WITH {_REGION_CTES},
+tot AS (SELECT *, transcripts_area + detachment_area + ventricle_area + damage_area AS total FROM areas)
+SELECT experiment_id,
+       CASE WHEN total > 0 THEN 100 * transcripts_area / total END AS transcripts_percent,
+       CASE WHEN total > 0 THEN 100 * detachment_area / total END AS detachment_percent,
+       CASE WHEN total > 0 THEN 100 * ventricle_area / total END AS ventricle_percent,
+       CASE WHEN total > 0 THEN 100 * damage_area / total END AS damage_percent
+FROM tot"""

@@ -366,3 +366,50 @@ TRACKER_DEDUPE_SQL = f"""
 SELECT min(line_no) AS line_no, barcode, count(*)::BIGINT AS n_copies
 FROM qc_tracker GROUP BY {", ".join(TRACKER_COLUMNS)}
 """
+
+
+def _sql_blank(column: str) -> str:
+    return f"({column} IS NULL OR regexp_full_match({column}, '\\s*') OR lower(trim({column})) = 'nan')"
+
+
+def sql_typed_cell(column: str) -> str:
+    """DuckDB expression of one tracker cell typed as tracker_read types it."""
+    kind = TYPES.get(column, "string")
+    if kind == "string":
+        value = column
+    elif kind == "long":
+        value = f"TRY_CAST(regexp_extract({column}, '^\\s*([+-]?[0-9]+)(?:\\.0*)?\\s*$', 1) AS BIGINT)"
+    elif kind == "double":
+        value = f"TRY_CAST(trim({column}) AS DOUBLE)"
+    else:
+        value = f"TRY_CAST(try_strptime(trim({column}), '%Y-%m-%d') AS DATE)"
+    return f"CASE WHEN {_sql_blank(column)} THEN NULL ELSE {value} END"
+
+
+# First text line of every barcode, as stored.
+_FIRST_LINES = """first_lines AS (SELECT * FROM qc_tracker q
+    WHERE line_no = (SELECT min(line_no) FROM qc_tracker r WHERE r.barcode = q.barcode))"""
+
+TRACKER_GAPS_SQL = f"""
+WITH {_FIRST_LINES},
+m AS (SELECT barcode, line_no,
+             list_filter([{", ".join(f"CASE WHEN {_sql_blank(c)} THEN '{c}' END" for c in GAP_COLUMNS)}],
+                         lambda x: x IS NOT NULL) AS missing
+      FROM first_lines)
+SELECT barcode, line_no, len(missing)::INT AS n_missing, missing FROM m WHERE len(missing) > 0
+"""
+
+TRACKER_FILTER_MOUSE_SQL = f"""
+SELECT line_no, barcode, {sql_typed_cell("species")} AS species FROM qc_tracker
+WHERE {sql_typed_cell("species")} = 'mouse'
+"""
+
+TRACKER_DUPLICATE_BARCODES_SQL = f"""
+WITH d AS (SELECT min(line_no) AS line_no, {", ".join(TRACKER_COLUMNS)} FROM qc_tracker GROUP BY ALL),
+g AS (SELECT barcode, count(*)::BIGINT AS n_lines, list_sort(list(line_no)) AS line_nos,
+             list_filter([{", ".join(
+                 f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+                 for c in TRACKER_COLUMNS)}], lambda x: x IS NOT NULL) AS differing
+      FROM d GROUP BY barcode)
+SELECT * FROM g WHERE n_lines >= 2
+"""

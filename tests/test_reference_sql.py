@@ -3,7 +3,7 @@
 import pytest
 
 from frames import duck_rows, duck_views, normalized, spark_rows
-from tessera.operators import catalog, metrics, regions, tile_model, tracker
+from tessera.operators import catalog, distributions, metrics, regions, tile_model, tracker
 from tessera.plans import jobs
 
 TABLES = ["transcripts", "stain_rows", "run_summaries", "bundle_files", "qc_requests", "qc_tracker",
@@ -28,6 +28,25 @@ CASES = {
     "stain_validation": (jobs.stain_validation, regions.STAIN_VALIDATION_SQL),
     "tracker_dedupe": (jobs.tracker_dedupe, tracker.TRACKER_DEDUPE_SQL),
     "tile_label_consensus": (jobs.tile_label_consensus, tile_model.TILE_LABEL_CONSENSUS_SQL),
+    "scan_lookups": (jobs.scan_lookups, catalog.SCAN_LOOKUPS_SQL),
+    "lookup_instrument": (jobs.lookup_instrument, catalog.LOOKUP_INSTRUMENT_SQL),
+    "refresh_masks": (jobs.refresh_masks, catalog.REFRESH_MASKS_SQL),
+    "count_on_tissue": (jobs.count_on_tissue, metrics.COUNT_ON_TISSUE_SQL),
+    "detachment_mask": (jobs.detachment_mask, regions.DETACHMENT_MASK_SQL),
+    "ventricle_mask": (jobs.ventricle_mask, regions.VENTRICLE_MASK_SQL),
+    "damage_mask": (jobs.damage_mask, regions.DAMAGE_MASK_SQL),
+    "tile_classification": (jobs.tile_classification, regions.TILE_CLASSIFICATION_SQL),
+    "region_areas": (jobs.region_areas, regions.REGION_AREAS_SQL),
+    "region_percents": (jobs.region_percents, regions.REGION_PERCENTS_SQL),
+    "tracker_gaps": (jobs.tracker_gaps, tracker.TRACKER_GAPS_SQL),
+    "tracker_filter": (jobs.tracker_filter, tracker.TRACKER_FILTER_MOUSE_SQL),
+    "tracker_duplicate_barcodes": (jobs.tracker_duplicate_barcodes, tracker.TRACKER_DUPLICATE_BARCODES_SQL),
+    "species_kde": (jobs.species_kde, distributions.SPECIES_KDE_SQL),
+    "species_kde_all_metrics": (jobs.species_kde_all_metrics, distributions.SPECIES_KDE_ALL_METRICS_SQL),
+    "species_kde_current_version": (jobs.species_kde_current_version,
+                                    distributions.SPECIES_KDE_CURRENT_VERSION_SQL),
+    "species_metric_stats": (jobs.species_metric_stats, distributions.SPECIES_METRIC_STATS_SQL),
+    "instrument_month_summary": (jobs.instrument_month_summary, distributions.INSTRUMENT_MONTH_SUMMARY_SQL),
 }
 
 
