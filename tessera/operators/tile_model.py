@@ -102,8 +102,12 @@ def accuracy(model: PipelineModel, train: DataFrame) -> DataFrame:
                       F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"))
 
 
-def model_region_areas(predictions: DataFrame, tile_area: float) -> DataFrame:
-    """Areas and percentages per experiment from predicted tiles; 'tissue' counts as transcripts."""
+def model_region_areas(predictions: DataFrame, tile_area: float, imaged: DataFrame | None = None) -> DataFrame:
+    """Areas and percentages per experiment from predicted tiles; 'tissue' counts as transcripts.
+
+    With ``imaged`` (the experiments that have a stain image), every one of them
+    gets a row, with zero areas when no tile of it was predicted.
+    """
     area = F.lit(tile_area)
 
     def count_of(label: str):
@@ -112,6 +116,10 @@ def model_region_areas(predictions: DataFrame, tile_area: float) -> DataFrame:
     areas = predictions.groupBy("experiment_id").agg(
         count_of("tissue").alias("transcripts_area"), count_of("detachment").alias("detachment_area"),
         count_of("ventricle").alias("ventricle_area"), count_of("damage").alias("damage_area"))
+    if imaged is not None:
+        names = ["transcripts_area", "detachment_area", "ventricle_area", "damage_area"]
+        areas = imaged.join(areas, "experiment_id", "left").select(
+            "experiment_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in names])
     total = F.col("transcripts_area") + F.col("detachment_area") + F.col("ventricle_area") + F.col("damage_area")
     areas = areas.withColumn("total_area", total)
     return areas.select(

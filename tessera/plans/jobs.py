@@ -471,7 +471,8 @@ def tile_region_model(spark: SparkSession, folder: str) -> DataFrame:
 def region_areas_from_model(spark: SparkSession, folder: str) -> DataFrame:
     """Region areas and percentages from the learned tile classifier."""
     settings, predictions = _trained_tiles(spark, folder)
-    return tm.model_region_areas(predictions, settings.params.tile_area)
+    imaged = reg.stained_experiments(BatchInputs(spark, folder).stain_rows)
+    return tm.model_region_areas(predictions, settings.params.tile_area, imaged)
 
 
 def qc_batch_restart(spark: SparkSession, folder: str) -> DataFrame:
