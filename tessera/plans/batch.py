@@ -79,6 +79,10 @@ class QCRun:
     inputs: BatchInputs
     settings: Settings
     requests: DataFrame
+    # Per-experiment metrics and request status computed earlier (e.g. by a resumed
+    # run); computed here when None.
+    qc_table: DataFrame | None = None
+    status_table: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, requests: DataFrame | None = None) -> "QCRun":
@@ -97,10 +101,14 @@ class QCRun:
         return self._catalog
 
     def status(self) -> DataFrame:
+        if self.status_table is not None:
+            return self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
         return request_status(self.catalog(), self.inputs.bundle_files, self.inputs.transcripts)
 
     def experiment_qc(self) -> DataFrame:
         """Metrics of the requested experiments; regions only where a request asks for them."""
+        if self.qc_table is not None:
+            return self.qc_table
         wanted = self.catalog().select("experiment_id").distinct()
         regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
         transcripts = self.inputs.transcripts.join(wanted, "experiment_id", "left_semi")

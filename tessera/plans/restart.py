@@ -1,11 +1,13 @@
 """A QC batch that can stop at any point and resume with the same inputs.
 
-Requests are split into chunks by a hash of their id. Each chunk's records are
-written to their own folder under the work folder; Spark's commit protocol
-writes ``_SUCCESS`` only when a chunk is complete, and that marker is the
-durable progress record. A restart skips finished chunks. The merged tracker is
-published once, after every chunk is done, to a folder that is written only
-if it does not exist yet, so a finished run is never merged twice.
+The run is a sequence of durable steps under the work folder: the status of
+every request, the per-experiment metrics (the only step that reads the
+molecules, done once for the whole batch), then the records of the requests in
+chunks by a hash of their id. Spark's commit protocol writes ``_SUCCESS`` only
+when a step's output is complete, and that marker is the progress record; a
+restart skips every finished step and chunk. The merged tracker is published
+once, after every chunk is done, and a run that finds it published returns it
+unchanged, so no record is ever merged twice.
 """
 
 from __future__ import annotations
@@ -37,6 +39,11 @@ def resumable_batch(spark: SparkSession, folder: str, work: str, chunks: int = 4
     status_path = f"{work}/status"
     if not path_exists(spark, f"{status_path}/_SUCCESS"):
         run.status().write.mode("overwrite").parquet(status_path)
+    qc_path = f"{work}/experiment_qc"
+    if not path_exists(spark, f"{qc_path}/_SUCCESS"):
+        run.experiment_qc().write.mode("overwrite").parquet(qc_path)
+    qc_table = spark.read.parquet(qc_path)
+    status_table = spark.read.parquet(status_path)
     finished = 0
     for chunk in range(chunks):
         target = f"{work}/records/chunk={chunk}"
@@ -45,7 +52,7 @@ def resumable_batch(spark: SparkSession, folder: str, work: str, chunks: int = 4
         if stop_after is not None and finished >= stop_after:
             return None
         part = run.requests.where(chunk_of(F.col("request_id"), chunks) == chunk)
-        QCRun(spark, run.inputs, run.settings, part).records().select(*RECORD_OUTPUT) \
+        QCRun(spark, run.inputs, run.settings, part, qc_table, status_table).records().select(*RECORD_OUTPUT) \
             .write.mode("overwrite").parquet(target)
         finished += 1
     records = spark.read.parquet(f"{work}/records").drop("chunk")
