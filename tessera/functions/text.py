@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field after the line start or a comma: a double-quoted field with doubled
-# quotes inside, or a run of non-comma characters (possibly empty).
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a double-quoted field with doubled quotes inside,
+# or a run of non-comma characters (possibly empty). Every match consumes its
+# comma, so no match is empty; an empty match would make the scan skip the next
+# character, which drops the field after an empty first field.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, unquoting quoted ones; empty fields are ''."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
