@@ -298,3 +298,92 @@ SELECT e.experiment_id, coalesce(sum(t.n) FILTER (WHERE t.n >= 2), 0)::BIGINT AS
 FROM (SELECT DISTINCT experiment_id FROM transcripts) e LEFT JOIN tiles t USING (experiment_id)
 GROUP BY e.experiment_id
 """
+
+
+def fov_quality(transcripts: DataFrame, settings: Settings, accuracy: int = 10000) -> DataFrame:
+    """Per experiment and field of view: molecules, the share each QC rule removes, median quality.
+
+    A field of view is one camera tile of the instrument; a bad one (out of
+    focus, a bubble) shows as a low kept share or low quality against the rest
+    of its slide. Counts are over distinct molecules; the median is approximate
+    (rank error at most n / ``accuracy``), so a huge field of view never holds
+    all of its values in one task.
+    """
+    rule = (F.when(position_missing(), F.lit(1))
+            .when(low_quality(settings), F.lit(2))
+            .when(is_control(F.col("feature_name"), settings.control_prefixes), F.lit(3))
+            .otherwise(F.lit(0)))
+    unique = transcripts.select(*KEY, "fov_name", "qv", rule.alias("rule")).dropDuplicates(KEY)
+
+    def count_rule(code: int) -> Column:
+        return F.sum(F.when(F.col("rule") == code, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+    valid_qv = F.col("qv").isNotNull() & ~F.isnan(F.col("qv"))
+    per_fov = unique.groupBy("experiment_id", "fov_name").agg(
+        F.count(F.lit(1)).alias("n_molecules"),
+        count_rule(0).alias("kept"),
+        count_rule(1).alias("missing_position"),
+        count_rule(2).alias("low_quality"),
+        count_rule(3).alias("control_probe"),
+        F.percentile_approx(F.when(valid_qv, F.col("qv")), 0.5, accuracy).alias("median_qv"),
+    )
+    return per_fov.select(
+        "experiment_id", "fov_name", "n_molecules", "kept", "missing_position", "low_quality", "control_probe",
+        (F.col("kept") / F.col("n_molecules")).alias("kept_share"),
+        F.col("median_qv").cast("float").alias("median_qv"))
+
+
+def cell_assignment(transcripts: DataFrame, settings: Settings, unassigned: str = "UNASSIGNED") -> DataFrame:
+    """Per experiment: kept molecules assigned to a cell and lying over a nucleus, with their shares.
+
+    A low assigned share points at poor segmentation or a stain problem; it is
+    computed over the kept, distinct molecules, so copies and rejected
+    molecules do not dilute it.
+    """
+    kept = (transcripts.where(keep_condition(settings))
+            .select(*KEY, "cell_id", "overlaps_nucleus").dropDuplicates(KEY))
+    per_exp = kept.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.sum(F.when(F.col("cell_id") != F.lit(unassigned), F.lit(1)).otherwise(F.lit(0))).cast("long")
+        .alias("assigned"),
+        F.sum(F.when(F.col("overlaps_nucleus"), F.lit(1)).otherwise(F.lit(0))).cast("long").alias("over_nucleus"))
+    counts = experiments(transcripts).join(per_exp, "experiment_id", "left").select(
+        "experiment_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                           for c in ("kept", "assigned", "over_nucleus")])
+    return counts.select(
+        "experiment_id", "kept", "assigned", "over_nucleus",
+        F.when(F.col("kept") > 0, F.col("assigned") / F.col("kept")).alias("assigned_share"),
+        F.when(F.col("kept") > 0, F.col("over_nucleus") / F.col("kept")).alias("nucleus_share"))
+
+
+FOV_QUALITY_COUNTS_SQL = f"""
+WITH {CONFIG_CTE},
+r AS (SELECT DISTINCT ON (t.experiment_id, t.transcript_id) t.experiment_id, t.fov_name,
+             CASE WHEN t.x_location IS NULL OR t.y_location IS NULL
+                       OR (NOT isfinite(t.x_location) AND NOT isinf(t.x_location))
+                       OR (NOT isfinite(t.y_location) AND NOT isinf(t.y_location)) THEN 1
+                  WHEN t.qv IS NULL OR t.qv < 20 OR (NOT isfinite(t.qv) AND NOT isinf(t.qv)) THEN 2
+                  WHEN len(list_filter(cfg.prefixes, lambda p: starts_with(t.feature_name, p))) > 0 THEN 3
+                  ELSE 0 END AS rule
+      FROM transcripts t, cfg)
+SELECT experiment_id, fov_name, count(*)::BIGINT AS n_molecules,
+       count(*) FILTER (WHERE rule = 0)::BIGINT AS kept,
+       count(*) FILTER (WHERE rule = 1)::BIGINT AS missing_position,
+       count(*) FILTER (WHERE rule = 2)::BIGINT AS low_quality,
+       count(*) FILTER (WHERE rule = 3)::BIGINT AS control_probe,
+       (count(*) FILTER (WHERE rule = 0))::DOUBLE / count(*) AS kept_share
+FROM r GROUP BY ALL
+"""
+
+CELL_ASSIGNMENT_SQL = f"""
+WITH {CONFIG_CTE},
+k AS (SELECT DISTINCT ON (t.experiment_id, t.transcript_id) t.experiment_id, t.cell_id, t.overlaps_nucleus
+      FROM transcripts t, cfg WHERE {KEPT}),
+c AS (SELECT experiment_id, count(*) AS kept, count(*) FILTER (WHERE cell_id <> 'UNASSIGNED') AS assigned,
+             count(*) FILTER (WHERE overlaps_nucleus) AS over_nucleus FROM k GROUP BY 1)
+SELECT e.experiment_id, coalesce(kept, 0)::BIGINT AS kept, coalesce(assigned, 0)::BIGINT AS assigned,
+       coalesce(over_nucleus, 0)::BIGINT AS over_nucleus,
+       CASE WHEN kept > 0 THEN assigned / kept END AS assigned_share,
+       CASE WHEN kept > 0 THEN over_nucleus / kept END AS nucleus_share
+FROM (SELECT DISTINCT experiment_id FROM transcripts) e LEFT JOIN c USING (experiment_id)
+"""

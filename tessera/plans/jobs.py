@@ -188,6 +188,18 @@ def density_by_species(spark: SparkSession, folder: str) -> DataFrame:
         "transcript_density_um2_per_gene")
 
 
+def fov_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Molecules, rule removals and median quality per field of view."""
+    inputs, settings = _inputs(spark, folder)
+    return met.fov_quality(inputs.transcripts, settings)
+
+
+def cell_assignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept molecules assigned to cells and over nuclei, per experiment."""
+    inputs, settings = _inputs(spark, folder)
+    return met.cell_assignment(inputs.transcripts, settings)
+
+
 def approx_gene_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct kept genes per experiment."""
     inputs, settings = _inputs(spark, folder)

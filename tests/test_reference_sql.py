@@ -32,6 +32,7 @@ CASES = {
     "lookup_instrument": (jobs.lookup_instrument, catalog.LOOKUP_INSTRUMENT_SQL),
     "refresh_masks": (jobs.refresh_masks, catalog.REFRESH_MASKS_SQL),
     "count_on_tissue": (jobs.count_on_tissue, metrics.COUNT_ON_TISSUE_SQL),
+    "cell_assignment": (jobs.cell_assignment, metrics.CELL_ASSIGNMENT_SQL),
     "detachment_mask": (jobs.detachment_mask, regions.DETACHMENT_MASK_SQL),
     "ventricle_mask": (jobs.ventricle_mask, regions.VENTRICLE_MASK_SQL),
     "damage_mask": (jobs.damage_mask, regions.DAMAGE_MASK_SQL),
@@ -62,3 +63,27 @@ def test_matches_reference_sql(spark, name, folder_name):
     con = duck_views(folder, TABLES)
     expected = duck_rows(con, sql, columns)
     assert normalized(spark_rows(result, columns)) == normalized(expected)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_fov_quality(spark, folder_name):
+    """Counts equal the reference SQL; the median's rank is within 1% of n of the middle rank."""
+    from conftest import data_dir
+
+    folder = str(data_dir() / folder_name)
+    result = jobs.fov_quality(spark, folder)
+    count_columns = [c for c in result.columns if c != "median_qv"]
+    con = duck_views(folder, TABLES)
+    expected = duck_rows(con, metrics.FOV_QUALITY_COUNTS_SQL, count_columns)
+    assert normalized(spark_rows(result, count_columns)) == normalized(expected)
+    ranks = con.sql("""
+        WITH d AS (SELECT DISTINCT ON (experiment_id, transcript_id) experiment_id, fov_name, qv FROM transcripts
+                   WHERE qv IS NOT NULL AND isfinite(qv))
+        SELECT experiment_id, fov_name, list_sort(list(qv)) FROM d GROUP BY ALL""").fetchall()
+    medians = {(r.experiment_id, r.fov_name): r.median_qv for r in result.collect()}
+    for experiment_id, fov_name, values in ranks:
+        median = medians[(experiment_id, fov_name)]
+        below = sum(v < median for v in values)
+        at_most = sum(v <= median for v in values)
+        middle = 0.5 * len(values)
+        assert below - 0.01 * len(values) - 1 <= middle <= at_most + 0.01 * len(values) + 1
