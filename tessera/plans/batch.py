@@ -165,7 +165,7 @@ def manifest_documents(catalog: DataFrame) -> DataFrame:
     rows = catalog.join(last, ["barcode", "request_id"], "left_semi")
     opts = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
     paths = F.struct(
-        "experiment_id", "barcode", "experiment_path",
+        "request_id", "experiment_id", "barcode", "experiment_path",
         F.concat(F.col("experiment_path"), F.lit("/transcripts.parquet")).alias("transcripts_path"),
         F.concat(F.col("experiment_path"), F.lit("/morphology.ome.tif")).alias("image_path"),
         F.concat(F.col("experiment_path"), F.lit("/metrics_summary.csv")).alias("summary_path"),
