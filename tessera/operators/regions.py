@@ -205,11 +205,14 @@ FROM stain_rows GROUP BY experiment_id
 """
 
 
-def pixel_masks(stain_rows: DataFrame, signal: DataFrame, settings: Settings) -> DataFrame:
+def pixel_masks(stain_rows: DataFrame, classified: DataFrame, settings: Settings) -> DataFrame:
     """Pixel-resolution region masks of each stain image, as runs along its pixel rows.
 
-    Every readable pixel is labelled ``tissue`` when its tile holds molecule
-    signal, ``detachment`` when it is bright without signal, else background.
+    ``classified`` is the tile classification of the imaged experiments. Every
+    readable pixel takes its tile's region: ``tissue`` for a signal tile,
+    ``ventricle`` or ``damage`` for a hole tile. Any other pixel is
+    ``detachment`` when it is bright by itself, so detached tissue is outlined
+    at pixel resolution rather than by whole tiles; the rest is background.
     Consecutive pixels of one row with the same label form a run
     (experiment_id, row_index, label, x_start, x_end, n_pixels); background
     runs are left out, as a mask image leaves them blank.
@@ -220,8 +223,10 @@ def pixel_masks(stain_rows: DataFrame, signal: DataFrame, settings: Settings) ->
     ).where(F.col("intensity").isNotNull()).withColumns({
         "tile_x": F.floor(F.col("col") * F.col("pixel_um") / tile).cast("long"),
         "tile_y": F.floor(F.col("row_index") * F.col("pixel_um") / tile).cast("long")})
-    flagged = pixels.join(signal.select(*TILE, F.lit(True).alias("signal")), TILE, "left")
-    label = (F.when(F.col("signal").isNotNull(), F.lit("tissue"))
+    regions = classified.where(F.col("region") != "detachment").select(*TILE, "region")
+    flagged = pixels.join(regions, TILE, "left")
+    label = (F.when(F.col("region") == "transcripts", F.lit("tissue"))
+             .when(F.col("region").isNotNull(), F.col("region"))
              .when(F.col("intensity") >= settings.params.min_stain, F.lit("detachment")))
     labelled = flagged.select("experiment_id", "row_index", "col", label.alias("label")).where(
         F.col("label").isNotNull())

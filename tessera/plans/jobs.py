@@ -498,6 +498,7 @@ def qc_batch_restart(spark: SparkSession, folder: str) -> DataFrame:
 def external_pixel_classification(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
     inputs, settings = _inputs(spark, folder)
-    signal = met.signal_mask(inputs.transcripts.join(reg.stained_experiments(inputs.stain_rows), "experiment_id",
-                                                     "left_semi"), settings)
-    return reg.pixel_masks(inputs.stain_rows, signal, settings)
+    imaged = reg.stained_experiments(inputs.stain_rows)
+    plan = reg.RegionPlan.from_inputs(inputs.transcripts.join(imaged, "experiment_id", "left_semi"),
+                                      inputs.stain_rows, settings)
+    return reg.pixel_masks(inputs.stain_rows, checkpointed(plan.classification()), settings)
