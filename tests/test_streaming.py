@@ -68,3 +68,52 @@ def test_resumed_batch_equals_one_run(spark):
     rows = lambda df: sorted(map(tuple, df.orderBy("position").collect()))
     assert rows(resumed) == rows(single) == rows(again)
     assert resumed.where(F.col("barcode").isNull()).count() == 0
+
+
+def _stage(source, staged, files):
+    import shutil
+
+    for f in files:
+        shutil.copy(f"{source}/{f}", f"{staged}/{f}")
+
+
+def test_request_stream_restart_matches_batch(spark):
+    import os
+
+    folder = str(data_dir() / "odd")
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    split_table(folder, "qc_requests", 3, source)
+    staged, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
+    files = sorted(os.listdir(source))
+    _stage(source, staged, files[:1])
+    inc.stream_requests(spark, folder, staged, "qc_requests-*.parquet", state)
+    _stage(source, staged, files[1:])
+    streamed = inc.stream_requests(spark, folder, staged, "qc_requests-*.parquet", state)
+    batch = jobs.QCRun.open(spark, folder).merged_tracker()
+    rows = lambda df: sorted(map(tuple, df.orderBy("position").collect()))
+    assert rows(streamed) == rows(batch)
+
+
+def test_bundle_arrivals_restart_matches_listing(spark):
+    import os
+
+    folder = str(data_dir() / "sf0.01")
+    inputs = BatchInputs(spark, folder)
+    settings = load_settings(inputs.settings_files)
+    source = tempfile.mkdtemp(prefix="stream-src-")
+    split_table(folder, "bundle_files", 4, source)
+    staged, state = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-state-")
+    files = sorted(os.listdir(source))
+    _stage(source, staged, files[:2])
+    inc.stream_bundle_arrivals(spark, staged, "bundle_files-*.parquet", inputs.requests, settings, state)
+    _stage(source, staged, files[2:])
+    streamed = {r.request_id: tuple(r)[1:] for r in inc.stream_bundle_arrivals(
+        spark, staged, "bundle_files-*.parquet", inputs.requests, settings, state).collect()}
+    audit = jobs.audit_inputs(spark, folder).collect()
+    listed = {r.path: r for r in inputs.bundle_files.collect()}
+    expected = {}
+    for request_id in {r.request_id for r in audit}:
+        found = [listed[r.path].modified_at for r in audit if r.request_id == request_id and r.status == "OK"]
+        ready = len(found) == 3
+        expected[request_id] = (ready, max(found) if ready else None, 3 - len(found))
+    assert streamed == expected
