@@ -211,3 +211,54 @@ SELECT instrument, month, count(*)::BIGINT AS n_lines,
        median(density) FILTER (WHERE density IS NOT NULL AND isfinite(density)) AS median_density
 FROM t GROUP BY ALL
 """
+
+
+def tracker_version_drift(raw_tracker: DataFrame, metrics: list[str], current_version: str,
+                          cohorts=COHORTS, accuracy: int = 10000) -> DataFrame:
+    """Per species, metric and engine version: history size, mean, median and shift from the current version.
+
+    Values computed by different engine versions may not be comparable; a
+    large relative shift of an old version's cohort mean from the current
+    version's says those lines should be recomputed before they enter a curve.
+    Lines are de-duplicated first; lines without a version form their own group.
+    The median is approximate (rank error at most n / ``accuracy``).
+    """
+    for m in metrics:
+        check_metric(raw_tracker, m)
+    lines = tracker_read(distinct_lines(raw_tracker))
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
+    values = (lines.where(F.col("species").isin(list(cohorts)))
+              .select("species", "engine_version", F.explode(cells).alias("c"))
+              .select("species", F.col("c.metric").alias("metric"), "engine_version", F.col("c.value").alias("value"))
+              .where(finite(F.col("value"))))
+    per_version = values.groupBy("species", "metric", "engine_version").agg(
+        F.count(F.lit(1)).alias("n"), F.mean("value").alias("mean"),
+        F.percentile_approx("value", 0.5, accuracy).alias("median"))
+    current = per_version.where(F.col("engine_version") == F.lit(current_version)).select(
+        "species", "metric", F.col("mean").alias("current_mean"))
+    joined = per_version.join(current, ["species", "metric"], "left")
+    shift = F.when(F.col("current_mean") != 0,
+                   (F.col("mean") - F.col("current_mean")) / F.abs(F.col("current_mean")))
+    return joined.select(
+        "species", "metric", "engine_version", "n", "mean", "median", "current_mean",
+        shift.alias("relative_shift"),
+        F.coalesce(F.col("engine_version") == F.lit(current_version), F.lit(False)).alias("is_current"))
+
+
+def tracker_version_drift_sql(metrics: list[str], current_version: str) -> str:
+    """DuckDB statement of the exact columns of ``tracker_version_drift`` (all but the median)."""
+    metric_list = ", ".join(f"'{m}'" for m in metrics)
+    cohorts = ", ".join(f"'{c}'" for c in COHORTS)
+    cells = ", ".join(f"{{'metric': '{m}', 'value': ({sql_typed_cell(m)})::DOUBLE}}" for m in metrics)
+    return f"""
+WITH d AS (SELECT min(line_no) AS line_no, {", ".join(TRACKER_COLUMNS)} FROM qc_tracker GROUP BY ALL),
+c AS (SELECT {sql_typed_cell("species")} AS species, {sql_typed_cell("engine_version")} AS engine_version,
+             unnest([{cells}]) AS c FROM d),
+v AS (SELECT species, c.metric AS metric, engine_version, c.value AS value FROM c
+      WHERE species IN ({cohorts}) AND c.value IS NOT NULL AND isfinite(c.value) AND c.metric IN ({metric_list})),
+p AS (SELECT species, metric, engine_version, count(*)::BIGINT AS n, avg(value) AS mean FROM v GROUP BY ALL),
+cur AS (SELECT species, metric, mean AS current_mean FROM p WHERE engine_version = '{current_version}')
+SELECT p.species, p.metric, p.engine_version, p.n, p.mean, cur.current_mean,
+       CASE WHEN cur.current_mean <> 0 THEN (p.mean - cur.current_mean) / abs(cur.current_mean) END AS relative_shift,
+       coalesce(p.engine_version = '{current_version}', false) AS is_current
+FROM p LEFT JOIN cur USING (species, metric)"""

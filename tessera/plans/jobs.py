@@ -368,6 +368,12 @@ def species_metric_stats(spark: SparkSession, folder: str) -> DataFrame:
     return dist.species_metric_stats(_tracker(spark, folder), list(settings.metric_titles))
 
 
+def tracker_version_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Shift of each engine version's cohort history from the current version, per titled metric."""
+    inputs, settings = _inputs(spark, folder)
+    return dist.tracker_version_drift(inputs.tracker, list(settings.metric_titles), settings.engine_version)
+
+
 def instrument_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     """History lines and median density per gene by instrument and imaging month."""
     return dist.instrument_month_summary(BatchInputs(spark, folder).tracker)

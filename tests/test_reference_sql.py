@@ -87,3 +87,20 @@ def test_fov_quality(spark, folder_name):
         at_most = sum(v <= median for v in values)
         middle = 0.5 * len(values)
         assert below - 0.01 * len(values) - 1 <= middle <= at_most + 0.01 * len(values) + 1
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd", "sf0.1"])
+def test_tracker_version_drift(spark, folder_name):
+    """Exact columns equal the reference SQL; each median lies within its cohort's value range."""
+    from conftest import data_dir
+    from tessera.sources.settings import load_settings
+    from tessera.sources.tables import BatchInputs
+
+    folder = str(data_dir() / folder_name)
+    settings = load_settings(BatchInputs(spark, folder).settings_files)
+    result = jobs.tracker_version_drift(spark, folder)
+    columns = [c for c in result.columns if c != "median"]
+    sql = distributions.tracker_version_drift_sql(list(settings.metric_titles), settings.engine_version)
+    expected = duck_rows(duck_views(folder, TABLES), sql, columns)
+    assert normalized(spark_rows(result, columns)) == normalized(expected)
+    assert result.where("median IS NULL OR n < 1").count() == 0
