@@ -182,7 +182,10 @@ def density_by_species(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested experiment's barcode, species, counts and density per gene."""
     inputs, settings = _inputs(spark, folder)
     catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
-    density = met.transcript_density(inputs.transcripts, settings)
+    # Only requested experiments' molecules are read past the scan; the id list is small.
+    requested = inputs.transcripts.join(inputs.requests.select("experiment_id").distinct(), "experiment_id",
+                                        "left_semi")
+    density = met.transcript_density(requested, settings)
     return catalog.join(density, "experiment_id").select(
         "request_id", "experiment_id", "barcode", "species", "filtered_transcript_count", "n_genes",
         "transcript_density_um2_per_gene")
