@@ -308,3 +308,28 @@ SELECT experiment_id,
        CASE WHEN total > 0 THEN 100 * ventricle_area / total END AS ventricle_percent,
        CASE WHEN total > 0 THEN 100 * damage_area / total END AS damage_percent
 FROM tot"""
+
+
+def stain_tile_outliers(stain: DataFrame, signal: DataFrame, threshold: float = 3.5,
+                        accuracy: int = 10000) -> DataFrame:
+    """Tissue tiles whose mean stain is far from their experiment's typical tissue stain.
+
+    Only tiles with molecule signal are scored, since background and tissue
+    stain form two separate populations. Each tile gets the modified z-score
+    of Iglewicz and Hoaglin, ``0.6745 * (x - median) / MAD``, over its
+    experiment's tissue tiles; ``|z| > threshold`` (3.5 by their rule) marks a
+    saturated (``bright``) or unstained / dead (``dark``) tile. Medians are
+    approximate (rank error at most n / ``accuracy``) so no experiment's tiles
+    are gathered into one task; experiments whose MAD is 0 are not scored.
+    """
+    tissue = stain.join(signal.select(*TILE), TILE, "left_semi").select(*TILE, "mean_intensity")
+    centre = tissue.groupBy("experiment_id").agg(
+        F.percentile_approx("mean_intensity", 0.5, accuracy).alias("experiment_median"))
+    deviations = tissue.join(centre, "experiment_id").withColumn(
+        "__dev", F.abs(F.col("mean_intensity") - F.col("experiment_median")))
+    spread = deviations.groupBy("experiment_id").agg(F.percentile_approx("__dev", 0.5, accuracy).alias("mad"))
+    z = F.lit(0.6745) * (F.col("mean_intensity") - F.col("experiment_median")) / F.col("mad")
+    scored = deviations.join(spread.where(F.col("mad") > 0), "experiment_id").withColumn("robust_z", z)
+    return scored.where(F.abs(F.col("robust_z")) > threshold).select(
+        *TILE, "mean_intensity", "experiment_median", "mad", "robust_z",
+        F.when(F.col("robust_z") > 0, F.lit("bright")).otherwise(F.lit("dark")).alias("direction"))

@@ -227,6 +227,13 @@ def _regions(spark: SparkSession, folder: str):
     return inputs, settings, reg.RegionPlan.from_inputs(inputs.transcripts, inputs.stain_rows, settings)
 
 
+def stain_tile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Tissue tiles with saturated or missing stain, by a robust z-score within their experiment."""
+    inputs, settings = _inputs(spark, folder)
+    return reg.stain_tile_outliers(reg.stain_tiles(inputs.stain_rows, settings),
+                                   met.signal_mask(inputs.transcripts, settings))
+
+
 def detachment_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Stained tiles without molecule signal."""
     return _regions(spark, folder)[2].detachment
