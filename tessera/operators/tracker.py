@@ -341,15 +341,24 @@ def tracker_layout(tracker_columns: list[str]) -> list[tuple[int, str]]:
     return [(i + 1, c) for i, c in enumerate(tracker_columns)]
 
 
-def tracker_init(spark, tracker_columns: list[str], location: str) -> DataFrame:
-    """Seed an empty tracker CSV at ``location`` unless a tracker already exists there.
+def tracker_init(spark, tracker_columns: list[str], location: str, file_format: str = "parquet") -> DataFrame:
+    """Seed an empty tracker at ``location`` unless a tracker already exists there.
 
-    Returns the seeded layout: one row per configured column with its position.
+    ``parquet`` seeds the stored form the batch jobs read (``line_no`` plus the
+    configured columns as text); ``csv`` seeds a header-only CSV file. An
+    existing tracker is never touched. Returns the seeded layout: one row per
+    configured column with its 1-based position.
     """
     if not path_exists(spark, location):
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in tracker_columns])
-        (spark.createDataFrame([], schema).coalesce(1).write.mode("ignore")
-         .option("header", True).csv(location))
+        text = [T.StructField(c, T.StringType()) for c in tracker_columns]
+        if file_format == "parquet":
+            schema = T.StructType([T.StructField("line_no", T.LongType())] + text)
+            spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(location)
+        elif file_format == "csv":
+            (spark.createDataFrame([], T.StructType(text)).coalesce(1).write.mode("ignore")
+             .option("header", True).csv(location))
+        else:
+            raise ValueError(f"unknown tracker format: {file_format}")
     layout = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("column_name", T.StringType())])
     return spark.createDataFrame(tracker_layout(tracker_columns), layout)
 
