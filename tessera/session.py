@@ -57,3 +57,42 @@ def checkpointed(df, eager: bool = True):
     """Reliable checkpoint in the shared folder: cuts lineage and survives executor loss."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none when it does not exist), sorted."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory())
+
+
+def completed_attempt(spark: SparkSession, step: str) -> str | None:
+    """The first attempt folder of ``step`` whose write finished (``_SUCCESS``), if any."""
+    for name in child_folders(spark, step):
+        if name.startswith("attempt-") and path_exists(spark, f"{step}/{name}/_SUCCESS"):
+            return f"{step}/{name}"
+    return None
+
+
+def durable_write(df, step: str) -> str:
+    """Write ``df`` once as Parquet under ``step``; returns the completed attempt's folder.
+
+    Every attempt writes a new folder, so nothing is ever overwritten or
+    deleted; an attempt that was cut short leaves a folder without
+    ``_SUCCESS``, which readers ignore. When an attempt already finished, its
+    folder is returned and nothing is written.
+    """
+    spark = df.sparkSession
+    done = completed_attempt(spark, step)
+    if done is not None:
+        return done
+    target = f"{step}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
