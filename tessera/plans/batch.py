@@ -15,6 +15,7 @@ small compared with the molecules and are read by several outputs.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,25 +177,29 @@ def manifest_documents(catalog: DataFrame) -> DataFrame:
                        F.to_json(paths, opts).alias("paths_json"), F.to_json(info, opts).alias("info_json"))
 
 
-def manifests_write(catalog: DataFrame, settings: Settings, root: str) -> DataFrame:
-    """Write paths and info documents under ``root/barcode=<barcode>/document=<kind>``.
+def manifests_write(catalog: DataFrame, settings: Settings, root: str, run_id: str | None = None) -> DataFrame:
+    """Write paths and info documents under ``root/barcode=<barcode>/run=<run_id>/document=<kind>``.
 
-    Dynamic partition overwrite replaces only the folders of barcodes in this
-    batch; other barcodes' manifests stay as they are.
+    Each write adds a new run under the barcode folders of this batch and
+    touches no other barcode; ``read_manifests`` returns each barcode's newest
+    run, so this batch's documents replace earlier ones for its barcodes while
+    nothing already written is deleted. Run ids sort by write time.
     """
+    run_id = run_id or f"{time.time_ns():020d}"
     docs = checkpointed(manifest_documents(catalog.withColumn("tracker_path", F.lit(settings.tracker_path))))
     files = docs.select(
-        "barcode",
+        "barcode", F.lit(run_id).alias("run"),
         F.explode(F.array(F.struct(F.lit("paths").alias("document"), F.col("paths_json").alias("value")),
                           F.struct(F.lit("info").alias("document"), F.col("info_json").alias("value")))).alias("d"),
-    ).select("barcode", "d.document", "d.value")
-    (files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("barcode", "document").text(root))
+    ).select("barcode", "run", "d.document", "d.value")
+    files.write.mode("append").partitionBy("barcode", "run", "document").text(root)
     return docs
 
 
 def read_manifests(spark: SparkSession, root: str) -> DataFrame:
-    """Manifests back as text, partition values kept as text (barcodes keep leading zeros)."""
-    return (spark.read.schema("value string, barcode string, document string").text(root)
+    """Each barcode's newest manifests, partition values kept as text (barcodes keep leading zeros)."""
+    docs = spark.read.schema("value string, barcode string, run string, document string").text(root)
+    newest = docs.groupBy("barcode").agg(F.max("run").alias("run"))
+    return (docs.join(newest, ["barcode", "run"], "left_semi")
             .groupBy("barcode").pivot("document", ["paths", "info"]).agg(F.first("value"))
             .withColumnRenamed("paths", "paths_json").withColumnRenamed("info", "info_json"))

@@ -35,11 +35,14 @@ def test_manifests_round_trip(spark, small_tables):
                        "gene_panel": c.gene_panel, "instrument": c.instrument,
                        "imaging_date": c.imaging_date.isoformat() if c.imaging_date else None}
 
-    # A second batch with one request rewrites that barcode's folder only.
-    one = catalog.where(F.col("request_id") == min(info))
-    kept = set(written) - {info[min(info)].barcode}
-    manifests_write(one, settings, root)
+    # A later batch with one changed request replaces that barcode's documents only.
+    first = min(info)
+    changed = catalog.where(F.col("request_id") == first).withColumn("species", F.lit("changed species"))
+    kept = set(written) - {info[first].barcode}
+    manifests_write(changed, settings, root)
     again = {r.barcode: r for r in read_manifests(spark, root).collect()}
     assert set(again) == set(written)
+    assert json.loads(again[info[first].barcode].info_json)["species"] == "changed species"
     for barcode in kept:
-        assert again[barcode].paths_json == back[barcode].paths_json
+        assert (again[barcode].paths_json, again[barcode].info_json) == \
+            (back[barcode].paths_json, back[barcode].info_json)
