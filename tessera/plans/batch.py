@@ -97,14 +97,21 @@ class QCRun:
             raise FileNotFoundError(f"tracker not found: {path}")
 
     def catalog(self) -> DataFrame:
+        """The batch's catalog, checkpointed once: status, records and manifests all read it."""
         if not hasattr(self, "_catalog"):
-            self._catalog = cat.build_catalog(self.requests, self.inputs.run_summaries, self.settings)
+            self._catalog = checkpointed(
+                cat.build_catalog(self.requests, self.inputs.run_summaries, self.settings))
         return self._catalog
 
     def status(self) -> DataFrame:
-        if self.status_table is not None:
-            return self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
-        return request_status(self.catalog(), self.inputs.bundle_files, self.inputs.transcripts)
+        """Status of every request, computed once per run."""
+        if not hasattr(self, "_status"):
+            if self.status_table is not None:
+                self._status = self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
+            else:
+                self._status = checkpointed(
+                    request_status(self.catalog(), self.inputs.bundle_files, self.inputs.transcripts))
+        return self._status
 
     def experiment_qc(self) -> DataFrame:
         """Metrics of the requested experiments; regions only where a request asks for them."""
@@ -151,7 +158,7 @@ class QCRun:
     def run(self, output: str) -> DataFrame:
         """Run everything, writing tracker, manifests and reports under ``output``; returns the status."""
         self.require_tracker()
-        status = checkpointed(self.status())
+        status = self.status()
         self.merged_tracker(f"{output}/tracker")
         manifests_write(self.catalog(), self.settings, f"{output}/manifests")
         self.density_report().write.parquet(f"{output}/density_report")
