@@ -97,14 +97,13 @@ class QCRun:
             raise FileNotFoundError(f"tracker not found: {path}")
 
     def catalog(self) -> DataFrame:
-        """The batch's catalog, checkpointed once: status, records and manifests all read it."""
+        """The batch's catalog (request-sized and cheap to rebuild, so not checkpointed)."""
         if not hasattr(self, "_catalog"):
-            self._catalog = checkpointed(
-                cat.build_catalog(self.requests, self.inputs.run_summaries, self.settings))
+            self._catalog = cat.build_catalog(self.requests, self.inputs.run_summaries, self.settings)
         return self._catalog
 
     def status(self) -> DataFrame:
-        """Status of every request, computed once per run."""
+        """Status of every request, computed once per run: it scans the molecule table's ids."""
         if not hasattr(self, "_status"):
             if self.status_table is not None:
                 self._status = self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
