@@ -101,10 +101,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
         current = checkpointed(_small_star(_large_star(current)))
         # Converged when the edges form stars: every node links to exactly one
         # lower node, and that node has no lower neighbour itself.
+        # Both tests run as one job over the checkpointed edges.
         chained = current.join(current.select("experiment_id", F.col("lo").alias("hi")).distinct(),
-                               ["experiment_id", "hi"], "left_semi")
-        forked = current.groupBy("experiment_id", "hi").count().where(F.col("count") > 1)
-        if chained.isEmpty() and forked.isEmpty():
+                               ["experiment_id", "hi"], "left_semi").select("experiment_id", "hi")
+        forked = (current.groupBy("experiment_id", "hi").count().where(F.col("count") > 1)
+                  .select("experiment_id", "hi"))
+        if chained.unionByName(forked).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")
