@@ -51,11 +51,18 @@ def bundle_folder(file_path: Column, file_name: str) -> Column:
 
 
 def read_bundle_transcripts(spark: SparkSession, bundle_paths: list[str], input_root: str,
-                            file_name: str = TRANSCRIPTS_FILE) -> DataFrame:
-    """Molecules of every bundle in one scan, tagged with the experiment of their folder."""
+                            file_name: str = TRANSCRIPTS_FILE, ignore_corrupt: bool = True) -> DataFrame:
+    """Molecules of every bundle in one scan, tagged with the experiment of their folder.
+
+    Pass the bundles the audit found. With ``ignore_corrupt`` a damaged file is
+    skipped instead of failing the whole scan: its experiment then has no
+    molecules, and the batch status reports it as failed while every other
+    bundle is processed.
+    """
     columns = [f for f in TRANSCRIPTS.fields if f.name != "experiment_id"]
     paths = [f"{p.rstrip('/')}/{file_name}" for p in bundle_paths]
-    raw = spark.read.schema(T.StructType(columns)).parquet(*paths)
+    raw = (spark.read.schema(T.StructType(columns))
+           .option("ignoreCorruptFiles", str(ignore_corrupt).lower()).parquet(*paths))
     folder = bundle_folder(F.col("_metadata.file_path"), file_name)
     return raw.select(
         F.col("transcript_id"), experiment_of(folder, input_root).alias("experiment_id"),

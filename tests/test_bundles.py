@@ -5,6 +5,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from frames import normalized
@@ -53,3 +54,24 @@ def test_bundles_round_trip(spark, odd_tables):
     for eid in ids:
         summary = f"{root}/{eid}/metrics_summary.csv"
         assert listed[summary] == os.path.getsize(summary)
+
+
+def test_corrupt_bundle_is_skipped(spark, odd_tables):
+    root = tempfile.mkdtemp(prefix="bundles-") + "/raw"
+    molecules = pq.read_table(f"{odd_tables}/transcripts.parquet")
+    good = sorted(i for i in set(molecules.column("experiment_id").to_pylist()) if not i.startswith("/"))[:2]
+    for eid in good:
+        os.makedirs(f"{root}/{eid}", exist_ok=True)
+        part = molecules.filter(pc.equal(molecules.column("experiment_id"), eid))
+        pq.write_table(part.drop(["experiment_id"]), f"{root}/{eid}/transcripts.parquet")
+    os.makedirs(f"{root}/broken", exist_ok=True)
+    # A made-up damaged file: bytes that are not Parquet.
+    with open(f"{root}/broken/transcripts.parquet", "wb") as f:
+        f.write(b"not a parquet file" * 10)
+    paths = [f"{root}/{eid}" for eid in good] + [f"{root}/broken"]
+    got = read_bundle_transcripts(spark, paths, root)
+    counts = {r.experiment_id: r["count"] for r in got.groupBy("experiment_id").count().collect()}
+    expected = {eid: molecules.filter(pc.equal(molecules.column("experiment_id"), eid)).num_rows for eid in good}
+    assert counts == expected
+    with pytest.raises(Exception):
+        read_bundle_transcripts(spark, paths, root, ignore_corrupt=False).count()
