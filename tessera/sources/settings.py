@@ -95,18 +95,17 @@ def load_settings(settings_files: DataFrame, params: QCParams | None = None) ->
         metric_titles=dict(config.get("metric_titles", {})),
         tracker_columns=list(config.get("tracker_columns", [])),
         engine_version=config.get("engine_version"),
-        panels=[(k, (v or {}).get("species")) for k, v in _first_per_key(panels)],
-        instruments=[(k, v) for k, v in _first_per_key(instruments)],
+        panels=[(k, (v or {}).get("species")) for k, v in _object_entries(panels)],
+        instruments=[(k, v) for k, v in _object_entries(instruments)],
         params=params or QCParams(),
     )
 
 
-def _first_per_key(pairs):
-    seen = set()
-    for k, v in pairs:
-        if k not in seen:
-            seen.add(k)
-            yield k, dict(v) if isinstance(v, list) else v
+def _object_entries(pairs):
+    """Entries of a JSON object in document order; a repeated key keeps its first place and last value."""
+    merged = dict(pairs)
+    for k, v in merged.items():
+        yield k, dict(v) if isinstance(v, list) else v
 
 
 _PANEL_DOC = T.MapType(T.StringType(), T.StructType([T.StructField("species", T.StringType())]))
