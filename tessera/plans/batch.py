@@ -53,6 +53,26 @@ def request_status(catalog: DataFrame, bundle_files: DataFrame, transcripts: Dat
     )
 
 
+# Largest id list that is brought to the driver to become a scan filter.
+SCAN_FILTER_LIMIT = 10_000
+
+
+def restrict_to(transcripts: DataFrame, experiment_ids: DataFrame, limit: int = SCAN_FILTER_LIMIT) -> DataFrame:
+    """Molecules of the given experiments only.
+
+    A run of a few experiments (a single request, a streaming micro-batch)
+    passes its ids to the Parquet reader as an ``IN`` filter, so row groups of
+    other experiments are skipped by their statistics instead of read. The ids
+    reach the driver only after a count shows there are at most ``limit``;
+    beyond that the semi join alone selects the rows.
+    """
+    restricted = transcripts.join(experiment_ids, "experiment_id", "left_semi")
+    if experiment_ids.count() > limit:
+        return restricted
+    ids = [r[0] for r in experiment_ids.collect() if r[0] is not None]
+    return restricted.where(F.col("experiment_id").isin(ids))
+
+
 def assemble_records(catalog: DataFrame, status: DataFrame, qc: DataFrame, settings: Settings) -> DataFrame:
     """Tracker-shaped record of each successful request; regions only when they were asked for."""
     ok = status.where(F.col("status") == "ok").select("request_id")
@@ -108,8 +128,8 @@ class QCRun:
             if self.status_table is not None:
                 self._status = self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
             else:
-                self._status = checkpointed(
-                    request_status(self.catalog(), self.inputs.bundle_files, self.inputs.transcripts))
+                molecules = restrict_to(self.inputs.transcripts, self.catalog().select("experiment_id").distinct())
+                self._status = checkpointed(request_status(self.catalog(), self.inputs.bundle_files, molecules))
         return self._status
 
     def experiment_qc(self) -> DataFrame:
@@ -118,7 +138,7 @@ class QCRun:
             return self.qc_table
         wanted = self.catalog().select("experiment_id").distinct()
         regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
-        transcripts = self.inputs.transcripts.join(wanted, "experiment_id", "left_semi")
+        transcripts = restrict_to(self.inputs.transcripts, wanted)
         tiles = checkpointed(met.kept_tiles(transcripts, self.settings))
         stain_rows = self.inputs.stain_rows.join(regions_wanted, "experiment_id", "left_semi")
         return reg.experiment_qc(transcripts, stain_rows, self.settings, tiles=tiles)

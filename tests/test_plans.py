@@ -41,3 +41,23 @@ def test_quality_filter_and_columns_reach_the_scan(spark, small_tables):
         schema = next(line for line in block.splitlines() if line.startswith("ReadSchema:"))
         assert "qv:" in schema and "feature_name:" in schema
         assert not any(f"{c}:" in schema for c in ("z_location", "cell_id", "fov_name", "nucleus_distance"))
+
+
+def test_small_runs_push_their_experiments_into_the_scan(spark, small_tables):
+    from frames import normalized
+    from tessera.plans.batch import restrict_to
+    from tessera.sources.tables import BatchInputs
+
+    inputs = BatchInputs(spark, small_tables)
+    ids = inputs.requests.select("experiment_id").distinct().orderBy("experiment_id").limit(2)
+    small = restrict_to(inputs.transcripts, ids)
+    large = restrict_to(inputs.transcripts, ids, limit=0)
+    assert normalized(map(tuple, small.collect())) == normalized(map(tuple, large.collect()))
+    wanted = {r[0] for r in ids.collect()}
+    assert {r[0] for r in small.select("experiment_id").distinct().collect()} <= wanted
+
+    def pushed(df):
+        blocks = [b for b in formatted(df).split("\n\n") if "Scan parquet" in b and "transcripts.parquet" in b]
+        return any("In(experiment_id" in b or "EqualTo(experiment_id" in b for b in blocks)
+
+    assert pushed(small) and not pushed(large)
