@@ -63,14 +63,15 @@ def restrict_to(transcripts: DataFrame, experiment_ids: DataFrame, limit: int =
     A run of a few experiments (a single request, a streaming micro-batch)
     passes its ids to the Parquet reader as an ``IN`` filter, so row groups of
     other experiments are skipped by their statistics instead of read. The ids
-    reach the driver only after a count shows there are at most ``limit``;
-    beyond that the semi join alone selects the rows.
+    reach the driver only when there are at most ``limit`` of them; beyond
+    that the semi join alone selects the rows.
     """
     restricted = transcripts.join(experiment_ids, "experiment_id", "left_semi")
-    if experiment_ids.count() > limit:
+    # One small job: at most limit + 1 ids are fetched, and one more than the limit means "too many".
+    rows = experiment_ids.limit(limit + 1).collect()
+    if len(rows) > limit:
         return restricted
-    ids = [r[0] for r in experiment_ids.collect() if r[0] is not None]
-    return restricted.where(F.col("experiment_id").isin(ids))
+    return restricted.where(F.col("experiment_id").isin([r[0] for r in rows if r[0] is not None]))
 
 
 def assemble_records(catalog: DataFrame, status: DataFrame, qc: DataFrame, settings: Settings) -> DataFrame:
@@ -122,23 +123,29 @@ class QCRun:
             self._catalog = cat.build_catalog(self.requests, self.inputs.run_summaries, self.settings)
         return self._catalog
 
+    def molecules(self) -> DataFrame:
+        """Molecules of the requested experiments, restricted once per run."""
+        if not hasattr(self, "_molecules"):
+            wanted = self.catalog().select("experiment_id").distinct()
+            self._molecules = restrict_to(self.inputs.transcripts, wanted)
+        return self._molecules
+
     def status(self) -> DataFrame:
         """Status of every request, computed once per run: it scans the molecule table's ids."""
         if not hasattr(self, "_status"):
             if self.status_table is not None:
                 self._status = self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
             else:
-                molecules = restrict_to(self.inputs.transcripts, self.catalog().select("experiment_id").distinct())
-                self._status = checkpointed(request_status(self.catalog(), self.inputs.bundle_files, molecules))
+                self._status = checkpointed(
+                    request_status(self.catalog(), self.inputs.bundle_files, self.molecules()))
         return self._status
 
     def experiment_qc(self) -> DataFrame:
         """Metrics of the requested experiments; regions only where a request asks for them."""
         if self.qc_table is not None:
             return self.qc_table
-        wanted = self.catalog().select("experiment_id").distinct()
         regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
-        transcripts = restrict_to(self.inputs.transcripts, wanted)
+        transcripts = self.molecules()
         tiles = checkpointed(met.kept_tiles(transcripts, self.settings))
         stain_rows = self.inputs.stain_rows.join(regions_wanted, "experiment_id", "left_semi")
         return reg.experiment_qc(transcripts, stain_rows, self.settings, tiles=tiles)
