@@ -112,6 +112,12 @@ class QCRun:
         settings = load_settings(inputs.settings_files)
         return cls(spark, inputs, settings, requests if requests is not None else inputs.requests)
 
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, inputs, settings: Settings | None = None) -> "QCRun":
+        """A run over any inputs with the batch tables' interface, such as bundle folders."""
+        settings = settings or load_settings(inputs.settings_files)
+        return cls(spark, inputs, settings, inputs.requests)
+
     def require_tracker(self) -> None:
         path = self.inputs.path("qc_tracker")
         if not path_exists(self.spark, path):

@@ -88,3 +88,64 @@ def read_listing(spark: SparkSession, roots: list[str]) -> DataFrame:
              .select(F.regexp_replace(F.col("path"), _SCHEME, "").alias("path"), F.col("length").alias("size_bytes"),
                      F.col("modificationTime").alias("modified_at")))
     return files
+
+
+class BundleInputs:
+    """Inputs of a QC batch whose molecules, run summaries and file listing come from storage.
+
+    Requests, tracker, corrections, tile labels, settings and stain rows come
+    from ``tables`` (a ``BatchInputs``). The listing is read once; the bundles
+    to scan are the requested experiments whose molecule file it lists, so a
+    missing bundle never fails the scan, and only requested bundles are opened.
+    The list of their paths, one per requested experiment, is the only thing
+    brought to the driver.
+    """
+
+    def __init__(self, spark: SparkSession, tables, input_root: str, listing_roots: list[str]):
+        self.spark = spark
+        self.tables = tables
+        self.input_root = _root_path(input_root)
+        self.listing_roots = listing_roots
+        self._cache = {}
+
+    def __getattr__(self, name):
+        # Tables not read from storage come from the table folder.
+        return getattr(self.tables, name)
+
+    def path(self, name: str) -> str:
+        return self.tables.path(name)
+
+    @property
+    def bundle_files(self) -> DataFrame:
+        if "bundle_files" not in self._cache:
+            self._cache["bundle_files"] = read_listing(self.spark, self.listing_roots)
+        return self._cache["bundle_files"]
+
+    def _listed_bundles(self, file_name: str) -> list[str]:
+        requests = self.tables.requests.select("experiment_id").distinct()
+        folder = F.when(F.col("experiment_id").startswith("/"), F.col("experiment_id")).otherwise(
+            F.concat(F.lit(self.input_root + "/"), F.col("experiment_id")))
+        wanted = requests.select(F.regexp_replace(folder, "/+$", "").alias("bundle"))
+        escaped = file_name.replace(".", r"\.")
+        listed = self.bundle_files.select(
+            F.regexp_extract("path", rf"^(.*)/{escaped}(?:/.*)?$", 1).alias("bundle")).distinct()
+        return sorted(r[0] for r in wanted.join(listed, "bundle", "left_semi").collect())
+
+    @property
+    def transcripts(self) -> DataFrame:
+        if "transcripts" not in self._cache:
+            bundles = self._listed_bundles(TRANSCRIPTS_FILE)
+            self._cache["transcripts"] = (
+                read_bundle_transcripts(self.spark, bundles, self.input_root) if bundles
+                else self.spark.createDataFrame([], TRANSCRIPTS))
+        return self._cache["transcripts"]
+
+    @property
+    def run_summaries(self) -> DataFrame:
+        if "run_summaries" not in self._cache:
+            bundles = self._listed_bundles(SUMMARY_FILE)
+            schema = "experiment_id string, path string, content string, modified_at timestamp"
+            self._cache["run_summaries"] = (
+                read_bundle_summaries(self.spark, bundles, self.input_root) if bundles
+                else self.spark.createDataFrame([], schema))
+        return self._cache["run_summaries"]

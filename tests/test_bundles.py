@@ -75,3 +75,38 @@ def test_corrupt_bundle_is_skipped(spark, odd_tables):
     assert counts == expected
     with pytest.raises(Exception):
         read_bundle_transcripts(spark, paths, root, ignore_corrupt=False).count()
+
+
+def test_qc_run_from_bundles_matches_tables(spark, odd_tables):
+    import dataclasses
+
+    from tessera.plans.batch import RECORD_OUTPUT, QCRun
+    from tessera.sources.bundles import BundleInputs
+
+    root = tempfile.mkdtemp(prefix="bundles-") + "/raw"
+    tables = BatchInputs(spark, odd_tables)
+    molecules = pq.read_table(f"{odd_tables}/transcripts.parquet")
+    summaries = {r["experiment_id"]: r["content"] for r in pq.read_table(f"{odd_tables}/run_summaries.parquet").to_pylist()}
+    requested = {r.experiment_id for r in tables.requests.collect()}
+    relative = sorted(e for e in requested if not e.startswith("/")
+                      and e in set(molecules.column("experiment_id").to_pylist()))
+    for eid in relative:
+        os.makedirs(f"{root}/{eid}", exist_ok=True)
+        part = molecules.filter(pc.equal(molecules.column("experiment_id"), eid))
+        pq.write_table(part.drop(["experiment_id"]), f"{root}/{eid}/transcripts.parquet")
+        if eid in summaries:
+            with open(f"{root}/{eid}/metrics_summary.csv", "w", newline="") as f:
+                f.write(summaries[eid])
+
+    by_table = QCRun.open(spark, odd_tables)
+    settings = dataclasses.replace(by_table.settings, input_root=root)
+    by_bundle = QCRun.from_inputs(spark, BundleInputs(spark, tables, root, [root]), settings)
+    columns = [c for c in RECORD_OUTPUT if c not in ("instrument",)]
+    ok_in_tables = {r.request_id for r in by_table.status().collect() if r.status == "ok"}
+    bundle_status = {r.request_id: r for r in by_bundle.status().collect()}
+    expected = {r.request_id: tuple(r) for r in by_table.records().select(*columns).collect()
+                if r.experiment_id in relative}
+    got = {r.request_id: tuple(r) for r in by_bundle.records().select(*columns).collect()}
+    assert expected and all(rid in ok_in_tables for rid in expected)
+    assert {rid for rid, s in bundle_status.items() if s.status == "ok"} == set(got)
+    assert normalized(got[rid] for rid in expected) == normalized(expected.values())
