@@ -43,3 +43,16 @@ def test_outliers_match_numpy(spark, folder_name):
            for r in reg.stain_tile_outliers(stain, signal, accuracy=10_000_000).collect()}
     assert got == expected
     assert len(got) > 0
+
+
+def test_flat_and_small_cases(spark):
+    stain = spark.createDataFrame(
+        [("flat", 0, 0, 600.0, 4), ("flat", 1, 0, 600.0, 4), ("flat", 2, 0, 600.0, 4),
+         ("mix", 0, 0, 600.0, 4), ("mix", 1, 0, 610.0, 4), ("mix", 2, 0, 590.0, 4), ("mix", 3, 0, 605.0, 4),
+         ("mix", 4, 0, 20.0, 4), ("mix", 5, 0, 1200.0, 4), ("mix", 9, 9, 5000.0, 4)],
+        "experiment_id string, tile_x long, tile_y long, mean_intensity double, n_pixels long")
+    # Tile (9, 9) has no molecule signal, so it is background and never scored.
+    signal = stain.where("tile_x < 9").select("experiment_id", "tile_x", "tile_y")
+    got = {(r.experiment_id, r.tile_x): r.direction
+           for r in reg.stain_tile_outliers(stain, signal, accuracy=10_000_000).collect()}
+    assert got == {("mix", 4): "dark", ("mix", 5): "bright"}
