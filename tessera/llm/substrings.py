@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,22 +25,49 @@ from .words import SpanHashes, Words, blank_separated, slices
 #: Text per slice: repeated edges within a slice are settled before anything is shuffled.
 SLICE_BYTES = 8 << 20
 _NO_ID = (1 << 63) - 1
-_EDGES = "part int, ids binary, keys binary, counts binary, edges binary, places binary"
-_PATHS = "id long, key long, path binary"
+#: Rows that share a doc_id are told apart by this many bits of a hash of their text.
+_KEY_BITS = 16
+_EDGES = "part int, ids binary, keys binary, counts binary, edges binary, starts binary"
+_PATHS = "id long, key int, path binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """Unsigned 32-bit numbers as four byte planes, which compress well when most are small."""
-    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers as byte planes, which compress well when most are small."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unplanes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def _unplanes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+class _Edges:
+    """Edges of some documents in one hash range, in document order, as they travel."""
+
+    @staticmethod
+    def packed(part: int, ids: np.ndarray, keys: np.ndarray, doc: np.ndarray, start: np.ndarray,
+               hashes: np.ndarray | None) -> tuple:
+        present, first, counts = np.unique(doc, return_index=True, return_counts=True)
+        steps = np.diff(start, prepend=0)
+        steps[first] = start[first]
+        return (part, _planes(np.diff(ids[present], prepend=0)), keys[present].astype(np.uint16).tobytes(),
+                _planes(counts.astype(np.uint32)), None if hashes is None else hashes.tobytes(),
+                _planes(steps.astype(np.uint32)))
+
+    def __init__(self, ids: bytes, keys: bytes, counts: bytes, edges: bytes | None, starts: bytes):
+        self.ids = np.cumsum(_unplanes(ids, np.int64))
+        self.keys = np.frombuffer(keys, np.uint16).astype(np.int32)
+        counts = _unplanes(counts, np.uint32).astype(np.int64)
+        self.doc = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        upto = np.cumsum(_unplanes(starts, np.uint32).astype(np.int64))
+        before = np.r_[0, upto][np.cumsum(counts) - counts]
+        self.start = (upto - np.repeat(before, counts)).astype(np.uint32)
+        self.hashes = None if edges is None else np.frombuffer(edges, np.uint64)
 
 
 def _runs(starts: np.ndarray) -> np.ndarray:
     """Ascending numbers as (first, length) runs of consecutive ones."""
-    cuts = np.flatnonzero(np.r_[True, np.diff(starts) != 1])
+    cuts = np.flatnonzero(np.r_[True, np.diff(starts.astype(np.int64)) != 1])
     return np.stack([starts[cuts], np.diff(np.r_[cuts, len(starts)])], 1)
 
 
@@ -47,87 +75,77 @@ def _paths(ids: np.ndarray, keys: np.ndarray, doc: np.ndarray, start: np.ndarray
     """One row per document: its repeated edges compacted to runs. ``doc`` must ascend, then ``start``."""
     cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
     runs = [_runs(x).astype("<u4").tobytes() for x in np.split(start, cuts[1:])] if len(doc) else []
-    return pa.record_batch([pa.array(ids[doc[cuts]], pa.int64()), pa.array(keys[doc[cuts]], pa.int64()),
+    return pa.record_batch([pa.array(ids[doc[cuts]], pa.int64()), pa.array(keys[doc[cuts]], pa.int32()),
                             pa.array(runs, pa.binary())], names=["id", "key", "path"])
 
 
 def repeated_paths(docs: DataFrame, size: int) -> DataFrame:
     """(id, key, path): runs of windows of each document that also start in one with a smaller id."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_word = blank_separated()
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches):
-            rows = [[] for _ in range(6)]
+            batch = batch.take(pa.array(np.argsort(np.asarray(batch.column("id")), kind="stable")))
             ids, keys = np.asarray(batch.column("id")), np.asarray(batch.column("key"))
-            order = np.argsort(ids, kind="stable")
-            ids, keys = ids[order], keys[order]
-            words = Words(batch.column("text").take(pa.array(order)), is_word)
-            hashes = SpanHashes(words).of(size)
-            doc = words.document()
-            whole = doc[:len(hashes)] == doc[size - 1:] if len(hashes) else np.zeros(0, bool)
-            place = np.flatnonzero(whole)
-            hashes = hashes[place]
-            part = (hashes % np.uint64(parts)).astype(np.int64)
-            by_part = np.argsort(part.astype(np.uint16) if parts < 65536 else part, kind="stable")
+            doc, start, hashes = _windows(batch, size)
+            part = (hashes % np.uint64(parts)).astype(np.int32)
+            by_part = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[by_part], np.arange(parts + 1))
+            rows = []
             for p in range(parts):
                 at = by_part[bounds[p]:bounds[p + 1]]
-                if not len(at):
-                    continue
                 # Documents ascend by id, so the first of equal edges is in the lowest document here.
-                grouped = np.argsort(hashes[at], kind="stable")
-                h = hashes[at][grouped]
-                new = np.r_[True, h[1:] != h[:-1]]
-                lowest = ids[doc[place[at[grouped[new]]]]][np.cumsum(new) - 1]
-                again = ~new & (ids[doc[place[at[grouped]]]] > lowest)
-                sent = np.sort(grouped[new])
-                settled = np.sort(place[at[grouped[again]]])
-                own = doc[place[at[sent]]]
-                present, counts = np.unique(own, return_counts=True)
-                cells = (p, ids[present].tobytes(), keys[present].tobytes(), _planes(counts),
-                         hashes[at[sent]].tobytes(),
-                         _planes(np.diff(place[at[sent]] - words.first[own], prepend=0) % (1 << 32)))
-                for column, cell in zip(rows, cells):
-                    column.append(cell)
-                if len(settled):
-                    own = doc[settled]
-                    present, counts = np.unique(own, return_counts=True)
-                    cells = (p, ids[present].tobytes(), keys[present].tobytes(), _planes(counts), None,
-                             _planes(np.diff(settled - words.first[own], prepend=0) % (1 << 32)))
-                    for column, cell in zip(rows, cells):
-                        column.append(cell)
-            yield pa.record_batch([pa.array(rows[0], pa.int32())] + [pa.array(r, pa.binary()) for r in rows[1:]],
-                                  names=["part", "ids", "keys", "counts", "edges", "places"])
+                order = np.argsort(hashes[at], kind="stable")
+                h, own = hashes[at[order]], ids[doc[at[order]]]
+                new = np.r_[True, h[1:] != h[:-1]][:len(h)]
+                again = ~new & (own > own[new][np.cumsum(new) - 1]) if len(h) else new
+                if len(sent := np.sort(at[order[new]])):
+                    rows.append(_Edges.packed(p, ids, keys, doc[sent], start[sent], hashes[sent]))
+                if len(settled := np.sort(at[order[again]])):
+                    rows.append(_Edges.packed(p, ids, keys, doc[settled], start[settled], None))
+            columns = list(zip(*rows)) or [[]] * 6
+            yield pa.record_batch([pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]],
+                                  names=["part", "ids", "keys", "counts", "edges", "starts"])
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, keys, doc, start, hashes, n = [], [], [], [], [], 0
+        held, n = [], 0
         for batch in batches:
             for row in zip(*[batch.column(i).to_pylist() for i in range(1, 6)]):
-                own, own_keys = np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int64)
-                of = np.repeat(np.arange(len(own)), _unplanes(row[2]))
-                at = np.cumsum(_unplanes(row[4])) % (1 << 32)
-                if row[3] is None:
-                    yield _paths(own, own_keys, of, at)
+                edges = _Edges(*row)
+                if edges.hashes is None:
+                    yield _paths(edges.ids, edges.keys, edges.doc, edges.start)
                     continue
-                ids.append(own), keys.append(own_keys), doc.append((of + n).astype(np.int32))
-                start.append(at.astype(np.uint32)), hashes.append(np.frombuffer(row[3], np.uint64))
-                n += len(own)
-        if n:
-            ids, keys, doc = np.concatenate(ids), np.concatenate(keys), np.concatenate(doc)
-            start, hashes = np.concatenate(start), np.concatenate(hashes)
+                edges.doc += n
+                n += len(edges.ids)
+                held.append(edges)
+        if held:
+            ids, keys, doc, start, hashes = [np.concatenate([getattr(e, name) for e in held])
+                                             for name in ("ids", "keys", "doc", "start", "hashes")]
+            del held
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]
             cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
             owner = ids[doc[order]]
             lowest = np.repeat(np.minimum.reduceat(owner, cuts), np.diff(np.r_[cuts, len(hashes)]))
             found = np.sort(order[owner > lowest])
-            yield _paths(ids, keys, doc[found], start[found].astype(np.int64))
+            yield _paths(ids, keys, doc[found], start[found])
 
     packed = docs.mapInArrow(edges, _EDGES).repartitionById(parts, F.col("part"))
     return packed.mapInArrow(repeats, _PATHS)
 
 
+def _windows(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, first word, hash) of every window of ``size`` words in the batch's texts."""
+    found, row = [], 0
+    for part in slices(batch, "text"):
+        words = Words(part.column("text"), blank_separated())
+        hashes, doc = SpanHashes(words).of(size), words.document()
+        at = np.flatnonzero(doc[:len(hashes)] == doc[size - 1:]) if len(hashes) else np.zeros(0, np.int64)
+        found.append(((doc[at] + row).astype(np.int32), (at - words.first[doc[at]]).astype(np.int64), hashes[at]))
+        row += part.num_rows
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of about ``SLICE_BYTES`` of text, joined across small batches."""
     held, size = [], 0
@@ -153,14 +171,29 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     """
     keyed = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.xxhash64("text").alias("key"), F.col("text").cast("string").alias("text"))
+        F.pmod(F.xxhash64("text"), F.lit(1 << _KEY_BITS)).cast("int").alias("key"), F.col("text").cast("string").alias("text"))
     found = repeated_paths(keyed.select("id", "key", "text"), size)
     paths = found.groupBy("id", "key").agg(F.collect_set("path").alias("paths"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     is_word = blank_separated()
 
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Texts travel once to meet their paths; compressed, they take half the shuffle.
+        press = zstandard.ZstdCompressor(level=3, write_content_size=True).compress
+        for batch in batches:
+            texts = [press(t.as_py().encode()) if t.is_valid else None for t in batch.column("text")]
+            yield batch.set_column(3, "text", pa.array(texts, pa.binary()))
+
+    def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = [expand(t.as_py()) if t.is_valid else None for t in part.column("text")]
+                yield part.set_column(1, "text", pa.array(texts, pa.large_binary()))
+
+    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in unpacked(batches):
             for part in slices(batch, "text"):
                 words = Words(part.column("text"), is_word)
                 edge = np.zeros(len(words) + size + 1, np.int64)
@@ -181,7 +214,8 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                      pa.array(kept, pa.binary()).cast(pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept"])
 
-    joined = keyed.join(paths, ["id", "key"], "left").select("doc_id", "text", "paths")
+    packed = keyed.mapInArrow(pack, f"doc_id {kind}, id long, key int, text binary")
+    joined = packed.join(paths, ["id", "key"], "left").select("doc_id", "text", "paths")
     return joined.mapInArrow(strip, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
