@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import SpanHashes, Words, blank_separated, slices
+from .words import SpanHashes, Words, blank_separated, mixed, slices
 
 #: Text per slice: repeated edges within a slice are settled before anything is shuffled.
 SLICE_BYTES = 8 << 20
@@ -71,14 +71,6 @@ def _runs(starts: np.ndarray) -> np.ndarray:
     return np.stack([starts[cuts], np.diff(np.r_[cuts, len(starts)])], 1)
 
 
-def _paths(ids: np.ndarray, keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """One row per document: its repeated edges compacted to runs. ``doc`` must ascend, then ``start``."""
-    cuts = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]]) if len(doc) else np.zeros(0, np.int64)
-    runs = [_runs(x).astype("<u4").tobytes() for x in np.split(start, cuts[1:])] if len(doc) else []
-    return pa.record_batch([pa.array(ids[doc[cuts]], pa.int64()), pa.array(keys[doc[cuts]], pa.int32()),
-                            pa.array(runs, pa.binary())], names=["id", "key", "path"])
-
-
 def repeated_paths(docs: DataFrame, size: int) -> DataFrame:
     """(id, key, path): runs of windows of each document that also start in one with a smaller id."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -103,35 +95,69 @@ def repeated_paths(docs: DataFrame, size: int) -> DataFrame:
                     rows.append(_Edges.packed(p, ids, keys, doc[sent], start[sent], hashes[sent]))
                 if len(settled := np.sort(at[order[again]])):
                     rows.append(_Edges.packed(p, ids, keys, doc[settled], start[settled], None))
-            columns = list(zip(*rows)) or [[]] * 6
-            yield pa.record_batch([pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]],
-                                  names=["part", "ids", "keys", "counts", "edges", "starts"])
+            yield _batch(rows)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-        for batch in batches:
-            for row in zip(*[batch.column(i).to_pylist() for i in range(1, 6)]):
-                edges = _Edges(*row)
-                if edges.hashes is None:
-                    yield _paths(edges.ids, edges.keys, edges.doc, edges.start)
-                    continue
-                edges.doc += n
-                n += len(edges.ids)
-                held.append(edges)
+        settled, held = _read(batches)
+        found = [(e.ids[e.doc], e.keys[e.doc], e.start) for e in settled]
+        del settled
         if held:
-            ids, keys, doc, start, hashes = [np.concatenate([getattr(e, name) for e in held])
-                                             for name in ("ids", "keys", "doc", "start", "hashes")]
+            owner, keys = [np.concatenate([getattr(e, name)[e.doc] for e in held]) for name in ("ids", "keys")]
+            start, hashes = [np.concatenate([getattr(e, name) for e in held]) for name in ("start", "hashes")]
             del held
             order = np.argsort(hashes, kind="stable")
             hashes = hashes[order]
             cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            owner = ids[doc[order]]
-            lowest = np.repeat(np.minimum.reduceat(owner, cuts), np.diff(np.r_[cuts, len(hashes)]))
-            found = np.sort(order[owner > lowest])
-            yield _paths(ids, keys, doc[found], start[found])
+            lowest = np.repeat(np.minimum.reduceat(owner[order], cuts), np.diff(np.r_[cuts, len(hashes)]))
+            later = order[owner[order] > lowest]
+            found.append((owner[later], keys[later], start[later]))
+        ids, keys, doc, start = _by_document(found)
+        # Back to the documents: what belongs to one meets in one partition.
+        home = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)[doc]
+        by_home = np.argsort(home, kind="stable")
+        rows = [_Edges.packed(int(home[at[0]]), ids, keys, doc[at], start[at], None)
+                for at in np.split(by_home, np.flatnonzero(np.diff(home[by_home])) + 1) if len(at)]
+        yield _batch(rows)
+
+    def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled, _ = _read(batches)
+        ids, keys, doc, start = _by_document([(e.ids[e.doc], e.keys[e.doc], e.start) for e in settled])
+        cuts = np.searchsorted(doc, np.arange(1, len(ids)))
+        paths = [_runs(x).astype("<u4").tobytes() for x in np.split(start, cuts)] if len(ids) else []
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(keys, pa.int32()), pa.array(paths, pa.binary())],
+                              names=["id", "key", "path"])
 
     packed = docs.mapInArrow(edges, _EDGES).repartitionById(parts, F.col("part"))
-    return packed.mapInArrow(repeats, _PATHS)
+    return packed.mapInArrow(repeats, _EDGES).repartitionById(parts, F.col("part")).mapInArrow(compact, _PATHS)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [[]] * 6
+    return pa.record_batch([pa.array(columns[0], pa.int32())] + [pa.array(c, pa.binary()) for c in columns[1:]],
+                           names=["part", "ids", "keys", "counts", "edges", "starts"])
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> tuple[list[_Edges], list[_Edges]]:
+    """The edges known to repeat, and those still to be compared."""
+    settled, open_ = [], []
+    for batch in batches:
+        for row in zip(*[batch.column(i).to_pylist() for i in range(1, 6)]):
+            edges = _Edges(*row)
+            (settled if edges.hashes is None else open_).append(edges)
+    return settled, open_
+
+
+def _by_document(found: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Documents (ids, keys) and, in their order, each repeated edge's document and first word."""
+    ids, keys, start = [np.concatenate([np.zeros(0, kind), *x]).astype(kind) for kind, x in zip(
+        (np.int64, np.int32, np.int64), zip(*found) if found else ((), (), ()))]
+    order = np.lexsort((start, keys, ids))
+    ids, keys, start = ids[order], keys[order], start[order]
+    new = np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])][:len(ids)]
+    # Exact copies of a row report the same edges twice.
+    doc = np.cumsum(new) - 1
+    once = new | np.r_[True, start[1:] != start[:-1]][:len(ids)]
+    return ids[new], keys[new], doc[once], start[once]
 
 
 def _windows(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,8 +198,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
     keyed = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
         F.pmod(F.xxhash64("text"), F.lit(1 << _KEY_BITS)).cast("int").alias("key"), F.col("text").cast("string").alias("text"))
-    found = repeated_paths(keyed.select("id", "key", "text"), size)
-    paths = found.groupBy("id", "key").agg(F.collect_set("path").alias("paths"))
+    paths = repeated_paths(keyed.select("id", "key", "text"), size)
     kind = docs.schema["doc_id"].dataType.simpleString()
     is_word = blank_separated()
 
@@ -197,11 +222,10 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
             for part in slices(batch, "text"):
                 words = Words(part.column("text"), is_word)
                 edge = np.zeros(len(words) + size + 1, np.int64)
-                for first, runs in zip(words.first, part.column("paths").to_pylist()):
-                    for run in runs or ():
-                        run = np.frombuffer(run, "<u4").reshape(-1, 2).astype(np.int64)
-                        np.add.at(edge, first + run[:, 0], 1)
-                        np.add.at(edge, first + run[:, 0] + run[:, 1] + size - 1, -1)
+                for first, path in zip(words.first, part.column("path").to_pylist()):
+                    run = np.frombuffer(path or b"", "<u4").reshape(-1, 2).astype(np.int64)
+                    np.add.at(edge, first + run[:, 0], 1)
+                    np.add.at(edge, first + run[:, 0] + run[:, 1] + size - 1, -1)
                 gone = np.cumsum(edge)[:len(words)] > 0
                 removed = np.diff(np.r_[0, np.cumsum(gone)][words.first])
                 # Bytes of kept words with the space after each; the last space of a text is cut off.
@@ -215,7 +239,7 @@ def remove_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                     names=["doc_id", "n_words", "n_removed", "kept"])
 
     packed = keyed.mapInArrow(pack, f"doc_id {kind}, id long, key int, text binary")
-    joined = packed.join(paths, ["id", "key"], "left").select("doc_id", "text", "paths")
+    joined = packed.join(paths, ["id", "key"], "left").select("doc_id", "text", "path")
     return joined.mapInArrow(strip, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
