@@ -28,10 +28,11 @@ from ..session import checkpointed
 from .words import SpanHashes, Words, letters_and_digits, slices
 
 TRAINING_DOCS = 20_000
-WORD_BITS = 17
+WORD_BITS = 16
 BEGINNING_BYTES = 5
 FOLDS = 2
 PENALTY = 0.0002
+ITERATIONS = 12
 _TASKS = 6
 THRESHOLD = 0.35
 #: Order of the categories: whether a text is of low quality tells something about the next one.
@@ -97,7 +98,7 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:
         # Nothing to tell apart: always the label that there is, or no when there is none.
         certain = 20.0 if labels == [1.0] else -20.0
         return Link(np.zeros(1 << WORD_BITS), np.zeros(len(earlier)), certain)
-    model = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=30, standardization=False).fit(features)
+    model = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=ITERATIONS, standardization=False).fit(features)
     features.unpersist()
     weights = model.coefficients.toArray()
     return Link(weights[:1 << WORD_BITS], weights[1 << WORD_BITS:], float(model.intercept))
@@ -166,10 +167,11 @@ def score_documents(docs: DataFrame, chain: list[Link], categories: list[str] =
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, text, low_quality, toxic) of the documents with judgements (doc_id, quality, toxic)."""
-    # Labels are cut to the training size first, so only their documents' texts travel.
+    # Labels are cut to the training size first, so only their documents' texts are used.
     chosen = (labels.dropna(subset=["doc_id", "quality", "toxic"]).orderBy(F.xxhash64("doc_id"), "doc_id")
               .limit(TRAINING_DOCS))
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select(
+    # At most TRAINING_DOCS rows of three numbers: small enough to broadcast at any size of corpus.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "text", (1 - F.col("quality")).alias("low_quality"), F.col("toxic").alias("toxic"))
 
 
