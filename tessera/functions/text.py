@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # One CSV field after its comma: a double-quoted field with doubled quotes inside,
 # or a run of non-comma characters (possibly empty). Every match consumes its
 # comma, so no match is empty; an empty match would make the scan skip the next
-# character, which drops the field after an empty first field.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# character, which drops the field after an empty first field. Possessive repeats
+# keep long quoted fields off the regex engine's stack.
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*+)'
 
 
 def csv_fields(line: Column) -> Column:

@@ -44,6 +44,9 @@ def _blank(cell: Column) -> Column:
     return cell.isNull() | cell.rlike(r"^\s*$") | (F.lower(F.trim(cell)) == "nan")
 
 
+_NUMBER = r"(?i)^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity)$"
+
+
 def parse_cell(cell: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, invalid flag) of one text cell of the tracker."""
     blank = _blank(cell)
@@ -53,7 +56,9 @@ def parse_cell(cell: Column, kind: str) -> tuple[Column, Column]:
         digits = F.regexp_extract(cell, r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$", 1)
         value = F.when(~blank & (digits != ""), digits.try_cast("long"))
     elif kind == "double":
-        value = F.when(~blank, F.trim(cell).try_cast("double"))
+        text = F.trim(cell)
+        # A cast alone also takes Java's suffixed literals, such as 12d.
+        value = F.when(~blank & text.rlike(_NUMBER), text.try_cast("double"))
     else:
         text = F.trim(cell)
         value = F.when(~blank & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
@@ -284,7 +289,9 @@ def tracker_update_column(tracker: DataFrame, corrections: DataFrame) -> tuple[D
 
     The largest correction_id wins per (barcode, column); it overwrites the
     first line of the barcode unconditionally, null included. Unknown barcodes
-    change nothing; an unknown column is created as text.
+    change nothing; an unknown column is created as text. One whose name differs
+    from another column's only in case is stored with a number after it, since a
+    stored table cannot hold both names.
     """
     firsts = tracker.groupBy("barcode").agg(F.min("line_no").alias("target_line_no"))
     winners = corrections.groupBy("barcode", "column_name").agg(F.max("correction_id").alias("__winner"))
@@ -307,8 +314,11 @@ def tracker_update_column(tracker: DataFrame, corrections: DataFrame) -> tuple[D
         value, invalid = parse_cell(F.col("__fix")[c], kind)
         cols[c] = F.when(has, value).otherwise(F.col(c))
         cols[f"__bad_{c}"] = has & invalid
+    taken = {c.lower() for c in tracker.columns}
     for c in new_columns:
-        cols[c] = F.col("__fix")[c]
+        stored = next(n for n in [c, *(f"{c}_{i}" for i in range(2, len(new_columns) + 3))] if n.lower() not in taken)
+        taken.add(stored.lower())
+        cols[stored] = F.col("__fix")[c]
     typed = fixed.select("line_no", *[v.alias(k) for k, v in cols.items()])
     checked_cols = [c for c in tracker.columns if c != "line_no"]
     corrected = _fail_on_invalid(typed, checked_cols, "correction")
@@ -321,9 +331,10 @@ def export_csv(tracker: DataFrame, location: str) -> None:
     The tracker holds one line per experiment run, so a single ordered writer is
     cheap; blank cells are written empty and dates as yyyy-MM-dd.
     """
-    (tracker.orderBy("line_no").select(*TRACKER_COLUMNS).coalesce(1)
+    (tracker.repartition(1).sortWithinPartitions("line_no").select(*TRACKER_COLUMNS)
      .write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(location))
 
 

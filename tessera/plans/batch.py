@@ -53,27 +53,6 @@ def request_status(catalog: DataFrame, bundle_files: DataFrame, transcripts: Dat
     )
 
 
-# Largest id list that is brought to the driver to become a scan filter.
-SCAN_FILTER_LIMIT = 10_000
-
-
-def restrict_to(transcripts: DataFrame, experiment_ids: DataFrame, limit: int = SCAN_FILTER_LIMIT) -> DataFrame:
-    """Molecules of the given experiments only.
-
-    A run of a few experiments (a single request, a streaming micro-batch)
-    passes its ids to the Parquet reader as an ``IN`` filter, so row groups of
-    other experiments are skipped by their statistics instead of read. The ids
-    reach the driver only when there are at most ``limit`` of them; beyond
-    that the semi join alone selects the rows.
-    """
-    restricted = transcripts.join(experiment_ids, "experiment_id", "left_semi")
-    # One small job: at most limit + 1 ids are fetched, and one more than the limit means "too many".
-    rows = experiment_ids.limit(limit + 1).collect()
-    if len(rows) > limit:
-        return restricted
-    return restricted.where(F.col("experiment_id").isin([r[0] for r in rows if r[0] is not None]))
-
-
 def assemble_records(catalog: DataFrame, status: DataFrame, qc: DataFrame, settings: Settings) -> DataFrame:
     """Tracker-shaped record of each successful request; regions only when they were asked for."""
     ok = status.where(F.col("status") == "ok").select("request_id")
@@ -105,6 +84,8 @@ class QCRun:
     # run); computed here when None.
     qc_table: DataFrame | None = None
     status_table: DataFrame | None = None
+    # The only experiment of the run, when there is just one.
+    experiment_id: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, requests: DataFrame | None = None) -> "QCRun":
@@ -130,11 +111,10 @@ class QCRun:
         return self._catalog
 
     def molecules(self) -> DataFrame:
-        """Molecules of the requested experiments, restricted once per run."""
-        if not hasattr(self, "_molecules"):
-            wanted = self.catalog().select("experiment_id").distinct()
-            self._molecules = restrict_to(self.inputs.transcripts, wanted)
-        return self._molecules
+        """The molecule table; a run of one experiment reads only that experiment's row groups."""
+        if self.experiment_id is None:
+            return self.inputs.transcripts
+        return self.inputs.transcripts.where(F.col("experiment_id") == self.experiment_id)
 
     def status(self) -> DataFrame:
         """Status of every request, computed once per run: it scans the molecule table's ids."""
@@ -152,9 +132,13 @@ class QCRun:
             return self.qc_table
         regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
         transcripts = self.molecules()
-        tiles = checkpointed(met.kept_tiles(transcripts, self.settings))
+        wanted = self.catalog().select("experiment_id").distinct()
+        # Copies are removed over all molecules, spread by molecule, before experiments are picked: picking
+        # first would leave a large experiment in one task.
+        tiles = checkpointed(met.kept_tiles(transcripts, self.settings).join(wanted, "experiment_id", "left_semi"))
         stain_rows = self.inputs.stain_rows.join(regions_wanted, "experiment_id", "left_semi")
-        return reg.experiment_qc(transcripts, stain_rows, self.settings, tiles=tiles)
+        return (reg.experiment_qc(transcripts, stain_rows, self.settings, tiles=tiles)
+                .join(wanted, "experiment_id", "left_semi"))
 
     def records(self) -> DataFrame:
         """Assembled records, checkpointed: every output of the run reads them."""

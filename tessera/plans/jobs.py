@@ -182,10 +182,8 @@ def density_by_species(spark: SparkSession, folder: str) -> DataFrame:
     """Each requested experiment's barcode, species, counts and density per gene."""
     inputs, settings = _inputs(spark, folder)
     catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
-    # Only requested experiments' molecules are read past the scan; the id list is small.
-    requested = inputs.transcripts.join(inputs.requests.select("experiment_id").distinct(), "experiment_id",
-                                        "left_semi")
-    density = met.transcript_density(requested, settings)
+    # Requests are joined after the metrics: joining first would leave a large experiment in one task.
+    density = met.transcript_density(inputs.transcripts, settings)
     return catalog.join(density, "experiment_id").select(
         "request_id", "experiment_id", "barcode", "species", "filtered_transcript_count", "n_genes",
         "transcript_density_um2_per_gene")
@@ -428,6 +426,8 @@ def qc_run_experiment(spark: SparkSession, folder: str, request_id: int | None =
         request_id = inputs.requests.agg(F.min("request_id")).first()[0]
     one = inputs.requests.where(F.col("request_id") == F.lit(request_id))
     run = QCRun.open(spark, folder, requests=one)
+    row = one.select("experiment_id").first()
+    run.experiment_id = row and row["experiment_id"]
     run.run(new_output_dir(spark, "qc_experiment"))
     return run.records().select(
         "request_id", "barcode", "filtered_transcript_count", "n_genes", "transcript_density_um2_per_gene",
@@ -511,7 +511,7 @@ def qc_batch_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _upsert_view(resumable_batch(spark, folder, work))
 
 
-def external_pixel_classification(spark: SparkSession, folder: str) -> DataFrame:
+def pixel_region_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
     inputs, settings = _inputs(spark, folder)
     imaged = reg.stained_experiments(inputs.stain_rows)

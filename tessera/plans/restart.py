@@ -39,8 +39,11 @@ def resumable_batch(spark: SparkSession, folder: str, work: str, chunks: int = 4
     published = completed_attempt(spark, f"{work}/tracker")
     if published is not None:
         return spark.read.parquet(published)
-    status_table = spark.read.parquet(durable_write(run.status(), f"{work}/status"))
-    qc_table = spark.read.parquet(durable_write(run.experiment_qc(), f"{work}/experiment_qc"))
+    # A finished step is looked for first: building its table already costs molecule scans.
+    status_table = spark.read.parquet(
+        completed_attempt(spark, f"{work}/status") or durable_write(run.status(), f"{work}/status"))
+    qc_table = spark.read.parquet(
+        completed_attempt(spark, f"{work}/experiment_qc") or durable_write(run.experiment_qc(), f"{work}/experiment_qc"))
     finished = 0
     done = []
     for chunk in range(chunks):

@@ -50,19 +50,37 @@ def bundle_folder(file_path: Column, file_name: str) -> Column:
     return F.regexp_extract(plain_path(file_path), rf"^(.*)/{escaped}(?:/.*)?$", 1)
 
 
+def damaged_files(table: DataFrame) -> list[str]:
+    """Files of a Parquet scan that give fewer rows than their footers state.
+
+    A scan that skips damage keeps the rows before it, so a damaged file can pass for a short one.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    # Without data columns, Spark counts rows from the footers alone.
+    stated = table.select(file).groupBy("file").agg(F.count("*").alias("stated"))
+    # The hash makes the scan decode every column.
+    read = table.select(file, F.xxhash64(*table.columns).alias("row")).groupBy("file").agg(
+        F.count("*").alias("read"), F.bit_xor("row").alias("rows"))
+    found = stated.join(read, "file", "left").where("rows is null or read < stated")
+    return [r["file"] for r in found.select("file").collect()]
+
+
 def read_bundle_transcripts(spark: SparkSession, bundle_paths: list[str], input_root: str,
                             file_name: str = TRANSCRIPTS_FILE, ignore_corrupt: bool = True) -> DataFrame:
     """Molecules of every bundle in one scan, tagged with the experiment of their folder.
 
     Pass the bundles the audit found. With ``ignore_corrupt`` a damaged file is
-    skipped instead of failing the whole scan: its experiment then has no
+    left out whole instead of failing the scan: its experiment then has no
     molecules, and the batch status reports it as failed while every other
-    bundle is processed.
+    bundle is processed. Files are read once more beforehand to find the damaged ones.
     """
     columns = [f for f in TRANSCRIPTS.fields if f.name != "experiment_id"]
     paths = [f"{p.rstrip('/')}/{file_name}" for p in bundle_paths]
     raw = (spark.read.schema(T.StructType(columns))
            .option("ignoreCorruptFiles", str(ignore_corrupt).lower()).parquet(*paths))
+    if ignore_corrupt:
+        damaged = damaged_files(raw)
+        raw = raw.where(~F.col("_metadata.file_path").isin(damaged)) if damaged else raw
     folder = bundle_folder(F.col("_metadata.file_path"), file_name)
     return raw.select(
         F.col("transcript_id"), experiment_of(folder, input_root).alias("experiment_id"),

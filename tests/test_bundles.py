@@ -77,6 +77,23 @@ def test_corrupt_bundle_is_skipped(spark, odd_tables):
         read_bundle_transcripts(spark, paths, root, ignore_corrupt=False).count()
 
 
+def test_bundle_damaged_part_way_is_left_out_whole(spark, odd_tables):
+    root = tempfile.mkdtemp(prefix="bundles-") + "/raw"
+    molecules = pq.read_table(f"{odd_tables}/transcripts.parquet").drop(["experiment_id"])
+    for name in ("whole", "damaged"):
+        os.makedirs(f"{root}/{name}")
+        pq.write_table(molecules, f"{root}/{name}/transcripts.parquet", row_group_size=molecules.num_rows // 4 + 1)
+    path = f"{root}/damaged/transcripts.parquet"
+    group = pq.ParquetFile(path).metadata.row_group(2).column(0)
+    # Deliberately overwrite a later row group's first column.
+    with open(path, "r+b") as f:
+        f.seek(group.dictionary_page_offset or group.data_page_offset)
+        f.write(b"\xff" * min(2000, group.total_compressed_size))
+    got = read_bundle_transcripts(spark, [f"{root}/whole", f"{root}/damaged"], root)
+    counts = {r.experiment_id: r["count"] for r in got.groupBy("experiment_id").count().collect()}
+    assert counts == {"whole": molecules.num_rows}
+
+
 def test_qc_run_from_bundles_matches_tables(spark, odd_tables):
     import dataclasses
 

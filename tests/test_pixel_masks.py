@@ -34,5 +34,5 @@ def test_pixel_runs_match_python(spark, odd_tables):
                 start = None
             if start is None and current is not None:
                 start = c
-    got = {tuple(x) for x in jobs.external_pixel_classification(spark, odd_tables).collect()}
+    got = {tuple(x) for x in jobs.pixel_region_masks(spark, odd_tables).collect()}
     assert got == expected

@@ -12,7 +12,7 @@ JOBS = [
     jobs.tissue_sections, jobs.enclosed_holes, jobs.tracker_upsert, jobs.tracker_fill_log,
     jobs.tracker_conflicts, jobs.density_report, jobs.region_report, jobs.qc_summary,
     jobs.experiment_standing, jobs.species_kde_all_metrics, jobs.unmatched_lookups, jobs.late_requests,
-    jobs.fov_quality, jobs.stain_tile_outliers, jobs.external_pixel_classification,
+    jobs.fov_quality, jobs.stain_tile_outliers, jobs.pixel_region_masks,
     stream_jobs.stream_bundle_arrivals,
 ]
 
@@ -43,21 +43,17 @@ def test_quality_filter_and_columns_reach_the_scan(spark, small_tables):
         assert not any(f"{c}:" in schema for c in ("z_location", "cell_id", "fov_name", "nucleus_distance"))
 
 
-def test_small_runs_push_their_experiments_into_the_scan(spark, small_tables):
-    from frames import normalized
-    from tessera.plans.batch import restrict_to
-    from tessera.sources.tables import BatchInputs
-
-    inputs = BatchInputs(spark, small_tables)
-    ids = inputs.requests.select("experiment_id").distinct().orderBy("experiment_id").limit(2)
-    small = restrict_to(inputs.transcripts, ids)
-    large = restrict_to(inputs.transcripts, ids, limit=0)
-    assert normalized(map(tuple, small.collect())) == normalized(map(tuple, large.collect()))
-    wanted = {r[0] for r in ids.collect()}
-    assert {r[0] for r in small.select("experiment_id").distinct().collect()} <= wanted
-
-    def pushed(df):
-        blocks = [b for b in formatted(df).split("\n\n") if "Scan parquet" in b and "transcripts.parquet" in b]
-        return any("In(experiment_id" in b or "EqualTo(experiment_id" in b for b in blocks)
-
-    assert pushed(small) and not pushed(large)
+def test_large_experiment_is_spread_before_requests_are_picked(spark, small_tables):
+    from tessera.plans.batch import QCRun
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = QCRun.open(spark, small_tables)
+        assert "hashpartitioning(experiment_id" in formatted(jobs.density_by_species(spark, small_tables))
+        plan = formatted(jobs.density_by_species(spark, small_tables))
+        assert any("experiment_id" in line and "transcript_id" in line and "hashpartitioning" in line
+                   for line in plan.splitlines())
+        assert run.molecules().columns == run.inputs.transcripts.columns
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

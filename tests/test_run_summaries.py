@@ -37,3 +37,11 @@ def test_detect_panel(spark):
     assert ("e4", "empty_panel") in issues and ("e5", "no_data_row") in issues
     assert ("e7", "no_panel_column") in issues and ("e6", "unknown_panel") in issues
     assert not any(e == "e3" for e, _ in issues)
+
+
+def test_very_long_quoted_field(spark):
+    from tessera.functions.text import csv_fields
+
+    long = 'x,""' * 50_000
+    df = spark.createDataFrame([(f'a,"{long}",,b',)], "line string")
+    assert df.select(csv_fields(df.line)).first()[0] == ["a", long.replace('""', '"'), "", "b"]

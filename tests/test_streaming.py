@@ -117,3 +117,19 @@ def test_bundle_arrivals_restart_matches_listing(spark):
         ready = len(found) == 3
         expected[request_id] = (ready, max(found) if ready else None, 3 - len(found))
     assert streamed == expected
+
+
+def test_folder_tables_stream_like_single_files(spark, odd_tables):
+    import os
+    import tempfile
+
+    from tessera.streaming import jobs as streaming
+
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in os.listdir(odd_tables):
+        if name in ("tracker_corrections.parquet", "qc_tracker.parquet", "bundle_files.parquet", "qc_requests.parquet",
+                    "settings_files.parquet"):
+            spark.read.parquet(f"{odd_tables}/{name}").repartition(3).write.parquet(f"{root}/{name}")
+    for job in (streaming.stream_tracker_corrections, streaming.stream_bundle_arrivals):
+        expected = sorted(map(str, job(spark, odd_tables).collect()))
+        assert expected and sorted(map(str, job(spark, root).collect())) == expected

@@ -71,3 +71,12 @@ def test_csv_round_trip_keeps_text_and_numbers(spark):
     assert back.where("barcode = '0072047'").count() == 2
     with pytest.raises(Exception):
         trk.export_csv(typed, out)
+
+
+def test_suffixed_numbers_are_invalid(spark):
+    from tessera.operators.tracker import parse_cell
+
+    df = spark.createDataFrame([("12d",), ("3.5f",), ("1e3",), (" .5 ",), ("inf",)], "c string")
+    value, invalid = parse_cell(df.c, "double")
+    assert [tuple(r) for r in df.select(value, invalid).collect()] == [
+        (None, True), (None, True), (1000.0, False), (0.5, False), (float("inf"), False)]
