@@ -60,7 +60,7 @@ class Kind:
 
 
 _LOCAL = "[A-Za-z0-9._%+-]"
-_BYTE = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = "0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 #: Lookbehinds keep a run of characters from being tried again from each of its own characters.
 KINDS = [
     Kind("email", "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
