@@ -23,7 +23,8 @@ from ..session import new_output_dir
 from .words import slices
 
 VERSION = b"WARC/1.1\r\n"
-BOUNDARY = "\r\n\r\nWARC/1.1\r\n"
+#: No part of it repeats its beginning, so a reader cannot miss it where one buffer ends and the next begins.
+BOUNDARY = "WARC/1.1\r\n"
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
 LEAST_REVISIT_BYTES = 1000
@@ -122,8 +123,8 @@ def parse_record(data: bytes) -> dict:
         name, _, value = line.partition(":")
         fields[name.strip().lower()] = value.strip()
     size = int(fields["content-length"])
-    if len(rest) < size:
-        raise ValueError(f"record {fields.get('warc-record-id')} is cut short")
+    if len(rest) < size or rest[size:].strip(b"\r\n"):
+        raise ValueError(f"record {fields.get('warc-record-id')} does not have its stated length")
     return fields | {"block": rest[:size]}
 
 
@@ -152,7 +153,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("origin_id", pa.string()), ("segment", pa.int32()), ("total_bytes", pa.int64()),
                         ("block", pa.binary())])
-    lines = spark.read.option("lineSep", BOUNDARY).text(folder).select(F.col("value").cast("binary").alias("value"))
+    lines = spark.read.option("lineSep", BOUNDARY).text(folder).where("value != ''")
+    lines = lines.select(F.col("value").cast("binary").alias("value"))
     return lines.mapInArrow(parse, _RECORD)
 
 
