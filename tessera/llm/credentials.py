@@ -32,7 +32,7 @@ NAME_WORDS = {
     "signing": 0.6, "access": 0.5, "key": 0.5,
 }
 THRESHOLD = 0.6
-_NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*$""", re.A)
+_NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*\Z""", re.A)
 _VALUE = re.compile(r"""[:=>]*[ \t]*(?:(["'])((?:(?!\1)[^\n\\]|\\.){1,4096})\1|([A-Za-z_][\w.]*))""", re.A)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _NAME_REACH = 120
@@ -58,8 +58,9 @@ def sensitive_literals(text: str) -> list[tuple[int, int]]:
         if sign.start() < after:
             continue
         name = _NAME.search(text, max(0, sign.start() - _NAME_REACH), sign.start())
-        value = _VALUE.match(text, sign.start() + 1)
-        if not name or not value:
+        # Without a name the value is not looked at, so a long run of signs is read once.
+        value = name and _VALUE.match(text, sign.start() + 1)
+        if not value:
             continue
         span = value.span(2) if value[1] else constants.get(value[3])
         after = value.end() if value[1] else 0

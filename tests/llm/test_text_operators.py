@@ -136,6 +136,8 @@ def test_secrets_follow_constants():
     assert ("literal", "Zx9-Qw8-Rt7-Yu6") in found and ("assign", "PASSWORD: abcdefgh1234") in found
     assert len(found) == 2
     assert credentials.find_secrets(None) == credentials.find_secrets("") == []
+    # A rule of signs as long as a large document is read in one pass.
+    assert credentials.find_secrets("Title " + "=" * 1_000_000) == []
 
 
 def test_redaction_keeps_rows_and_columns(spark):
