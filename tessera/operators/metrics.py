@@ -96,12 +96,6 @@ def kept_tiles(transcripts: DataFrame, settings: Settings) -> DataFrame:
         F.count(F.lit(1)).alias("n_transcripts"), F.sum("is_marker").alias("n_markers"))
 
 
-def kept_genes(transcripts: DataFrame, settings: Settings) -> DataFrame:
-    """Distinct (experiment, gene) among kept molecules; copies cannot change the set."""
-    return (transcripts.where(keep_condition(settings))
-            .select("experiment_id", "feature_name").distinct())
-
-
 def signal_from_tiles(tiles: DataFrame, settings: Settings) -> DataFrame:
     return tiles.where(F.col("n_transcripts") >= settings.params.min_tile_count).select(
         "experiment_id", "tile_x", "tile_y", "n_transcripts")
@@ -121,10 +115,6 @@ def tile_totals(tiles: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def gene_totals(genes: DataFrame) -> DataFrame:
-    return genes.groupBy("experiment_id").agg(F.count(F.lit(1)).alias("n_genes"))
-
-
 def count_transcripts(transcripts: DataFrame, settings: Settings) -> DataFrame:
     """Raw distinct molecules and kept molecules per experiment."""
     flagged = transcripts.select(*KEY, keep_condition(settings).cast("long").alias("kept")).dropDuplicates(KEY)
@@ -133,9 +123,13 @@ def count_transcripts(transcripts: DataFrame, settings: Settings) -> DataFrame:
 
 
 def count_genes(transcripts: DataFrame, settings: Settings) -> DataFrame:
-    return (experiments(transcripts)
-            .join(gene_totals(kept_genes(transcripts, settings)), "experiment_id", "left")
-            .select("experiment_id", F.coalesce(F.col("n_genes"), F.lit(0)).cast("long").alias("n_genes")))
+    """Distinct kept genes of every experiment with molecules, zeros included, in one pass.
+
+    Each gene carries whether any of its molecules is kept, which copies cannot change.
+    """
+    genes = transcripts.groupBy("experiment_id", "feature_name").agg(
+        F.max(F.coalesce(keep_condition(settings), F.lit(False))).alias("kept"))
+    return genes.groupBy("experiment_id").agg(F.sum(F.col("kept").cast("long")).alias("n_genes"))
 
 
 def gene_counts(transcripts: DataFrame, settings: Settings) -> DataFrame:
@@ -170,13 +164,10 @@ def filter_breakdown(transcripts: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def experiment_metrics(experiment_ids: DataFrame, tiles: DataFrame, genes: DataFrame,
-                       settings: Settings) -> DataFrame:
-    """Counts, gene count, signal area and densities per experiment, zero-filled."""
+def experiment_metrics(genes: DataFrame, tiles: DataFrame, settings: Settings) -> DataFrame:
+    """Counts, signal area and densities of every experiment in ``genes`` (see ``count_genes``), zero-filled."""
     area = settings.params.tile_area
-    joined = (experiment_ids
-              .join(tile_totals(tiles, settings), "experiment_id", "left")
-              .join(gene_totals(genes), "experiment_id", "left"))
+    joined = genes.join(tile_totals(tiles, settings), "experiment_id", "left")
     zero = F.lit(0).cast("long")
     out = joined.select(
         "experiment_id",
@@ -193,8 +184,7 @@ def experiment_metrics(experiment_ids: DataFrame, tiles: DataFrame, genes: DataF
 
 
 def transcript_density(transcripts: DataFrame, settings: Settings) -> DataFrame:
-    return experiment_metrics(experiments(transcripts), kept_tiles(transcripts, settings),
-                              kept_genes(transcripts, settings), settings)
+    return experiment_metrics(count_genes(transcripts, settings), kept_tiles(transcripts, settings), settings)
 
 
 def count_on_tissue(transcripts: DataFrame, settings: Settings) -> DataFrame:
@@ -203,10 +193,8 @@ def count_on_tissue(transcripts: DataFrame, settings: Settings) -> DataFrame:
 
 def approx_gene_counts(transcripts: DataFrame, settings: Settings, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct kept genes: one pass, no molecule shuffle."""
-    kept = transcripts.where(keep_condition(settings)).select("experiment_id", "feature_name")
-    approx = kept.groupBy("experiment_id").agg(F.approx_count_distinct("feature_name", rsd).alias("n_genes_approx"))
-    return (experiments(transcripts).join(approx, "experiment_id", "left")
-            .select("experiment_id", F.coalesce(F.col("n_genes_approx"), F.lit(0)).cast("long").alias("n_genes_approx")))
+    kept = F.when(keep_condition(settings), F.col("feature_name"))
+    return transcripts.groupBy("experiment_id").agg(F.approx_count_distinct(kept, rsd).alias("n_genes_approx"))
 
 
 def approx_quality_quantiles(transcripts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.settings import Settings
-from .metrics import experiment_metrics, experiments, kept_genes, kept_tiles, signal_from_tiles
+from .metrics import count_genes, experiment_metrics, experiments, kept_tiles, signal_from_tiles
 from .reference_common import CONFIG_CTE, KEPT
 
 TILE = ["experiment_id", "tile_x", "tile_y"]
@@ -100,7 +101,8 @@ class RegionPlan:
 
     @classmethod
     def from_inputs(cls, transcripts: DataFrame, stain_rows: DataFrame, settings: Settings) -> "RegionPlan":
-        return cls(kept_tiles(transcripts, settings), stain_tiles(stain_rows, settings),
+        # Several masks read the tiles; stored once, the molecules behind them are shuffled once.
+        return cls(checkpointed(kept_tiles(transcripts, settings)), stain_tiles(stain_rows, settings),
                    stained_experiments(stain_rows), settings)
 
     def classification(self) -> DataFrame:
@@ -161,10 +163,10 @@ def experiment_qc(transcripts: DataFrame, stain_rows: DataFrame, settings: Setti
                   tiles: DataFrame | None = None) -> DataFrame:
     """Molecule metrics and region areas and percents, one row per experiment."""
     tiles = tiles if tiles is not None else kept_tiles(transcripts, settings)
-    ids = experiments(transcripts)
-    metrics = experiment_metrics(ids, tiles, kept_genes(transcripts, settings), settings)
+    genes = checkpointed(count_genes(transcripts, settings))
+    metrics = experiment_metrics(genes, tiles, settings)
     plan = RegionPlan(tiles, stain_tiles(stain_rows, settings), stained_experiments(stain_rows), settings)
-    areas = plan.areas(ids)
+    areas = plan.areas(genes.select("experiment_id"))
     return (metrics.join(areas.drop("transcripts_area"), "experiment_id", "left")
             .join(percents(areas), "experiment_id", "left"))
 

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpointed
 from ..sources.settings import Settings
 from .metrics import kept_tiles
 from .regions import TILE, RegionPlan, marker_neighbourhood, stain_tiles, stained_experiments
@@ -42,7 +43,8 @@ def tile_label_consensus(labels: DataFrame) -> DataFrame:
 def tile_features(transcripts: DataFrame, stain_rows: DataFrame, settings: Settings) -> DataFrame:
     """Feature row of every tile with stain or a kept molecule, in experiments with stain rows."""
     imaged = stained_experiments(stain_rows)
-    tiles = kept_tiles(transcripts.join(imaged, "experiment_id", "left_semi"), settings)
+    # Experiments are picked after copies are removed, so a large one stays spread over all partitions.
+    tiles = checkpointed(kept_tiles(transcripts, settings).join(imaged, "experiment_id", "left_semi"))
     stain = stain_tiles(stain_rows, settings)
     plan = RegionPlan(tiles, stain, imaged, settings)
     rule = plan.classification().select(*TILE, "region")

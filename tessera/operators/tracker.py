@@ -9,15 +9,13 @@ written to a new location; the tracker being read is never overwritten.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.ordered import row_positions
 from ..functions.text import with_shortest_text
-from ..session import checkpointed, new_output_dir, path_exists
+from ..session import checkpointed, path_exists
 from ..sources.tables import TRACKER_COLUMNS
 
 LONG_COLUMNS = ("n_genes", "filtered_transcript_count", "on_tissue_transcript_count")
@@ -348,6 +346,23 @@ def import_csv(spark, location: str) -> DataFrame:
     return tracker_read(numbered)
 
 
+def open_tracker(spark, path: str) -> DataFrame:
+    """The typed tracker at ``path``, in any of the forms in which trackers are stored.
+
+    Text lines (``line_no`` plus text columns) and CSV files (``.csv``) are parsed and validated. A
+    merged tracker is typed already: its positions become the line numbers, so the next run can
+    continue from it. A missing tracker is an error.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"tracker not found: {path}")
+    if path.rstrip("/").endswith(".csv"):
+        return import_csv(spark, path)
+    stored = spark.read.parquet(path)
+    if "position" in stored.columns:
+        return stored.select(F.col("position").cast("long").alias("line_no"), *TRACKER_COLUMNS)
+    return tracker_read(read_tracker_table(spark, path))
+
+
 def tracker_layout(tracker_columns: list[str]) -> list[tuple[int, str]]:
     return [(i + 1, c) for i, c in enumerate(tracker_columns)]
 
@@ -374,14 +389,6 @@ def tracker_init(spark, tracker_columns: list[str], location: str, file_format:
     return spark.createDataFrame(tracker_layout(tracker_columns), layout)
 
 
-def fresh_location(spark, name: str) -> str:
-    return new_output_dir(spark, name)
-
-
-def columns_equal(a: str, b: str) -> Column:
-    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in TRACKER_COLUMNS])
-
-
 TRACKER_DEDUPE_SQL = f"""
 SELECT min(line_no) AS line_no, barcode, count(*)::BIGINT AS n_copies
 FROM qc_tracker GROUP BY {", ".join(TRACKER_COLUMNS)}

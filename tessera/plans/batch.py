@@ -86,12 +86,16 @@ class QCRun:
     status_table: DataFrame | None = None
     # The only experiment of the run, when there is just one.
     experiment_id: str | None = None
+    # A tracker other than the inputs' own, such as the one that the last run merged.
+    tracker_path: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, requests: DataFrame | None = None) -> "QCRun":
+    def open(cls, spark: SparkSession, folder: str, requests: DataFrame | None = None,
+             tracker_path: str | None = None) -> "QCRun":
         inputs = BatchInputs(spark, folder)
         settings = load_settings(inputs.settings_files)
-        return cls(spark, inputs, settings, requests if requests is not None else inputs.requests)
+        return cls(spark, inputs, settings, requests if requests is not None else inputs.requests,
+                   tracker_path=tracker_path)
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, inputs, settings: Settings | None = None) -> "QCRun":
@@ -100,7 +104,7 @@ class QCRun:
         return cls(spark, inputs, settings, inputs.requests)
 
     def require_tracker(self) -> None:
-        path = self.inputs.path("qc_tracker")
+        path = self.tracker_path or self.inputs.path("qc_tracker")
         if not path_exists(self.spark, path):
             raise FileNotFoundError(f"tracker not found: {path}")
 
@@ -150,7 +154,7 @@ class QCRun:
 
     def tracker(self) -> DataFrame:
         if not hasattr(self, "_tracker"):
-            self._tracker = trk.tracker_read(trk.read_tracker_table(self.spark, self.inputs.path("qc_tracker")))
+            self._tracker = trk.open_tracker(self.spark, self.tracker_path or self.inputs.path("qc_tracker"))
         return self._tracker
 
     def merged_tracker(self, location: str | None = None) -> DataFrame:

@@ -268,8 +268,7 @@ def region_percents(spark: SparkSession, folder: str) -> DataFrame:
 # ---- tracker -------------------------------------------------------------------------
 
 def _tracker(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = BatchInputs(spark, folder)
-    return trk.tracker_read(trk.read_tracker_table(spark, inputs.path("qc_tracker")))
+    return trk.open_tracker(spark, BatchInputs(spark, folder).path("qc_tracker"))
 
 
 def tracker_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,9 +409,12 @@ def qc_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole runs ------------------------------------------------------------------------
 
-def qc_run_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Run QC for every request; writes tracker, manifests and reports, returns a status per request."""
-    run = QCRun.open(spark, folder)
+def qc_run_batch(spark: SparkSession, folder: str, tracker_path: str | None = None) -> DataFrame:
+    """Run QC for every request; writes tracker, manifests and reports, returns a status per request.
+
+    ``tracker_path`` names a tracker to continue from (a CSV file or an earlier run's merged tracker).
+    """
+    run = QCRun.open(spark, folder, tracker_path=tracker_path)
     run.require_tracker()
     return run.run(new_output_dir(spark, "qc_run"))
 
@@ -515,6 +517,6 @@ def pixel_region_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
     inputs, settings = _inputs(spark, folder)
     imaged = reg.stained_experiments(inputs.stain_rows)
-    plan = reg.RegionPlan.from_inputs(inputs.transcripts.join(imaged, "experiment_id", "left_semi"),
-                                      inputs.stain_rows, settings)
-    return reg.pixel_masks(inputs.stain_rows, checkpointed(plan.classification()), settings)
+    plan = reg.RegionPlan.from_inputs(inputs.transcripts, inputs.stain_rows, settings)
+    classified = checkpointed(plan.classification().join(imaged, "experiment_id", "left_semi"))
+    return reg.pixel_masks(inputs.stain_rows, classified, settings)

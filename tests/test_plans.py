@@ -43,6 +43,13 @@ def test_quality_filter_and_columns_reach_the_scan(spark, small_tables):
         assert not any(f"{c}:" in schema for c in ("z_location", "cell_id", "fov_name", "nucleus_distance"))
 
 
+@pytest.mark.parametrize("job", [jobs.region_areas, jobs.tile_classification, jobs.damage_mask],
+                         ids=lambda j: j.__name__)
+def test_regions_shuffle_molecules_once(spark, small_tables, job):
+    # The stored tiles hold what the only molecule shuffle gave, so none is left in the plan.
+    assert "transcript_id" not in plan_of(job(spark, small_tables))
+
+
 def test_large_experiment_is_spread_before_requests_are_picked(spark, small_tables):
     from tessera.plans.batch import QCRun
 

@@ -73,6 +73,18 @@ def test_csv_round_trip_keeps_text_and_numbers(spark):
         trk.export_csv(typed, out)
 
 
+def test_next_run_continues_from_the_merged_tracker(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="next-run-")
+    first = jobs.QCRun.open(spark, small_tables).merged_tracker(f"{folder}/merged")
+    again = jobs.QCRun.open(spark, small_tables, tracker_path=f"{folder}/merged")
+    lines = sorted(map(tuple, first.collect()))
+    assert lines and sorted(map(tuple, again.merged_tracker().collect())) == lines
+
+    trk.export_csv(again.tracker(), f"{folder}/tracker.csv")
+    from_csv = trk.open_tracker(spark, f"{folder}/tracker.csv").select(*first.columns[1:])
+    assert sorted(map(str, from_csv.collect())) == sorted(map(str, first.drop("position").collect()))
+
+
 def test_suffixed_numbers_are_invalid(spark):
     from tessera.operators.tracker import parse_cell
 
