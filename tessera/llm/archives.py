@@ -4,8 +4,8 @@ Pages are stored as HTTP responses in chunked transfer framing. A long response
 segments: one record and its continuations. Pages whose payload equals that of a stored page
 become revisit records, which carry no payload.
 
-Reading cuts the files at record boundaries, so a file can be of any size and split between
-tasks. Continuations are grouped by the record that they continue, put in order, checked
+Reading cuts the files at record boundaries, so a file can be of any size: a compressed one is
+streamed by one task, another can be split between tasks. Continuations are grouped by the record that they continue, put in order, checked
 against the stated total length, joined and freed from their framing. The writer frames payloads so
 that they can never contain a record boundary themselves.
 """
