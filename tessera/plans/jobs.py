@@ -517,6 +517,6 @@ def pixel_region_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
     inputs, settings = _inputs(spark, folder)
     imaged = reg.stained_experiments(inputs.stain_rows)
-    tiles = checkpointed(met.kept_tiles(inputs.transcripts, settings).join(imaged, "experiment_id", "left_semi"))
+    tiles = met.kept_tiles(inputs.transcripts.join(imaged, "experiment_id", "left_semi"), settings)
     plan = reg.RegionPlan(tiles, reg.stain_tiles(inputs.stain_rows, settings), imaged, settings)
     return reg.pixel_masks(inputs.stain_rows, checkpointed(plan.classification()), settings)
