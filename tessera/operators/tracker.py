@@ -136,7 +136,8 @@ def tracker_upsert(tracker: DataFrame, records: DataFrame) -> DataFrame:
     merged = merged_records(records)
     new = merged.select("barcode", *[F.col(c).alias(f"__new_{c}") for c in data])
     firsts = tracker.groupBy("barcode").agg(F.min("line_no").alias("__first_line"))
-    existing = (tracker.join(firsts, "barcode").join(new, "barcode", "left")
+    # Lines without a barcode stay as they are.
+    existing = (tracker.join(firsts, "barcode", "left").join(new, "barcode", "left")
                 .withColumn("__is_first", F.col("line_no") == F.col("__first_line")))
     existing = existing.select(
         "barcode",
@@ -331,7 +332,7 @@ def export_csv(tracker: DataFrame, location: str) -> None:
     """
     (tracker.repartition(1).sortWithinPartitions("line_no").select(*TRACKER_COLUMNS)
      .write.mode("errorifexists")
-     .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
+     .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(location))
 
@@ -340,7 +341,7 @@ def import_csv(spark, location: str) -> DataFrame:
     """Read a tracker CSV back as typed lines numbered 1..n in file order."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TRACKER_COLUMNS])
     text = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-            .option("nullValue", "").csv(location)
+            .option("nullValue", "").option("escape", '"').csv(location)
             .withColumn("__file_order", F.struct(F.input_file_name(), F.monotonically_increasing_id())))
     numbered = row_positions(text, [F.col("__file_order")], out="line_no").drop("__file_order")
     return tracker_read(numbered)

@@ -69,6 +69,17 @@ def assemble_records(catalog: DataFrame, status: DataFrame, qc: DataFrame, setti
     )
 
 
+def experiment_metrics(transcripts: DataFrame, stain_rows: DataFrame, wanted: DataFrame, regions_wanted: DataFrame,
+                       settings: Settings) -> DataFrame:
+    """Metrics of the experiments in ``wanted`` that have molecules; regions for those in ``regions_wanted``."""
+    # Copies are removed over all molecules, spread by molecule, before experiments are picked: picking
+    # first would leave a large experiment in one task.
+    tiles = checkpointed(met.kept_tiles(transcripts, settings).join(wanted, "experiment_id", "left_semi"))
+    stain_rows = stain_rows.join(regions_wanted, "experiment_id", "left_semi")
+    return (reg.experiment_qc(transcripts, stain_rows, settings, tiles=tiles)
+            .join(wanted, "experiment_id", "left_semi"))
+
+
 RECORD_OUTPUT = ["request_id"] + trk.RECORD_COLUMNS
 
 
@@ -135,14 +146,8 @@ class QCRun:
         if self.qc_table is not None:
             return self.qc_table
         regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
-        transcripts = self.molecules()
         wanted = self.catalog().select("experiment_id").distinct()
-        # Copies are removed over all molecules, spread by molecule, before experiments are picked: picking
-        # first would leave a large experiment in one task.
-        tiles = checkpointed(met.kept_tiles(transcripts, self.settings).join(wanted, "experiment_id", "left_semi"))
-        stain_rows = self.inputs.stain_rows.join(regions_wanted, "experiment_id", "left_semi")
-        return (reg.experiment_qc(transcripts, stain_rows, self.settings, tiles=tiles)
-                .join(wanted, "experiment_id", "left_semi"))
+        return experiment_metrics(self.molecules(), self.inputs.stain_rows, wanted, regions_wanted, self.settings)
 
     def records(self) -> DataFrame:
         """Assembled records, checkpointed: every output of the run reads them."""

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import components as comp
+from ..operators import fields
+from ..operators import instruments
+from ..operators import panels
 from ..operators import tile_model as tm
 from ..operators import distributions as dist
 from ..operators import tracker as trk
@@ -21,7 +24,9 @@ from ..sources import run_summaries as rs
 from ..sources.settings import load_settings, scan_lookups as scan_lookup_tables
 from ..sources.tables import BatchInputs
 from ..session import checkpointed, new_output_dir, path_exists
+from . import history
 from .batch import QCRun, RECORD_OUTPUT, manifests_write
+from .masks import mask_regions
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -154,6 +159,26 @@ def gene_counts(spark: SparkSession, folder: str) -> DataFrame:
     return met.gene_counts(inputs.transcripts, settings)
 
 
+def _gene_evidence(spark: SparkSession, folder: str):
+    inputs, settings = _inputs(spark, folder)
+    # Gene-sized tables that several joins read; the molecules behind them are shuffled once.
+    counts = checkpointed(met.gene_counts(inputs.transcripts, settings))
+    return inputs, settings, counts, checkpointed(rs.detect_panel(rs.parse_run_summaries(inputs.run_summaries)))
+
+
+def gene_dropouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes nearly missing from one experiment though others with its panel detect them: failed probes."""
+    _, _, counts, detected = _gene_evidence(spark, folder)
+    return panels.gene_dropouts(counts, detected)
+
+
+def panel_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request, whether its molecules fit another gene panel better than the recorded one."""
+    inputs, settings, counts, detected = _gene_evidence(spark, folder)
+    catalog = cat.build_catalog(inputs.requests, inputs.run_summaries, settings)
+    return panels.panel_check(catalog, counts, detected, settings)
+
+
 def filter_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Molecules removed by each QC rule, per experiment."""
     inputs, settings = _inputs(spark, folder)
@@ -232,6 +257,12 @@ def stain_tile_outliers(spark: SparkSession, folder: str) -> DataFrame:
                                    met.signal_mask(inputs.transcripts, settings))
 
 
+def fov_stain_focus(spark: SparkSession, folder: str) -> DataFrame:
+    """Stain contrast of tissue and background in every field of view."""
+    inputs, settings, plan = _regions(spark, folder)
+    return fields.stain_focus(inputs.fov_locations, plan.stain, plan.classification(), plan.imaged, settings)
+
+
 def detachment_mask(spark: SparkSession, folder: str) -> DataFrame:
     """Stained tiles without molecule signal."""
     return _regions(spark, folder)[2].detachment
@@ -386,6 +417,11 @@ def instrument_month_summary(spark: SparkSession, folder: str) -> DataFrame:
     return dist.instrument_month_summary(BatchInputs(spark, folder).tracker)
 
 
+def instrument_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose density departs from what their instrument gave in the year before."""
+    return instruments.instrument_alerts(_tracker(spark, folder), _inputs(spark, folder)[1])
+
+
 def experiment_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Percentile of each fresh experiment within its species history."""
     run = QCRun.open(spark, folder)
@@ -436,6 +472,24 @@ def qc_run_experiment(spark: SparkSession, folder: str, request_id: int | None =
         "damage_percent", "detachment_percent", "transcripts_percent")
 
 
+def qc_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """QC month after month, each run continuing from the tracker file that the one before saved."""
+    return history.successive_runs(QCRun.open(spark, folder), new_output_dir(spark, "successive_runs"))
+
+
+def recompute_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracker lines of other engine versions, computed anew where their molecules still exist."""
+    updated = history.recompute_history(QCRun.open(spark, folder), new_output_dir(spark, "recomputed_tracker"))
+    return updated.select(
+        "line_no", "barcode", "status", "n_genes", "filtered_transcript_count", "on_tissue_transcript_count",
+        "transcript_density_um2_per_gene", "total_area", "damage_percent", "detachment_percent", "engine_version")
+
+
+def reuse_region_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Region masks of the requests, each experiment classified once and its stored mask reused."""
+    return mask_regions(QCRun.open(spark, folder), new_output_dir(spark, "region_masks"))
+
+
 def write_manifests(spark: SparkSession, folder: str) -> DataFrame:
     """Write each barcode's paths and info documents; returns what was written."""
     inputs, settings = _inputs(spark, folder)

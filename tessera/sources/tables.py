@@ -2,8 +2,8 @@
 
 A batch is described by a folder holding one Parquet table per input:
 ``transcripts``, ``stain_rows``, ``run_summaries``, ``bundle_files``,
-``qc_requests``, ``qc_tracker``, ``tracker_corrections``, ``tile_labels`` and
-``settings_files``. Every read applies a fixed schema, so types never depend on
+``qc_requests``, ``qc_tracker``, ``tracker_corrections``, ``tile_labels``,
+``fov_locations`` and ``settings_files``. Every read applies a fixed schema, so types never depend on
 inference, and Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -95,6 +95,16 @@ TILE_LABELS = T.StructType([
     T.StructField("labelled_at", T.TimestampType()),
 ])
 
+FOV_LOCATIONS = T.StructType([
+    T.StructField("fov_id", T.LongType()),
+    T.StructField("experiment_id", T.StringType()),
+    T.StructField("fov_name", T.StringType()),
+    T.StructField("x_um", T.LongType()),
+    T.StructField("y_um", T.LongType()),
+    T.StructField("width_um", T.LongType()),
+    T.StructField("height_um", T.LongType()),
+])
+
 SETTINGS_FILES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("content", T.StringType()),
@@ -109,6 +119,7 @@ SCHEMAS = {
     "qc_tracker": QC_TRACKER,
     "tracker_corrections": TRACKER_CORRECTIONS,
     "tile_labels": TILE_LABELS,
+    "fov_locations": FOV_LOCATIONS,
     "settings_files": SETTINGS_FILES,
 }
 
@@ -170,6 +181,10 @@ class BatchInputs:
     def tile_labels(self) -> DataFrame:
         return self.table("tile_labels")
 
+    @property
+    def fov_locations(self) -> DataFrame:
+        return self.table("fov_locations")
+
     @property
     def settings_files(self) -> DataFrame:
         return self.table("settings_files")
