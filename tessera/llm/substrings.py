@@ -5,9 +5,11 @@ edge from its first ``size - 1`` words to its last. An edge that also occurs in
 with a smaller id is repeated there. Repeated edges that follow one another in a document
 compact into one path, and the words on the path are removed.
 
-Only edge hashes travel, packed by hash range: each slice of text sends an edge once, with
-its lowest document, so a passage that a third of all documents share costs one entry per
-slice and not one per document. The compacted repeats then join their documents by id.
+Only edge hashes travel, packed by hash range: each slice of text sends an edge only for its
+lowest document there, so a passage that a third of all documents share costs one document's
+entries per slice and not one per document. That document sends every place of the edge, as
+they all go if another slice has an earlier document with it. The compacted repeats then join
+their documents by id.
 """
 
 from __future__ import annotations
@@ -90,8 +92,8 @@ def repeated_paths(docs: DataFrame, size: int) -> DataFrame:
                 order = np.argsort(hashes[at], kind="stable")
                 h, own = hashes[at[order]], ids[doc[at[order]]]
                 new = np.r_[True, h[1:] != h[:-1]][:len(h)]
-                again = ~new & (own > own[new][np.cumsum(new) - 1]) if len(h) else new
-                if len(sent := np.sort(at[order[new]])):
+                again = own > own[new][np.cumsum(new) - 1] if len(h) else new
+                if len(sent := np.sort(at[order[~again]])):
                     rows.append(_Edges.packed(p, ids, keys, doc[sent], start[sent], hashes[sent]))
                 if len(settled := np.sort(at[order[again]])):
                     rows.append(_Edges.packed(p, ids, keys, doc[settled], start[settled], None))

@@ -52,6 +52,15 @@ def test_repeated_windows_are_removed(docs):
     assert sum(r[2] for r in got) > 100
 
 
+def test_passage_repeated_in_one_document_goes_everywhere(spark):
+    passage = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, passage), (2, f"{passage} a {passage} b {passage}"), (3, f"{passage} c {passage}")]
+    # Two partitions, so the first document is in a slice of its own.
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    got = {r.doc_id: (r.n_removed, r.kept) for r in substrings.remove_repeats(docs).collect()}
+    assert got == {1: (0, passage), 2: (60, "a b"), 3: (40, "c")}
+
+
 def test_near_duplicate_groups_lose_no_link(docs):
     got = fingerprints.near_duplicates(docs).collect()
     assert len(got) == docs.count()
