@@ -95,7 +95,9 @@ class BKTree:
         self._children: dict[int, dict[int, int]] = {}
 
     def add(self, value: int) -> None:
-        """Insert a value that the tree does not hold yet."""
+        """Insert a value; one that the tree already holds changes nothing."""
+        if value in self._children:
+            return
         self._children[value] = {}
         if self._root is None:
             self._root = value
@@ -128,7 +130,7 @@ def _forest(values: list[int], radius: int) -> list[tuple[int, int]]:
             group[v] = v = group[group[v]]
         return v
 
-    for value in values:
+    for value in dict.fromkeys(values):
         group[value] = value
         for near in tree.within(value, radius):
             a, b = root(value), root(near)
@@ -152,9 +154,13 @@ def _shards(prints: DataFrame, max_bits: int) -> DataFrame:
         finer = {m: _next_masks(m, max_bits + 1) for m in masks}
         cases = F.create_map(*[c for m, more in finer.items() for c in (
             F.lit(signed(m)), F.array(*[F.lit(signed(x)) for x in more]))])
-        dealt = checkpointed(
+        dealt = (
             waiting.select(F.explode(cases[F.col("mask")]).alias("mask"), "fingerprint")
             .select("mask", F.col("mask").bitwiseAND(F.col("fingerprint")).alias("shard"), "fingerprint"))
+        if len({x for more in finer.values() for x in more}) < sum(map(len, finer.values())):
+            # Different masks led to the same finer one, so a fingerprint can reach a shard twice.
+            dealt = dealt.distinct()
+        dealt = checkpointed(dealt)
         large = checkpointed(dealt.groupBy("mask", "shard").count().where(F.col("count") > SHARD_LIMIT)
                              .select("mask", "shard"))
         cut = {r["mask"] & _ALL_BITS for r in large.select("mask").distinct().collect()}

@@ -94,6 +94,20 @@ def test_large_shards_are_cut_without_losing_links(spark, monkeypatch):
     assert reach == expected and len(expected) > 10
 
 
+def test_shard_reached_by_two_cuts_holds_a_fingerprint_once(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "SHARD_LIMIT", 20)
+    pick = random.Random(5)
+    bits = pick.sample(range(64), 10)
+    values = {fingerprints.signed(sum(1 << b for b in bits if pick.random() < 0.5)) for _ in range(100)}
+    table = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    shards = [tuple(r) for r in fingerprints._shards(table, 3).collect()]
+    assert len(shards) == len(set(shards))
+    tree = BKTree()
+    for v in (1, 2, 3, 1, 2):
+        tree.add(v)
+    assert sorted(tree.within(1, 3)) == [1, 2, 3]
+
+
 def test_tree_finds_all_within_radius():
     pick = random.Random(2)
     values = {pick.getrandbits(12) for _ in range(300)}
