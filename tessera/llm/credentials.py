@@ -2,14 +2,14 @@
 
 Known shapes are found by patterns: assignments to telling names, cloud access keys and long
 hexadecimal strings. An assignment-aware lexer finds the rest: it reads name-literal pairs
-(``name = "..."``, ``"name": '...'``), follows constants through later assignments
+(``name = "..."``, ``"name": '...'``, ``NAME=...``), follows constants through later assignments
 (``client.auth = NAME``) and scores each literal by the most sensitive name that it reaches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,11 @@ NAME_WORDS = {
 }
 THRESHOLD = 0.6
 _NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*\Z""", re.A)
-_VALUE = re.compile(r"""[:=>]*[ \t]*(?:(["'])((?:(?!\1)[^\n\\]|\\.){1,4096})\1|([A-Za-z_][\w.]*))""", re.A)
+#: A quoted literal up to its closing quote or the line's end, a name, or the place where a bare value starts.
+_VALUE = re.compile(r"""[:=>]*+[ \t]*+(?:(["'])((?:(?!\1)[^\n\\]|\\.)++)(\1?)|(?=([A-Za-z_][\w.]*)?))""", re.A)
+_BARE = re.compile(r"[^\s,;]*+")
+#: Code in place of a bare value: a name, a call or item of one, or a reference to a variable.
+_EXPRESSION = re.compile(r"[A-Za-z_.]+(?:[(\[]|\Z)|\$\{")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _NAME_REACH = 120
 
@@ -49,26 +53,55 @@ def _looks_random(literal: str) -> bool:
             and bool(re.search(r"[A-Za-z]", literal)) and bool(re.search(r"[^A-Za-z.]", literal)))
 
 
-def sensitive_literals(text: str) -> list[tuple[int, int]]:
-    """(start, end) of literals that reach a sensitive name, through constants if need be."""
+def sensitive_literals(text: str, known: Container[tuple[int, int]] = ()) -> list[tuple[int, int]]:
+    """(start, end) of literals that reach a sensitive name, through constants if need be.
+
+    A literal is quoted, or a bare value up to a blank, comma or semicolon, as configuration files
+    have them. Assignments inside a quoted literal count too, unless all of it is a secret. Bare
+    values in ``known`` are left out.
+    """
     constants: dict[str, tuple[int, int]] = {}
-    scores: dict[tuple[int, int], float] = {}
-    after = 0
+    secrets: set[tuple[int, int]] = set()
+    # Ends of the last secret, of the quoted literal around a sign, and of the last bare value.
+    after = close = stop = 0
     for sign in re.finditer("[:=]", text):
         if sign.start() < after:
             continue
         name = _NAME.search(text, max(0, sign.start() - _NAME_REACH), sign.start())
         # Without a name the value is not looked at, so a long run of signs is read once.
-        value = name and _VALUE.match(text, sign.start() + 1)
-        if not value:
-            continue
-        span = value.span(2) if value[1] else constants.get(value[3])
-        after = value.end() if value[1] else 0
-        if span is None:
+        if not name:
             continue
-        constants[name[1]] = span
-        scores[span] = max(scores.get(span, 0.0), name_score(name[1]))
-    return [s for s, score in scores.items() if score >= THRESHOLD and _looks_random(text[s[0]:s[1]])]
+        score, limit = name_score(name[1]), close if sign.start() < close else len(text)
+        value = _VALUE.match(text, sign.start() + 1, limit)
+        nested = False
+        if value[1]:
+            span = value.span(2)
+            if value[3] and limit == len(text):
+                close = span[1]
+            if score >= THRESHOLD and _looks_random(text[span[0]:span[1]]):
+                after = value.end()
+        elif value[4] in constants:
+            span = constants[value[4]]
+        else:
+            start, nested = value.end(), sign.start() < stop
+            if start >= stop:
+                stop = _BARE.match(text, start).end()
+            end = min(stop, limit)
+            while end > start and text[end - 1] in "\"'":
+                end -= 1
+            span = start, end
+            if start == end or _EXPRESSION.match(text, start, end):
+                continue
+            if score >= THRESHOLD:
+                after = end
+                if span in known:
+                    score = 0.0
+        # A value inside another bare one names no constant, so a long run of assignments is read once.
+        if not nested:
+            constants[name[1]] = span
+        if score >= THRESHOLD:
+            secrets.add(span)
+    return [s for s in sorted(secrets) if _looks_random(text[s[0]:s[1]])]
 
 
 def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
@@ -79,8 +112,9 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
     if "=" in text or ":" in text:
-        found += [(*m.span(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[1]) >= SHORTEST_VALUE]
-        found += [(*span, "literal") for span in sensitive_literals(text)]
+        assigned = [m for m in ASSIGNMENT.finditer(text) if len(m[1]) >= SHORTEST_VALUE]
+        found += [(*m.span(), "assign") for m in assigned]
+        found += [(*span, "literal") for span in sensitive_literals(text, {m.span(1) for m in assigned})]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

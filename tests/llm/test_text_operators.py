@@ -163,6 +163,16 @@ def test_secrets_follow_constants():
     assert credentials.find_secrets("Title " + "=" * 1_000_000) == []
 
 
+def test_secrets_in_configuration_syntax():
+    # Credentials made up for the test.
+    text = ("AWS_SECRET_ACCESS_KEY=wJx7Qk2mFEMI/K7MDENG\ndb_pwd: Xk29-fjs8Qm41\nauth=Qm41+Xk29/fjs8; x=1\n"
+            "dsn = 'host=db;pwd=Zx9-Qw8-Rt7-Yu6'\nauth_key = load_key(name)\nprivate_key = self.private_key\n")
+    found = [text[a:b] for a, b, kind in credentials.find_secrets(text) if kind == "literal"]
+    assert found == ["wJx7Qk2mFEMI/K7MDENG", "Xk29-fjs8Qm41", "Qm41+Xk29/fjs8", "Zx9-Qw8-Rt7-Yu6"]
+    # Assignments without a blank between them are read in one pass.
+    assert len(credentials.find_secrets("a=" * 100_000 + " auth=" + "Xk29fj=" * 100_000)) == 1
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     # Credentials made up for the test.
     rows = [(1, 'a token = "0123456789abcdef0123" z', 5), (2, None, 6), (3, "plain", 7)]
