@@ -1,7 +1,7 @@
 """Secrets in source code, configuration and prose.
 
-Known shapes are found by patterns: assignments to telling names, cloud access keys and long
-hexadecimal strings. An assignment-aware lexer finds the rest: it reads name-literal pairs
+Known shapes are found by patterns: assignments to telling names, cloud access keys, long
+hexadecimal strings and private key blocks. An assignment-aware lexer finds the rest: it reads name-literal pairs
 (``name = "..."``, ``"name": '...'``, ``NAME=...``), follows constants through later assignments
 (``client.auth = NAME``) and scores each literal by the most sensitive name that it reaches.
 """
@@ -21,6 +21,10 @@ ASSIGNMENT = re.compile(
     r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+#: A private key from its BEGIN line to its END line, also within a quoted string.
+KEY_BLOCK = re.compile(
+    r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+"
+    r"-----END [A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?-----")
 KINDS = ["assign", "access", "hex", "literal"]
 PATTERN_KINDS = KINDS[:3]
 SHORTEST_VALUE = 12
@@ -111,6 +115,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     found = [(*m.span(), "hex") for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS_KEY.finditer(text)]
+    if "PRIVATE KEY" in text:
+        found += [(*m.span(), "literal") for m in KEY_BLOCK.finditer(text)]
     if "=" in text or ":" in text:
         assigned = [m for m in ASSIGNMENT.finditer(text) if len(m[1]) >= SHORTEST_VALUE]
         found += [(*m.span(), "assign") for m in assigned]

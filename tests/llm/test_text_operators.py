@@ -173,6 +173,15 @@ def test_secrets_in_configuration_syntax():
     assert len(credentials.find_secrets("a=" * 100_000 + " auth=" + "Xk29fj=" * 100_000)) == 1
 
 
+def test_long_literals_and_key_blocks_are_secrets():
+    # Keys made up for the test.
+    store = "Qm41+Xk29/fjs8" * 1000
+    block = "-----BEGIN PRIVATE KEY-----\\nQm41+Xk29/fjs8==\\n-----END PRIVATE KEY-----"
+    text = f'signing_key = "{store}"\n{{"private_key": "{block}\\n"}}\n' + block.replace("\\n", "\n")
+    found = [text[a:b] for a, b, kind in credentials.find_secrets(text) if kind == "literal"]
+    assert found == [store, block, block.replace("\\n", "\n")]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     # Credentials made up for the test.
     rows = [(1, 'a token = "0123456789abcdef0123" z', 5), (2, None, 6), (3, "plain", 7)]
