@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import checkpointed
-from .words import SpanHashes, Words, letters_and_digits, slices
+from .words import Words, letters_and_digits, slices, word_hashes
 
 TRAINING_DOCS = 20_000
 WORD_BITS = 16
@@ -51,9 +51,10 @@ class Link:
 def _word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(document, hashed word or beginning of a word), each pair once, by document."""
     words = Words(texts, letters_and_digits(), lower=True)
-    hashes, half = SpanHashes(words), np.int64(1 << WORD_BITS - 1)
-    whole, begun = [(h >> np.uint64(65 - WORD_BITS)).astype(np.int64)
-                    for h in (hashes.of(1), hashes.beginnings(BEGINNING_BYTES))]
+    numbers, distinct = words.numbered()
+    half = np.int64(1 << WORD_BITS - 1)
+    whole, begun = [(word_hashes(w) >> np.uint64(65 - WORD_BITS)).astype(np.int64)[numbers]
+                    for w in (distinct, [w[:BEGINNING_BYTES] for w in distinct])]
     document = words.document() << WORD_BITS
     pairs = np.unique(np.concatenate([document | whole, document | half | begun]))
     return pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)

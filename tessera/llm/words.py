@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 #: Bytes that end a word in plain text: space and the ASCII controls tab to carriage return.
 BLANKS = bytes([0x20, *range(0x09, 0x0E)])
@@ -18,7 +19,6 @@ SLICE_BYTES = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
-_BYTE_CODES = np.random.default_rng(13).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -43,18 +43,12 @@ class Words:
 
     ``text`` holds every word once, each followed by one space; word ``i`` is
     ``text[start[i]:end[i]]`` and document ``d`` has the words ``first[d]`` to
-    ``first[d + 1]``.
+    ``first[d + 1]``. ``begin`` is where each word stands among the bytes of all texts.
     """
 
     def __init__(self, texts: pa.Array, is_word: np.ndarray, lower: bool = False):
-        texts = texts.cast(pa.binary()) if pa.types.is_string(texts.type) else texts
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        n = len(texts)
-        offsets = np.frombuffer(texts.buffers()[1], np.int64, n + 1, 8 * texts.offset)
-        size = int(offsets[-1] - offsets[0])
-        data = (np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0])) if size
-                else np.zeros(0, np.uint8))
-        offsets = offsets - offsets[0]
+        data, offsets = text_bytes(texts)
+        size = len(data)
         if lower:
             data = _LOWER[data]
         inside = np.zeros(size + 1, bool)
@@ -63,19 +57,19 @@ class Words:
         opens[1:] &= ~inside[:size - 1] if size else True
         bounds = offsets[1:-1][(offsets[1:-1] < size)]
         opens[bounds] = inside[bounds]
-        begins = np.flatnonzero(opens)
+        self.begin = np.flatnonzero(opens)
         # A word ends before the next blank, or where its document ends.
         shuts = inside[:size] & ~inside[1:]
         last = bounds[bounds > 0] - 1
         shuts[last] = inside[last]
-        lengths = np.flatnonzero(shuts) + 1 - begins
-        self.end = np.cumsum(lengths + 1) - 1 if len(begins) else np.zeros(0, np.int64)
+        lengths = np.flatnonzero(shuts) + 1 - self.begin
+        self.end = np.cumsum(lengths + 1) - 1 if len(lengths) else np.zeros(0, np.int64)
         self.start = self.end - lengths
-        self.text = np.full(int(self.end[-1]) + 1 if len(begins) else 0, 0x20, np.uint8)
+        self.text = np.full(int(self.end[-1]) + 1 if len(lengths) else 0, 0x20, np.uint8)
         letter = np.ones(len(self.text), bool)
         letter[self.end] = False
-        self.text[letter] = data[inside[:size]]
-        self.first = np.searchsorted(begins, offsets)
+        self.text[letter] = self._letters = data[inside[:size]]
+        self.first = np.searchsorted(self.begin, offsets)
 
     def __len__(self) -> int:
         return len(self.start)
@@ -88,38 +82,54 @@ class Words:
         """Index of each word's document."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
+    def numbered(self) -> tuple[np.ndarray, list[bytes]]:
+        """(number of each word, the distinct words by number): equal words share a number."""
+        offsets = np.r_[0, np.cumsum(self.end - self.start)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self._letters)])
+        encoded = words.dictionary_encode()
+        return np.asarray(encoded.indices, np.int64), encoded.dictionary.to_pylist()
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and where each begins and the last ends; nulls are empty."""
+    texts = texts.cast(pa.binary()) if pa.types.is_string(texts.type) else texts
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    size = int(offsets[-1] - offsets[0])
+    data = (np.frombuffer(texts.buffers()[2], np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8))
+    return data, offsets - offsets[0]
+
+
+def word_hashes(distinct: list[bytes], seed: int = 0) -> np.ndarray:
+    """A 64-bit hash (XXH3) of each word."""
+    digest = xxhash.xxh3_64_intdigest
+    return np.fromiter((digest(w, seed) for w in distinct), np.uint64, len(distinct))
+
 
 class SpanHashes:
     """64-bit hashes of any span of words, each in constant time from one running sum.
 
-    Equal word sequences have equal hashes wherever they stand. ``seed`` gives
-    independent hash functions.
+    Equal word sequences have equal hashes wherever they stand. Every word enters with its own
+    64-bit hash, so spans of different words agree only by chance.
     """
 
-    def __init__(self, words: Words, seed: int = 0):
-        codes = _BYTE_CODES if not seed else np.random.default_rng(seed).integers(1, 2**64, 256, dtype=np.uint64)
-        n = len(words.text)
-        self.words = words
-        powers = np.full(n + 1, _BASE, np.uint64)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
+    def __init__(self, words: Words):
+        numbers, distinct = words.numbered()
+        n = len(words)
         self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(codes[words.text] * powers[:n], out=self._sums[1:])
-        back = np.full(len(powers), pow(_BASE, -1, 2**64), np.uint64)
-        back[0] = 1
-        np.multiply.accumulate(back, out=back)
-        self._back = back[words.start]
+        np.cumsum(word_hashes(distinct)[numbers] * _powers(_BASE, n), out=self._sums[1:])
+        self._back = _powers(pow(_BASE, -1, 2**64), n)
 
     def of(self, size: int) -> np.ndarray:
         """Hash of the ``size`` words from each word on, over all words but the last ``size - 1``."""
-        w = self.words
-        n = max(0, len(w) - size + 1)
-        return mixed((self._sums[w.end[size - 1:]] - self._sums[w.start[:n]]) * self._back[:n])
-
-    def beginnings(self, size: int) -> np.ndarray:
-        """Hash of the first ``size`` bytes of each word (of the whole word where it is shorter)."""
-        w = self.words
-        return mixed((self._sums[np.minimum(w.start + size, w.end)] - self._sums[w.start]) * self._back)
+        n = max(0, len(self._back) - size + 1)
+        return mixed((self._sums[size:size + n] - self._sums[:n]) * self._back[:n])
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
