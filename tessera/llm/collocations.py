@@ -2,8 +2,9 @@
 
 Phrases are counted by length. A phrase can only be frequent if the two phrases that it holds with
 one word less are, so each pass over the texts counts only those; what the shorter ones allow is
-kept in a bit table of fixed size, which may let too much through but never too little. From the
-third word on, passes read only the runs of text in which every pair of words is frequent.
+kept in a bit table of fixed size, which may let too much through but never too little. Pairs of
+words, most of which are rare, are first counted by their hashes alone; all exact counts of two words
+and more read only the runs of text in which every pair may be frequent.
 
 The frequent phrases are then laid out twice, in prefix order and in suffix order, and merge-joined
 in step: the phrase that begins another one gives its left count, the one that ends it its right
@@ -27,7 +28,7 @@ from .words import Words, slices, text_bytes
 LONGEST = 5
 LEAST = 100
 REPORTED = 2000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Bits of the table of known phrases (16 MB); it fills with the data, which costs work but no phrase.
 KNOWN_BITS = 1 << 27
 #: Bits in one row of Spark's bitmap functions.
@@ -64,14 +65,17 @@ class _Grams:
         start, end = self.words.start[first].tolist(), self.words.end[first + self.size - 1].tolist()
         return [self._text[a:b] for a, b in zip(start, end)]
 
+    def hashes(self, first: np.ndarray) -> np.ndarray:
+        """XXH64 of phrases, as Spark's ``xxhash64`` gives it."""
+        digest = xxhash.xxh64_intdigest
+        return np.fromiter((digest(p, _SEED) for p in self.phrases(first)), np.uint64, len(first))
+
     def known(self) -> np.ndarray:
         """For each word, whether the phrase starting there is among the known ones."""
         ok = np.zeros(len(self.words) + 1, bool)
         if len(self.at):
             _, first, which = np.unique(self.same, return_index=True, return_inverse=True)
-            digest = xxhash.xxh64_intdigest
-            bit = np.fromiter((digest(p, _SEED) for p in self.phrases(self.at[first])), np.uint64, len(first))
-            bit = (bit % np.uint64(KNOWN_BITS)).astype(np.int64)
+            bit = (self.hashes(self.at[first]) % np.uint64(KNOWN_BITS)).astype(np.int64)
             ok[self.at] = (self._known[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)[which]
         return ok
 
@@ -119,10 +123,23 @@ def count_phrases(texts: DataFrame, size: int, known: np.ndarray | None, least:
         (F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", F.lit(size).alias("size"), "n")
 
 
-def _add_known(known: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """The bit table with these phrases added; at most KNOWN_BITS bits come to the driver."""
-    place = F.xxhash64("phrase").bitwiseAND(KNOWN_BITS - 1) + 1
-    rows = phrases.select(place.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("row")).agg(
+def _pair_hashes(texts: DataFrame, known: np.ndarray, least: int) -> DataFrame:
+    """(hash,) of pairs of known words that occur ``least`` times or more; others may share a hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _slices(batches):
+            grams = _Grams(part.column("text"), known)
+            grams.grow()
+            _, first, n = np.unique(grams.same, return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(grams.hashes(grams.at[first]).view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
+
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
+
+
+def _add_known(known: np.ndarray, hashes: DataFrame) -> np.ndarray:
+    """The bit table with phrases of these hashes added; at most KNOWN_BITS bits come to the driver."""
+    place = F.col("hash").bitwiseAND(KNOWN_BITS - 1) + 1
+    rows = hashes.select(place.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     known, width = known.copy(), _ROW_BITS // 8
     for r in rows:
@@ -132,7 +149,7 @@ def _add_known(known: np.ndarray, phrases: DataFrame) -> np.ndarray:
 
 
 def _runs(texts: DataFrame, known: np.ndarray) -> DataFrame:
-    """(lang, text): the runs of three or more words in which each pair is known, one per line."""
+    """(lang, text): the runs of two or more words in which each pair is known, one per line."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches):
@@ -142,7 +159,6 @@ def _runs(texts: DataFrame, known: np.ndarray) -> DataFrame:
             edge = np.diff(np.r_[0, pair.astype(np.int8), 0])
             # A pair that starts the next piece is never known to the last word of this one.
             first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-            first, last = first[last > first + 1], last[last > first + 1]
             words, text = grams.words, grams.words.text.tobytes()
             runs = [text[a:b] for a, b in zip(words.start[first].tolist(), words.end[last].tolist())]
             cuts = np.searchsorted(first, words.first)
@@ -165,8 +181,9 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     for size in range(1, longest + 1):
         counts.append(checkpointed(count_phrases(texts, size, known, least)))
         if size < longest:
-            known = _add_known(known, counts[-1])
-        if size == 2 < longest:
+            known = _add_known(known, counts[-1].select(F.xxhash64("phrase").alias("hash")))
+        if size == 1 < longest:
+            known = _add_known(known, _pair_hashes(texts, known, least))
             folder = new_output_dir(spark, "frequent-runs")
             _runs(texts, known).write.parquet(folder)
             texts = spark.read.parquet(folder)

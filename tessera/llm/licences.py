@@ -74,21 +74,17 @@ STATEMENTS = [
 ]
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
+_NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _SMALL), F.lit(_WORD), F.lit(0))
+    return F.array_remove(F.split(F.translate(text, _CAPITALS, _SMALL), _NO_WORD), "")
 
 
 def _runs(words: Column, size: int) -> Column:
-    """(at, size, run, hash) of every run of ``size`` words."""
-    def run(i: Column) -> Column:
-        text = F.array_join(F.slice(words, i + 1, size), " ")
-        return F.struct(i.alias("at"), F.lit(size).alias("size"), text.alias("run"), F.xxhash64(text).alias("hash"))
-
-    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(0), F.size(words) - size), run)).otherwise(
-        F.array().cast("array<struct<at:int,size:int,run:string,hash:bigint>>"))
+    """(at, run) of the ``size`` words from each word on; fewer at the end."""
+    return F.transform(words, lambda word, i: F.struct(
+        i.alias("at"), F.concat_ws(" ", word, *[F.get(words, i + k) for k in range(1, size)]).alias("run")))
 
 
 def _templates(spark: SparkSession, statements: list[Statement]) -> DataFrame:
@@ -96,8 +92,10 @@ def _templates(spark: SparkSession, statements: list[Statement]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(i).alias("statement"), F.lit(s.label).alias("label"), F.lit(s.text).alias("text"))
                      for i, s in enumerate(statements)])
     table = spark.range(1).select(F.inline(rows)).withColumn("words", _words(F.col("text"))).withColumn("length", F.size("words"))
+    table = table.withColumn("size", F.when(F.col("length") < LONG, SHORT_RUN).otherwise(LONG_RUN))
     runs = F.when(F.col("length") < LONG, _runs(F.col("words"), SHORT_RUN)).otherwise(_runs(F.col("words"), LONG_RUN))
-    return table.select("statement", "label", "length", F.inline(runs)).withColumnRenamed("at", "place")
+    runs = table.select("statement", "label", "length", "size", F.inline(runs)).withColumnRenamed("at", "place")
+    return runs.where(F.col("place") <= F.col("length") - F.col("size")).withColumn("hash", F.xxhash64("run"))
 
 
 def find_licences(docs: DataFrame, statements: list[Statement] = STATEMENTS) -> DataFrame:
@@ -112,11 +110,11 @@ def find_licences(docs: DataFrame, statements: list[Statement] = STATEMENTS) ->
     # Copies of a row have the same result, so they can share one key.
     document = ["doc_id", "text_hash", "n_chars", "n_words"]
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.length(text).alias("n_chars"), _words(text).alias("words"))
-    marker = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("size"), F.lit("").alias("run"), F.lit(0).cast("long").alias("hash")))
+    marker = F.array(F.struct(F.lit(-1).alias("at"), F.lit("").alias("run")))
     runs = texts.withColumn("n_words", F.size("words")).select(
-        *document, F.inline(F.concat(marker, _runs(F.col("words"), SHORT_RUN), _runs(F.col("words"), LONG_RUN))))
+        *document, F.inline(F.concat(marker, _runs(F.col("words"), SHORT_RUN), _runs(F.col("words"), LONG_RUN)))).withColumn("hash", F.xxhash64("run"))
     # The marker keeps a row for documents without any match.
-    votes = runs.join(F.broadcast(_templates(docs.sparkSession, statements)), ["hash", "run", "size"], "left").where(
+    votes = runs.join(F.broadcast(_templates(docs.sparkSession, statements)), ["hash", "run"], "left").where(
         F.col("statement").isNotNull() | (F.col("at") == -1))
     # What belongs to a document meets once; all further steps keep this partitioning.
     votes = votes.select(*document, "statement", "label", "length", "size", "at", "place").repartition("doc_id", "text_hash")
