@@ -25,8 +25,9 @@ from .words import slices
 VERSION = b"WARC/1.1\r\n"
 #: No part of it repeats its beginning, so a reader cannot miss it where one buffer ends and the next begins.
 BOUNDARY = "WARC/1.1\r\n"
-SEGMENT_BYTES = 1 << 20
-CHUNK_BYTES = 1 << 16
+#: Ordinary long pages take several segments.
+SEGMENT_BYTES = 16 << 10
+CHUNK_BYTES = 8 << 10
 LEAST_REVISIT_BYTES = 1000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _SPLIT_VERSION = re.compile(rb"(?<=WARC)(?=/1\.1\r\n)")

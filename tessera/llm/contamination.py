@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .words import SpanHashes, Words, letters_and_digits, slices
+from .words import Words, letters_and_digits, slices
 
 BLOCK_CHARS = 16 << 20
 _CANDIDATES = 1 << 20
@@ -31,8 +31,8 @@ class Phrases:
 
     def __init__(self, item_ids: list[int | None], texts: list[str | None], size: int):
         words = Words(pa.array(texts, pa.large_string()), letters_and_digits(), lower=True)
-        terms = SpanHashes(words).of(1)
-        self.vocabulary, numbers = np.unique(terms, return_inverse=True)
+        numbers, distinct = words.numbered()
+        self.vocabulary = {word: i for i, word in enumerate(distinct)}
         counts = words.counts
         per_item = np.where(counts == 0, 0, np.maximum(1, counts - size + 1))
         item = np.repeat(np.arange(len(counts)), per_item)
@@ -52,11 +52,11 @@ class Phrases:
 class Postings:
     """Ascending positions of each vocabulary term in the words of one slice of documents."""
 
-    def __init__(self, words: Words, vocabulary: np.ndarray):
-        hashes = SpanHashes(words).of(1)
-        at = np.minimum(np.searchsorted(vocabulary, hashes), max(0, len(vocabulary) - 1))
-        position = np.flatnonzero(vocabulary[at] == hashes) if len(vocabulary) else np.zeros(0, np.int64)
-        term = at[position] if len(position) else position
+    def __init__(self, words: Words, vocabulary: dict[bytes, int]):
+        numbers, distinct = words.numbered()
+        terms = np.fromiter((vocabulary.get(w, -1) for w in distinct), np.int64, len(distinct))[numbers]
+        position = np.flatnonzero(terms >= 0)
+        term = terms[position]
         order = np.argsort(term, kind="stable")
         self.position = position[order]
         self.first = np.searchsorted(term[order], np.arange(len(vocabulary) + 1))
@@ -73,9 +73,9 @@ class Postings:
                 & (found <= term * self._stride + np.minimum(position + slop, self._stride - 1)))
 
 
-def occurrences(words: Words, phrases: Phrases, slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def occurrences(words: Words, phrases: Phrases, slop: int = 0, index: Postings | None = None) -> tuple[np.ndarray, np.ndarray]:
     """(phrase, first word) of every match that lies within one document."""
-    index = Postings(words, phrases.vocabulary)
+    index = index or Postings(words, phrases.vocabulary)
     if not len(phrases.terms) or not len(index.position):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     frequency = np.where(phrases.terms >= 0, index.size[phrases.terms], np.iinfo(np.int64).max)
@@ -115,31 +115,34 @@ def _blocks(benchmark: DataFrame, size: int) -> Iterator[Phrases]:
         yield Phrases([r["item_id"] for r in rows], [r["text"] for r in rows], size)
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
-    """(doc_id, n_words, n_hit, item_ids): benchmark phrases found in each whole document.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0, near: int = 0) -> DataFrame:
+    """(doc_id, n_words, n_hit, item_ids, near_ids): benchmark phrases found in each whole document.
 
     Words are runs of ASCII letters (lower-cased), digits and non-ASCII characters. A phrase is
     ``size`` words in a row of a benchmark item; an item with fewer words is one phrase. ``n_hit``
     counts the document's words inside any match and ``item_ids`` lists the items with a match
-    (a null item_id is left out). Null and empty texts have no words; repeated documents keep a
-    row each; other columns are ignored.
+    (a null item_id is left out). ``near_ids`` lists those with a match in which each word may stand
+    up to ``near`` places away, exact ones included. Null and empty texts have no words; repeated
+    documents keep a row each; other columns are ignored.
     """
     is_word = letters_and_digits()
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = docs.select("doc_id", F.col("text").cast("string").alias("text"),
                         F.lit(None).cast("array<struct<first:int,last:int>>").alias("spans"),
-                        F.lit(None).cast("array<long>").alias("items"))
+                        F.lit(None).cast("array<long>").alias("items"), F.lit(None).cast("array<long>").alias("nearby"))
     for phrases in _blocks(benchmark, size):
 
         def look(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in slices(batch, "text"):
                     words = Words(part.column("text"), is_word, lower=True)
-                    phrase, start = occurrences(words, phrases, slop)
-                    yield _with_matches(part, words, phrases, phrase, start)
+                    index = Postings(words, phrases.vocabulary)
+                    exact = occurrences(words, phrases, slop, index)
+                    close = occurrences(words, phrases, near, index) if near > slop else exact
+                    yield _with_matches(part, words, phrases, exact, close)
 
         found = found.mapInArrow(
-            look, f"doc_id {kind}, text string, spans array<struct<first:int,last:int>>, items array<long>")
+            look, f"doc_id {kind}, text string, spans array<struct<first:int,last:int>>, items array<long>, nearby array<long>")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,11 +156,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = 10, sl
                 hit = np.cumsum(edge)[:len(words)] > 0
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array(words.counts, pa.int64()),
-                     pa.array(np.diff(np.r_[0, np.cumsum(hit)][words.first]), pa.int64()), part.column("items")],
-                    names=["doc_id", "n_words", "n_hit", "item_ids"])
+                     pa.array(np.diff(np.r_[0, np.cumsum(hit)][words.first]), pa.int64()), *part.columns[3:]],
+                    names=["doc_id", "n_words", "n_hit", "item_ids", "near_ids"])
 
-    counted = found.mapInArrow(count, f"doc_id {kind}, n_words long, n_hit long, item_ids array<long>")
-    return counted.withColumn("item_ids", F.array_distinct(F.coalesce("item_ids", F.array().cast("array<long>"))))
+    counted = found.mapInArrow(count, f"doc_id {kind}, n_words long, n_hit long, item_ids array<long>, near_ids array<long>")
+    none = F.array().cast("array<long>")
+    return counted.withColumns({c: F.array_distinct(F.coalesce(c, none)) for c in ("item_ids", "near_ids")})
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0) -> DataFrame:
@@ -176,32 +180,44 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, slo
     return docs
 
 
-def _with_matches(part: pa.RecordBatch, words: Words, phrases: Phrases,
-                  phrase: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    """The rows with this block's matches added to those of earlier blocks."""
-    spans, items = part.column("spans").to_pylist(), part.column("items").to_pylist()
+def _matches_by_document(words: Words, start: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(document, its matches in order of their first word), as indexes into ``start``."""
     document = np.searchsorted(words.first, start, side="right") - 1
     order = np.lexsort((start, document))
-    cuts = np.flatnonzero(np.r_[True, np.diff(document[order]) != 0]) if len(order) else order
-    for group in np.split(order, cuts[1:]) if len(order) else ():
-        d = int(document[group[0]])
+    if len(order):
+        for group in np.split(order, np.flatnonzero(np.diff(document[order])) + 1):
+            yield int(document[group[0]]), group
+
+
+def _with_matches(part: pa.RecordBatch, words: Words, phrases: Phrases, exact: tuple[np.ndarray, np.ndarray],
+                  close: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """The rows with this block's matches added to those of earlier blocks."""
+    spans, items, nearby = [part.column(c).to_pylist() for c in ("spans", "items", "nearby")]
+
+    def item_ids(phrase: np.ndarray) -> list[int]:
+        at = np.unique(np.concatenate([phrases.items[phrases.item_first[p]:phrases.item_first[p + 1]] for p in np.unique(phrase)]))
+        return [phrases.item_ids[i] for i in at if phrases.item_ids[i] is not None]
+
+    phrase, start = exact
+    for d, group in _matches_by_document(words, start):
         first = start[group] - words.first[d]
         last = np.maximum.accumulate(first + phrases.length[phrase[group]] - 1)
         apart = np.flatnonzero(np.r_[True, first[1:] > last[:-1] + 1])
         ends = last[np.r_[apart[1:] - 1, len(last) - 1]]
         spans[d] = (spans[d] or []) + [{"first": int(a), "last": int(b)} for a, b in zip(first[apart], ends)]
-        at = np.unique(np.concatenate([phrases.items[phrases.item_first[p]:phrases.item_first[p + 1]]
-                                       for p in np.unique(phrase[group])]))
-        items[d] = (items[d] or []) + [phrases.item_ids[i] for i in at if phrases.item_ids[i] is not None]
+        items[d] = (items[d] or []) + item_ids(phrase[group])
+    for d, group in _matches_by_document(words, close[1]):
+        nearby[d] = (nearby[d] or []) + item_ids(close[0][group])
     kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
-    return pa.record_batch([part.column("doc_id"), part.column("text"), pa.array(spans, kind),
-                            pa.array(items, pa.list_(pa.int64()))], names=["doc_id", "text", "spans", "items"])
+    return pa.record_batch([part.column("doc_id"), part.column("text"), pa.array(spans, kind), pa.array(items, pa.list_(pa.int64())),
+                            pa.array(nearby, pa.list_(pa.int64()))], names=["doc_id", "text", "spans", "items", "nearby"])
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: how many words lie in ten-word benchmark phrases, and of how many items."""
+    """Per document: how many words lie in ten-word benchmark phrases, of how many items, and items found with moved words."""
     found = find_contamination(spark.read.parquet(f"{folder}/documents.parquet"),
-                               spark.read.parquet(f"{folder}/benchmark.parquet"), size=10)
+                               spark.read.parquet(f"{folder}/benchmark.parquet"), size=10, near=2)
     names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_ids").cast("long").alias("n_near_items"), F.sort_array("near_ids").alias("near_ids"))

@@ -36,14 +36,14 @@ NAME_WORDS = {
     "signing": 0.6, "access": 0.5, "key": 0.5,
 }
 THRESHOLD = 0.6
-_NAME = re.compile(r"""([A-Za-z_][\w.-]*)["'\]]*[ \t]*\Z""", re.A)
+_NAME_SIGNS = "0123456789.-"
+_NAME_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz_" + _NAME_SIGNS
 #: A quoted literal up to its closing quote or the line's end, a name, or the place where a bare value starts.
 _VALUE = re.compile(r"""[:=>]*+[ \t]*+(?:(["'])((?:(?!\1)[^\n\\]|\\.)++)(\1?)|(?=([A-Za-z_][\w.]*)?))""", re.A)
 _BARE = re.compile(r"[^\s,;]*+")
 #: Code in place of a bare value: a name, a call or item of one, or a reference to a variable.
 _EXPRESSION = re.compile(r"[A-Za-z_.]+(?:[(\[]|\Z)|\$\{")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-_NAME_REACH = 120
 
 
 def name_score(name: str) -> float:
@@ -51,6 +51,12 @@ def name_score(name: str) -> float:
     return min(1.0, sum(NAME_WORDS.get(w.lower(), 0.0) for w in _WORDS.findall(name)))
 
 
+def _assigned_name(before: str) -> str:
+    """The name that ends ``before``, perhaps in quotes or brackets; empty if there is none."""
+    before = before.rstrip(" \t").rstrip("\"']")
+    return before[len(before.rstrip(_NAME_CHARS)):].lstrip(_NAME_SIGNS)
+
+
 def _looks_random(literal: str) -> bool:
     """Long enough, without blanks, and mixing letters with digits or signs, as generated values do."""
     return (len(literal) >= SHORTEST_VALUE and not re.search(r"\s", literal) and len(set(literal)) >= 6
@@ -67,15 +73,17 @@ def sensitive_literals(text: str, known: Container[tuple[int, int]] = ()) -> lis
     constants: dict[str, tuple[int, int]] = {}
     secrets: set[tuple[int, int]] = set()
     # Ends of the last secret, of the quoted literal around a sign, and of the last bare value.
-    after = close = stop = 0
+    after = close = stop = upto = 0
     for sign in re.finditer("[:=]", text):
+        # No name holds a sign, so it starts after the last one.
+        before, upto = upto, sign.end()
         if sign.start() < after:
             continue
-        name = _NAME.search(text, max(0, sign.start() - _NAME_REACH), sign.start())
+        name = _assigned_name(text[before:sign.start()])
         # Without a name the value is not looked at, so a long run of signs is read once.
         if not name:
             continue
-        score, limit = name_score(name[1]), close if sign.start() < close else len(text)
+        score, limit = name_score(name), close if sign.start() < close else len(text)
         value = _VALUE.match(text, sign.start() + 1, limit)
         nested = False
         if value[1]:
@@ -95,6 +103,8 @@ def sensitive_literals(text: str, known: Container[tuple[int, int]] = ()) -> lis
                 end -= 1
             span = start, end
             if start == end or _EXPRESSION.match(text, start, end):
+                # The name now holds something unknown.
+                constants.pop(name, None)
                 continue
             if score >= THRESHOLD:
                 after = end
@@ -102,7 +112,7 @@ def sensitive_literals(text: str, known: Container[tuple[int, int]] = ()) -> lis
                     score = 0.0
         # A value inside another bare one names no constant, so a long run of assignments is read once.
         if not nested:
-            constants[name[1]] = span
+            constants[name] = span
         if score >= THRESHOLD:
             secrets.add(span)
     return [s for s in sorted(secrets) if _looks_random(text[s[0]:s[1]])]

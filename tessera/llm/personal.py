@@ -71,13 +71,20 @@ KINDS = [
          lambda m: passes_luhn(_digits(m)), 0.7, "card|visa|credit|payment|karte|carte|tarjeta"),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(9, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", "", r"\b[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}\b", passes_mod97, 0.9, "iban|account|bank|konto"),
+    # Written together, or in groups of four.
+    Kind("iban", "", r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}+(?: [A-Z0-9]{1,3})?)\b",
+         lambda m: passes_mod97(F.replace(m, F.lit(" "), F.lit(""))), 0.9, "iban|account|bank|konto"),
     Kind("national", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.3, "ssn|social security|national id"),
 ]
 PATTERN_KINDS = ["email", "ip", "card", "phone"]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, matches: Column, kind: Kind, order: int) -> Column:
     """(start, rank, end, kind, score) of the matches that are valid and believed."""
     # What lies between matches gives their places: split and extract walk over the same matches.
@@ -86,7 +93,6 @@ def _spans(text: Column, matches: Column, kind: Kind, order: int) -> Column:
                        lambda m, b: F.struct(m.alias("m"), F.length(b).alias("gap"),
                                              F.lower(F.right(b, F.lit(CONTEXT_CHARS))).alias("near")))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
-
     def step(done: Column, s: Column) -> Column:
         start = done["upto"] + s["gap"]
         end = start + F.length(s["m"])
@@ -97,7 +103,19 @@ def _spans(text: Column, matches: Column, kind: Kind, order: int) -> Column:
         return F.struct(end.alias("upto"),
                         F.when(good, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("upto"), empty.alias("spans")), step, lambda d: d["spans"])
+    # Matches go through in about as many blocks as a block has matches: one growing array would be copied at each.
+    block = F.ceil(F.sqrt(F.size(matches))).cast("int")
+
+    def begins(blocks: Column) -> Column:
+        lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, s: n + s["gap"] + F.length(s["m"])))
+        return F.aggregate(lengths, F.array(F.lit(0)), lambda upto, n: F.concat(upto, F.array(F.element_at(upto, -1) + n)))
+
+    def found(blocks: Column) -> Column:
+        return F.flatten(F.zip_with(blocks, F.slice(begins(blocks), 1, F.size(blocks)), lambda b, begin: F.aggregate(
+            b, F.struct(begin.alias("upto"), empty.alias("spans")), step, lambda d: d["spans"])))
+
+    return _once(steps, lambda steps: _once(
+        F.transform(F.sequence(F.lit(1), F.size(steps), block), lambda first: F.slice(steps, first, block)), found))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

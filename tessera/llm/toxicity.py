@@ -28,11 +28,11 @@ from ..session import checkpointed
 from .words import Words, letters_and_digits, slices, word_hashes
 
 TRAINING_DOCS = 20_000
-WORD_BITS = 16
+WORD_BITS = 17
 BEGINNING_BYTES = 5
 FOLDS = 2
 PENALTY = 0.0002
-ITERATIONS = 12
+ITERATIONS = 30
 _TASKS = 6
 THRESHOLD = 0.35
 #: Order of the categories: whether a text is of low quality tells something about the next one.

@@ -34,6 +34,16 @@ def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
+def test_windows_of_different_words_never_match(spark):
+    # Long words that differ only in their order of letters.
+    first, second = "ab" * 512, "ba" * 512
+    rest = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{first} {rest}"), (2, f"{second} {rest}")], "doc_id long, text string")
+    assert [r.n_removed for r in substrings.remove_repeats(docs).collect()] == [0, 0]
+    items = spark.createDataFrame([(9, first)], "item_id long, text string")
+    assert {r.doc_id: r.n_hit for r in contamination.find_contamination(docs, items).collect()} == {1: 1, 2: 0}
+
+
 def test_repeated_windows_are_removed(docs):
     rows = [(r.doc_id, re.findall(PLAIN, r.text or "")) for r in docs.collect()]
     rank = {None: 1 << 62}
@@ -150,6 +160,8 @@ def test_proximity_match(spark):
     for slop, found in ((0, {1}), (1, {1, 2})):
         rows = contamination.find_contamination(docs, items, slop=slop).collect()
         assert {r.doc_id for r in rows if r.item_ids} == found
+    rows = contamination.find_contamination(docs, items, near=1).collect()
+    assert {r.doc_id for r in rows if r.item_ids} == {1} and {r.doc_id for r in rows if r.near_ids} == {1, 2}
 
 
 def test_secrets_follow_constants():
@@ -163,6 +175,15 @@ def test_secrets_follow_constants():
     assert credentials.find_secrets("Title " + "=" * 1_000_000) == []
 
 
+def test_long_names_and_replaced_constants():
+    # Credentials made up for the test.
+    text = f'password.{"part." * 60}value = "Zx9-Qw8-Rt7-Yu6"'
+    assert [text[a:b] for a, b, _ in credentials.find_secrets(text)] == ["Zx9-Qw8-Rt7-Yu6"]
+    assert credentials.find_secrets('K = "public-id-1234x"\nK = load(x)\nauth_token = K\n') == []
+    # A long run of letters before a sign is read once.
+    assert credentials.find_secrets("z" * 1_000_000 + "=" + "y-" * 500_000 + ":") == []
+
+
 def test_secrets_in_configuration_syntax():
     # Credentials made up for the test.
     text = ("AWS_SECRET_ACCESS_KEY=wJx7Qk2mFEMI/K7MDENG\ndb_pwd: Xk29-fjs8Qm41\nauth=Qm41+Xk29/fjs8; x=1\n"
@@ -203,6 +224,34 @@ def test_personal_data(spark):
     assert found.select(span_list(found.spans).alias("s")).where("s like 'email:6:%'").count() == 1
 
 
+def test_personal_data_at_every_place(spark):
+    # Addresses and numbers made up for the test; only checksums are real.
+    pick = random.Random(7)
+    parts = ["a.b@x.org", "@", "10.0.0.25", "300.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999",
+             "+12", "x", "é", "  ", "\n", "7" * 25, "5500005555555559"]
+    texts = ["".join(pick.choice(parts) + pick.choice(["", " ", ", "]) for _ in range(pick.choice([3, 30, 400]))) for _ in range(120)]
+    texts.append("a.b@x.org " * 40_000)
+
+    def luhn(digits):
+        return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(text):
+        return re.sub("[^0-9]", "", text)
+
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    expected = {i: [(name, m.start(), m.end()) for name, pattern, valid in kinds for m in re.finditer(pattern, text) if valid(m[0])]
+                for i, text in enumerate(texts)}
+    found = personal.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    names = [k[0] for k in kinds]
+    assert {r.doc_id: sorted((s.kind, s.start, s.end) for s in r.spans if s.kind in names) for r in found} == {
+        i: sorted(spans) for i, spans in expected.items()}
+    printed = spark.createDataFrame([(1, "IBAN GB82 WEST 1234 5698 7654 32, GB83 WEST 1234 5698 7654 32")], "doc_id long, text string")
+    assert [(s.kind, s.start, s.end) for s in personal.find_personal_data(printed).first().spans] == [("iban", 5, 32)]
+
+
 def test_mix_follows_targets(spark):
     rows = [(i, "w " * (i % 50), f"s{i % 3}" if i % 10 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, source string")
