@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpointed
 from ..sources.settings import Settings
-from .metrics import count_genes, experiment_metrics, experiments, kept_tiles, signal_from_tiles
+from .metrics import experiments, kept_tiles, signal_from_tiles
 from .reference_common import CONFIG_CTE, KEPT
 
 TILE = ["experiment_id", "tile_x", "tile_y"]
@@ -118,24 +118,25 @@ class RegionPlan:
 
     def areas(self, experiment_ids: DataFrame) -> DataFrame:
         """Area of each region per experiment; only transcripts_area without a stain image."""
-        area = F.lit(self.settings.params.tile_area)
-        per_region = self.classification().groupBy("experiment_id").agg(*[
-            F.sum(F.when(F.col("region") == r, F.lit(1)).otherwise(F.lit(0))).alias(r) for r in REGIONS])
         imaged = self.imaged.select("experiment_id", F.lit(True).alias("imaged"))
-        joined = (experiment_ids.join(per_region, "experiment_id", "left")
-                  .join(imaged, "experiment_id", "left"))
-        has_image = F.col("imaged").isNotNull()
+        return areas_of(self.classification(), experiment_ids.join(imaged, "experiment_id", "left"), ["experiment_id"],
+                        self.settings)
 
-        def region_area(r: str):
-            return (F.coalesce(F.col(r), F.lit(0)) * area).cast("double")
 
-        out = joined.select(
-            "experiment_id",
-            region_area("transcripts").alias("transcripts_area"),
-            *[F.when(has_image, region_area(r)).alias(f"{r}_area") for r in ("detachment", "ventricle", "damage")],
-        )
-        total = F.col("transcripts_area") + F.col("detachment_area") + F.col("ventricle_area") + F.col("damage_area")
-        return out.withColumn("total_area", total)
+def areas_of(classified: DataFrame, wanted: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+    """Area of each region for the rows of ``wanted`` (``keys`` and ``imaged``), from classified tiles."""
+    area = F.lit(settings.params.tile_area)
+    per_region = classified.groupBy(*keys).agg(*[F.count_if(F.col("region") == r).alias(r) for r in REGIONS])
+    has_image = F.coalesce(F.col("imaged"), F.lit(False))
+
+    def region_area(r: str):
+        return (F.coalesce(F.col(r), F.lit(0)) * area).cast("double")
+
+    out = wanted.join(per_region, keys, "left").select(
+        *keys, region_area("transcripts").alias("transcripts_area"),
+        *[F.when(has_image, region_area(r)).alias(f"{r}_area") for r in ("detachment", "ventricle", "damage")])
+    total = F.col("transcripts_area") + F.col("detachment_area") + F.col("ventricle_area") + F.col("damage_area")
+    return out.withColumn("total_area", total)
 
 
 def percents(areas: DataFrame) -> DataFrame:
@@ -159,14 +160,8 @@ def region_percents(transcripts: DataFrame, stain_rows: DataFrame, settings: Set
         "experiment_id", "transcripts_percent", "detachment_percent", "ventricle_percent", "damage_percent")
 
 
-def experiment_qc(transcripts: DataFrame, stain_rows: DataFrame, settings: Settings,
-                  tiles: DataFrame | None = None) -> DataFrame:
-    """Molecule metrics and region areas and percents, one row per experiment."""
-    tiles = tiles if tiles is not None else kept_tiles(transcripts, settings)
-    genes = checkpointed(count_genes(transcripts, settings))
-    metrics = experiment_metrics(genes, tiles, settings)
-    plan = RegionPlan(tiles, stain_tiles(stain_rows, settings), stained_experiments(stain_rows), settings)
-    areas = plan.areas(genes.select("experiment_id"))
+def with_regions(metrics: DataFrame, areas: DataFrame) -> DataFrame:
+    """Molecule metrics with the region areas and percents of each experiment that has any."""
     return (metrics.join(areas.drop("transcripts_area"), "experiment_id", "left")
             .join(percents(areas), "experiment_id", "left"))
 

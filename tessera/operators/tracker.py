@@ -155,6 +155,17 @@ def tracker_upsert(tracker: DataFrame, records: DataFrame) -> DataFrame:
     return positioned.select("position", *TRACKER_COLUMNS)
 
 
+def merge_changes(tracker: DataFrame, records: DataFrame) -> tuple[int, int]:
+    """How many lines merging ``records`` appends, and how many empty cells of present lines it fills."""
+    data = [c for c in RECORD_COLUMNS if c != "barcode"]
+    present = first_lines(tracker).select("barcode", "line_no", F.struct(*data).alias("old"))
+    cells = [(F.col("old")[c].isNull() & F.col(c).isNotNull()).cast("long") for c in data]
+    counted = merged_records(records).join(present, "barcode", "left").agg(
+        F.count_if(F.col("line_no").isNull()), F.sum(F.when(F.col("line_no").isNotNull(), sum(cells))))
+    appended, filled = counted.first()
+    return appended, filled or 0
+
+
 def write_tracker(tracker: DataFrame, location: str) -> DataFrame:
     """Write a full tracker (position plus all columns) as Parquet and read it back."""
     tracker.write.mode("errorifexists").parquet(location)
@@ -324,13 +335,14 @@ def tracker_update_column(tracker: DataFrame, corrections: DataFrame) -> tuple[D
     return outcome.drop("value"), corrected
 
 
-def export_csv(tracker: DataFrame, location: str) -> None:
-    """Write a typed tracker as one CSV file with a header, in line order.
+def export_csv(tracker: DataFrame, location: str, parts: int = 1) -> None:
+    """Write a typed tracker as CSV with a header, in line order.
 
-    The tracker holds one line per experiment run, so a single ordered writer is
-    cheap; blank cells are written empty and dates as yyyy-MM-dd.
+    One file by default; more ``parts`` are written side by side, in the order of their names. Blank
+    cells are written empty and dates as yyyy-MM-dd.
     """
-    (tracker.repartition(1).sortWithinPartitions("line_no").select(*TRACKER_COLUMNS)
+    ordered = tracker.repartition(1) if parts == 1 else tracker.repartitionByRange(parts, "line_no")
+    (ordered.sortWithinPartitions("line_no").select(*TRACKER_COLUMNS)
      .write.mode("errorifexists")
      .option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -340,7 +352,7 @@ def export_csv(tracker: DataFrame, location: str) -> None:
 def import_csv(spark, location: str) -> DataFrame:
     """Read a tracker CSV back as typed lines numbered 1..n in file order."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in TRACKER_COLUMNS])
-    text = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+    text = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").option("multiLine", True)
             .option("nullValue", "").option("escape", '"').csv(location)
             .withColumn("__file_order", F.struct(F.input_file_name(), F.monotonically_increasing_id())))
     numbered = row_positions(text, [F.col("__file_order")], out="line_no").drop("__file_order")

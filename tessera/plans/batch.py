@@ -3,8 +3,9 @@
 Order of work:
 
 1. Check that the tracker exists, before any metric is computed.
-2. Build the catalog and a status per request (bundle listed, molecules present).
-3. Compute molecule metrics and, for requests that ask for them, tissue regions.
+2. Build the catalog, count genes and give each request a status (bundle listed, molecules present).
+3. Compute molecule metrics and, for requests that ask for them, tissue regions. A run with a mask
+   store classifies only experiments whose stored mask is missing, outdated or forced anew.
 4. Assemble one record per successful request and merge the records into the
    tracker (fill-only), writing the merged tracker to a new location.
 5. Write manifests per barcode folder and the report tables.
@@ -29,16 +30,20 @@ from ..operators import tracker as trk
 from ..session import checkpointed, new_output_dir, path_exists
 from ..sources.settings import Settings, load_settings
 from ..sources.tables import BatchInputs
+from . import masks
 
 REGION_COLUMNS = ["damage_area", "detachment_area", "ventricle_area", "total_area", "damage_percent",
                   "transcripts_percent", "detachment_percent", "ventricle_percent"]
 
 
-def request_status(catalog: DataFrame, bundle_files: DataFrame, transcripts: DataFrame) -> DataFrame:
-    """'ok', or 'failed' with 'no_bundle' / 'no_transcripts', per request; flags barcode collisions."""
+def request_status(catalog: DataFrame, bundle_files: DataFrame, molecules: DataFrame) -> DataFrame:
+    """'ok', or 'failed' with 'no_bundle' / 'no_transcripts', per request; flags barcode collisions.
+
+    ``molecules`` is any table that names each experiment with molecules, such as its gene counts.
+    """
     folders = cat.listed_folders(bundle_files).select(F.col("folder").alias("experiment_path"),
                                                       F.lit(True).alias("__listed"))
-    present = met.experiments(transcripts).select("experiment_id", F.lit(True).alias("__molecules"))
+    present = met.experiments(molecules).select("experiment_id", F.lit(True).alias("__molecules"))
     collisions = cat.barcode_collisions(catalog).select("barcode", F.lit(True).alias("__collision"))
     joined = (catalog.join(folders, "experiment_path", "left")
               .join(present, "experiment_id", "left")
@@ -69,15 +74,22 @@ def assemble_records(catalog: DataFrame, status: DataFrame, qc: DataFrame, setti
     )
 
 
-def experiment_metrics(transcripts: DataFrame, stain_rows: DataFrame, wanted: DataFrame, regions_wanted: DataFrame,
-                       settings: Settings) -> DataFrame:
-    """Metrics of the experiments in ``wanted`` that have molecules; regions for those in ``regions_wanted``."""
+def wanted_tiles(transcripts: DataFrame, wanted: DataFrame, settings: Settings) -> DataFrame:
+    """Tiles of the experiments in ``wanted``, checkpointed."""
     # Copies are removed over all molecules, spread by molecule, before experiments are picked: picking
     # first would leave a large experiment in one task.
-    tiles = checkpointed(met.kept_tiles(transcripts, settings).join(wanted, "experiment_id", "left_semi"))
+    return checkpointed(met.kept_tiles(transcripts, settings).join(wanted, "experiment_id", "left_semi"))
+
+
+def experiment_metrics(transcripts: DataFrame, stain_rows: DataFrame, wanted: DataFrame, regions_wanted: DataFrame,
+                       settings: Settings, genes: DataFrame | None = None) -> DataFrame:
+    """Metrics of the experiments in ``wanted`` that have molecules; regions for those in ``regions_wanted``."""
+    tiles = wanted_tiles(transcripts, wanted, settings)
+    genes = genes if genes is not None else checkpointed(met.count_genes(transcripts, settings))
     stain_rows = stain_rows.join(regions_wanted, "experiment_id", "left_semi")
-    return (reg.experiment_qc(transcripts, stain_rows, settings, tiles=tiles)
-            .join(wanted, "experiment_id", "left_semi"))
+    plan = reg.RegionPlan(tiles, reg.stain_tiles(stain_rows, settings), reg.stained_experiments(stain_rows), settings)
+    return reg.with_regions(met.experiment_metrics(genes, tiles, settings), plan.areas(genes.select("experiment_id"))).join(
+        wanted, "experiment_id", "left_semi")
 
 
 RECORD_OUTPUT = ["request_id"] + trk.RECORD_COLUMNS
@@ -99,14 +111,18 @@ class QCRun:
     experiment_id: str | None = None
     # A tracker other than the inputs' own, such as the one that the last run merged.
     tracker_path: str | None = None
+    # Folder of region masks kept between runs; without one, regions are computed anew.
+    mask_store: str | None = None
+    # What a run with a store decided about each request's mask; set once metrics are computed.
+    mask_actions: DataFrame | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, requests: DataFrame | None = None,
-             tracker_path: str | None = None) -> "QCRun":
+             tracker_path: str | None = None, mask_store: str | None = None) -> "QCRun":
         inputs = BatchInputs(spark, folder)
         settings = load_settings(inputs.settings_files)
         return cls(spark, inputs, settings, requests if requests is not None else inputs.requests,
-                   tracker_path=tracker_path)
+                   tracker_path=tracker_path, mask_store=mask_store)
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, inputs, settings: Settings | None = None) -> "QCRun":
@@ -131,23 +147,35 @@ class QCRun:
             return self.inputs.transcripts
         return self.inputs.transcripts.where(F.col("experiment_id") == self.experiment_id)
 
+    def genes(self) -> DataFrame:
+        """Gene count of every experiment with molecules, computed once per run."""
+        if not hasattr(self, "_genes"):
+            self._genes = checkpointed(met.count_genes(self.molecules(), self.settings))
+        return self._genes
+
     def status(self) -> DataFrame:
-        """Status of every request, computed once per run: it scans the molecule table's ids."""
+        """Status of every request, computed once per run."""
         if not hasattr(self, "_status"):
             if self.status_table is not None:
                 self._status = self.status_table.join(self.requests.select("request_id"), "request_id", "left_semi")
             else:
                 self._status = checkpointed(
-                    request_status(self.catalog(), self.inputs.bundle_files, self.molecules()))
+                    request_status(self.catalog(), self.inputs.bundle_files, self.genes()))
         return self._status
 
     def experiment_qc(self) -> DataFrame:
         """Metrics of the requested experiments; regions only where a request asks for them."""
         if self.qc_table is not None:
             return self.qc_table
-        regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
         wanted = self.catalog().select("experiment_id").distinct()
-        return experiment_metrics(self.molecules(), self.inputs.stain_rows, wanted, regions_wanted, self.settings)
+        if self.mask_store is not None:
+            tiles = wanted_tiles(self.molecules(), wanted, self.settings)
+            self.mask_actions = masks.refresh(self, self.mask_store, tiles)
+            return reg.with_regions(met.experiment_metrics(self.genes(), tiles, self.settings).join(wanted, "experiment_id", "left_semi"),
+                                    masks.stored_areas(self.spark, self.mask_store, self.settings))
+        regions_wanted = self.catalog().where(F.col("pixel_classification")).select("experiment_id").distinct()
+        return experiment_metrics(self.molecules(), self.inputs.stain_rows, wanted, regions_wanted, self.settings,
+                                  self.genes())
 
     def records(self) -> DataFrame:
         """Assembled records, checkpointed: every output of the run reads them."""

@@ -51,29 +51,19 @@ def successive_runs(run: QCRun, folder: str) -> DataFrame:
                                                             "request_id", "left")
               .where(F.col("run_month").isNotNull()).groupBy("run_month").agg(F.count("record").alias("records"))
               .orderBy("run_month").collect())
+    parts = int(run.spark.conf.get("spark.sql.shuffle.partitions"))
     saved = f"{folder}/start.csv"
-    trk.export_csv(run.tracker(), saved)
+    trk.export_csv(run.tracker(), saved, parts)
     before = trk.open_tracker(run.spark, saved)
     lines, changes = before.count(), []
     for start, n_records in months:
         new = records.where(F.col("run_month") == start).drop("run_month")
-        appended, filled = _changes(before, new)
+        appended, filled = trk.merge_changes(before, new)
         saved = f"{folder}/{start:%Y-%m}.csv"
-        trk.export_csv(trk.tracker_upsert(before, new).withColumnRenamed("position", "line_no"), saved)
+        trk.export_csv(trk.tracker_upsert(before, new).withColumnRenamed("position", "line_no"), saved, parts)
         before = trk.open_tracker(run.spark, saved)
         kept = before.count()
         changes.append((start, n_records, appended, filled, lines + appended - kept, kept))
         lines = kept
     return run.spark.createDataFrame(
         changes, "run_month date, records long, appended long, filled long, dropped long, tracker_lines long")
-
-
-def _changes(tracker: DataFrame, records: DataFrame) -> tuple[int, int]:
-    """How many lines merging ``records`` appends, and how many empty cells of present lines it fills."""
-    data = [c for c in trk.RECORD_COLUMNS if c != "barcode"]
-    present = trk.first_lines(tracker).select("barcode", "line_no", F.struct(*data).alias("old"))
-    cells = [(F.col("old")[c].isNull() & F.col(c).isNotNull()).cast("long") for c in data]
-    counted = trk.merged_records(records).join(present, "barcode", "left").agg(
-        F.count_if(F.col("line_no").isNull()), F.sum(F.when(F.col("line_no").isNotNull(), sum(cells))))
-    appended, filled = counted.first()
-    return appended, filled or 0

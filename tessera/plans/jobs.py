@@ -7,6 +7,8 @@ users who hold DataFrames already can call the operators directly.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ from ..sources import run_summaries as rs
 from ..sources.settings import load_settings, scan_lookups as scan_lookup_tables
 from ..sources.tables import BatchInputs
 from ..session import checkpointed, new_output_dir, path_exists
-from . import history
+from . import history, masks, publish, shared_tracker
 from .batch import QCRun, RECORD_OUTPUT, manifests_write
-from .masks import mask_regions
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -114,9 +115,14 @@ def late_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_masks(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each request computes, reuses or skips region masks."""
-    inputs, settings = _inputs(spark, folder)
-    return cat.refresh_masks(inputs.requests, inputs.bundle_files, settings)
+    """Whether each request computes, reuses or skips region masks; computes and stores those that are due."""
+    run = QCRun.open(spark, folder)
+    actions = checkpointed(cat.refresh_masks(run.requests, run.inputs.bundle_files, run.settings))
+    due = run.requests.join(actions.where("action = 'compute'"), "request_id", "left_semi")
+    due = due.join(run.genes(), "experiment_id", "left_semi").select("experiment_id", "request_id")
+    masks.store_masks(run, new_output_dir(spark, "region_masks"), f"{time.time_ns():020d}", due,
+                      masks.file_times(run.requests, run.inputs.bundle_files, run.settings))
+    return actions
 
 
 def run_summary_issues(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,12 +451,13 @@ def qc_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- whole runs ------------------------------------------------------------------------
 
-def qc_run_batch(spark: SparkSession, folder: str, tracker_path: str | None = None) -> DataFrame:
+def qc_run_batch(spark: SparkSession, folder: str, tracker_path: str | None = None, mask_store: str | None = None) -> DataFrame:
     """Run QC for every request; writes tracker, manifests and reports, returns a status per request.
 
-    ``tracker_path`` names a tracker to continue from (a CSV file or an earlier run's merged tracker).
+    ``tracker_path`` names a tracker to continue from (a CSV file or an earlier run's merged tracker),
+    ``mask_store`` a folder of region masks kept between runs.
     """
-    run = QCRun.open(spark, folder, tracker_path=tracker_path)
+    run = QCRun.open(spark, folder, tracker_path=tracker_path, mask_store=mask_store)
     run.require_tracker()
     return run.run(new_output_dir(spark, "qc_run"))
 
@@ -477,6 +484,17 @@ def qc_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
     return history.successive_runs(QCRun.open(spark, folder), new_output_dir(spark, "successive_runs"))
 
 
+def qc_parallel_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """A QC run for each instrument, all at the same time, merging into one shared tracker."""
+    return shared_tracker.parallel_runs(QCRun.open(spark, folder), new_output_dir(spark, "shared_tracker"))
+
+
+def publish_experiment_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each experiment's paths, metadata, distributions and region masks in its own folder."""
+    run = QCRun.open(spark, folder, mask_store=new_output_dir(spark, "region_masks"))
+    return publish.publish(run, new_output_dir(spark, "published"))
+
+
 def recompute_history(spark: SparkSession, folder: str) -> DataFrame:
     """Tracker lines of other engine versions, computed anew where their molecules still exist."""
     updated = history.recompute_history(QCRun.open(spark, folder), new_output_dir(spark, "recomputed_tracker"))
@@ -487,7 +505,7 @@ def recompute_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def reuse_region_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Region masks of the requests, each experiment classified once and its stored mask reused."""
-    return mask_regions(QCRun.open(spark, folder), new_output_dir(spark, "region_masks"))
+    return masks.mask_regions(QCRun.open(spark, folder), new_output_dir(spark, "region_masks"))
 
 
 def write_manifests(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -73,6 +74,57 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory())
 
 
+def child_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly under ``path`` (none when it does not exist), sorted."""
+    hadoop_path, fs = _file_system(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isFile())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    hadoop_path, fs = _file_system(spark, path)
+    stream = fs.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_if_absent(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with all its text at once; False, and no change, if it exists already.
+
+    The text is written beside it first. A local file is then linked and any other renamed without
+    overwriting, of which only one of several writers can succeed.
+    """
+    target, fs = _file_system(spark, path)
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    local = fs.getScheme() == "file"
+    try:
+        if local:
+            def file(p):
+                return jvm.java.io.File(fs.makeQualified(p).toUri().getPath()).toPath()
+            jvm.java.nio.file.Files.createLink(file(target), file(draft))
+        else:
+            none = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+                target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+            context.rename(fs.makeQualified(draft), fs.makeQualified(target), none)
+        return True
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    finally:
+        if fs.exists(draft):
+            fs.delete(draft, False)
+
+
 def completed_attempt(spark: SparkSession, step: str) -> str | None:
     """The first attempt folder of ``step`` whose write finished (``_SUCCESS``), if any."""
     for name in child_folders(spark, step):

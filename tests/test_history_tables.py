@@ -71,7 +71,7 @@ def test_successive_runs_continue(spark, odd_tables):
     month = F.trunc("submitted_at", "month") == F.lit(rows[-1].run_month)
     new = run.records().join(run.requests.where(month).select("request_id"), "request_id", "left_semi")
     # Merging the last month's records once more changes nothing.
-    assert history._changes(last, new) == (0, 0)
+    assert trk.merge_changes(last, new) == (0, 0)
 
 
 def test_csv_tracker_keeps_odd_text(spark):
