@@ -225,9 +225,10 @@ def refresh_masks(requests: DataFrame, bundle_files: DataFrame, settings: Settin
 
 def unrequested_bundles(transcripts: DataFrame, requests: DataFrame, tracker: DataFrame) -> DataFrame:
     """Bundles with molecules that no request names, with their barcode and tracker presence."""
-    molecules = (transcripts.select("experiment_id", "transcript_id")
-                 .join(requests.select("experiment_id"), "experiment_id", "left_anti")
-                 .groupBy("experiment_id").agg(F.count_distinct("transcript_id").alias("raw_count")))
+    # Counted before experiments are picked: picking first could leave a large one in one task.
+    molecules = (transcripts.select("experiment_id", "transcript_id").distinct()
+                 .groupBy("experiment_id").agg(F.count("transcript_id").alias("raw_count"))
+                 .join(requests.select("experiment_id"), "experiment_id", "left_anti"))
     known = tracker.select("barcode").distinct().select("barcode", F.lit(True).alias("in_tracker"))
     return (molecules.withColumn("barcode", barcode_from_id(F.col("experiment_id")))
             .join(known, "barcode", "left")

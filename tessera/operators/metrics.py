@@ -40,17 +40,21 @@ def low_quality(settings: Settings) -> Column:
     return qv.isNull() | F.isnan(qv) | (qv < F.lit(settings.params.min_quality))
 
 
-def keep_condition(settings: Settings) -> Column:
-    """The QC test of one molecule: quality, position and not a control probe."""
+def measured_condition(settings: Settings) -> Column:
+    """Whether a molecule's quality and position pass QC, a control probe's too."""
     return (
         F.col("qv").isNotNull() & (F.col("qv") >= F.lit(settings.params.min_quality))
         & ~F.isnan(F.col("qv"))
         & F.col("x_location").isNotNull() & F.col("y_location").isNotNull()
         & ~F.isnan(F.col("x_location")) & ~F.isnan(F.col("y_location"))
-        & ~is_control(F.col("feature_name"), settings.control_prefixes)
     )
 
 
+def keep_condition(settings: Settings) -> Column:
+    """The QC test of one molecule: quality, position and not a control probe."""
+    return measured_condition(settings) & ~is_control(F.col("feature_name"), settings.control_prefixes)
+
+
 def tile_of(coord: str, settings: Settings) -> Column:
     return F.floor(F.col(coord) / F.lit(settings.params.tile_um)).cast("long")
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..operators import cells
 from ..operators import components as comp
 from ..operators import fields
 from ..operators import instruments
@@ -484,6 +485,24 @@ def qc_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
     return history.successive_runs(QCRun.open(spark, folder), new_output_dir(spark, "successive_runs"))
 
 
+def qc_changed_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """QC redone for experiments whose files changed after their last request."""
+    return history.changed_bundles(QCRun.open(spark, folder), new_output_dir(spark, "renewed_tracker"),
+                                   new_output_dir(spark, "region_masks"))
+
+
+def background_genes(spark: SparkSession, folder: str) -> DataFrame:
+    """Genes that an experiment detects no better than its control probes."""
+    inputs, settings = _inputs(spark, folder)
+    return cells.background_genes(inputs.transcripts, settings)
+
+
+def publish_cell_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every experiment's kept molecules as counts of each gene in each cell."""
+    inputs, settings = _inputs(spark, folder)
+    return cells.publish_cells(cells.cell_table(inputs.transcripts, settings), new_output_dir(spark, "cells"))
+
+
 def qc_parallel_runs(spark: SparkSession, folder: str) -> DataFrame:
     """A QC run for each instrument, all at the same time, merging into one shared tracker."""
     return shared_tracker.parallel_runs(QCRun.open(spark, folder), new_output_dir(spark, "shared_tracker"))
@@ -589,6 +608,6 @@ def pixel_region_masks(spark: SparkSession, folder: str) -> DataFrame:
     """Pixel-resolution region masks of every stain image, as runs along pixel rows."""
     inputs, settings = _inputs(spark, folder)
     imaged = reg.stained_experiments(inputs.stain_rows)
-    tiles = met.kept_tiles(inputs.transcripts.join(imaged, "experiment_id", "left_semi"), settings)
-    plan = reg.RegionPlan(tiles, reg.stain_tiles(inputs.stain_rows, settings), imaged, settings)
+    tiles = met.kept_tiles(inputs.transcripts, settings).join(imaged, "experiment_id", "left_semi")
+    plan = reg.RegionPlan(checkpointed(tiles), reg.stain_tiles(inputs.stain_rows, settings), imaged, settings)
     return reg.pixel_masks(inputs.stain_rows, checkpointed(plan.classification()), settings)

@@ -57,8 +57,7 @@ def stored_areas(spark: SparkSession, store: str, settings: Settings) -> DataFra
 def file_times(requests: DataFrame, bundle_files: DataFrame, settings: Settings) -> DataFrame:
     """(experiment_id, files_at): when each requested bundle's molecules or image last changed."""
     paths = cat.resolve_paths(requests, settings)
-    focus = F.concat(F.col("experiment_path"), F.lit("/morphology_focus.ome.tif"))
-    listed = paths.select("experiment_id", F.explode(F.array("transcripts_path", "image_path", focus)).alias("path")).distinct()
+    listed = paths.select("experiment_id", F.explode(F.array("transcripts_path", "image_path")).alias("path")).distinct()
     return (listed.join(bundle_files.select("path", "modified_at"), "path")
             .groupBy("experiment_id").agg(F.max("modified_at").alias("files_at")))
 
