@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +73,7 @@ def _shared_terms(rows: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources = batch.column("sources")
-            sizes = np.asarray(pa.compute.list_value_length(sources), np.int64)
+            sizes = np.asarray(pc.list_value_length(sources), np.int64)
             cuts = np.r_[0, np.flatnonzero(np.diff(np.cumsum(sizes ** 2) // _PAIRS_AT_ONCE)) + 1, len(sizes)]
             for a, b in zip(cuts, cuts[1:]):
                 if b > a:

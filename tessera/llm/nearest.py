@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def whole_numbers(embedding: Column, scale: int = 64) -> Column:
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     """Lists as rows of ``width`` numbers; shorter ones end in zeros."""
-    lengths = np.asarray(pa.compute.list_value_length(column), np.int64)
+    lengths = np.asarray(pc.list_value_length(column), np.int64)
     values = np.asarray(column.flatten(), np.int64)
     rows = np.zeros((len(column), width), np.int64)
     row = np.repeat(np.arange(len(lengths)), lengths)

@@ -32,7 +32,8 @@ WORD_BITS = 17
 BEGINNING_BYTES = 5
 FOLDS = 2
 PENALTY = 0.0002
-ITERATIONS = 30
+#: More find no more toxic documents that training has not seen.
+ITERATIONS = 12
 _TASKS = 6
 THRESHOLD = 0.35
 #: Order of the categories: whether a text is of low quality tells something about the next one.

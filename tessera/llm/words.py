@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Bytes that end a word in plain text: space and the ASCII controls tab to carriage return.
@@ -141,7 +142,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows holding about ``most`` bytes of ``column`` (a longer text stands alone)."""
-    lengths = np.asarray(pa.compute.binary_length(batch.column(column)).fill_null(0), np.int64)
+    lengths = np.asarray(pc.binary_length(batch.column(column)).fill_null(0), np.int64)
     runs = np.cumsum(lengths) // most
     cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
