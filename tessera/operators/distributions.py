@@ -8,8 +8,9 @@ cohort's minimum and maximum (no renormalisation):
     x_i  = min + (max - min) * i / 199,   i = 0..199
     f(x) = sum_j exp(-((x - v_j) / h)^2 / 2) / (n * h * sqrt(2 * pi))
 
-Every value contributes to all 200 grid points of its own cohort, and the sums
-are combined map-side, so a cohort of any size is spread over all tasks.
+The kernels are summed by a fast Gauss transform: values are first gathered in
+narrow cells, map-side, and only the cells meet the 200 grid points. So a cohort
+of any size is spread over all tasks and shuffles a row per cell, not per value.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from ..sources.tables import TRACKER_COLUMNS
 from .tracker import DOUBLE_COLUMNS, LONG_COLUMNS, distinct_lines, sql_typed_cell, tracker_read
 
 GRID = 200
+#: Width of a cell of values in bandwidths, and the terms of the series that stands for its values.
+CELL = 0.125
+TERMS = 20
 NUMERIC_COLUMNS = set(DOUBLE_COLUMNS) | set(LONG_COLUMNS)
 
 
@@ -58,27 +62,55 @@ def cohort_stats(values: DataFrame) -> DataFrame:
         F.min("value").alias("min"), F.max("value").alias("max"))
 
 
+def _centre() -> Column:
+    return F.col("min") + (F.col("cell") + 0.5) * F.col("h") * CELL
+
+
+def cell_sums(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """(metric, species, cell, m0, m1, ...): sums of u^j * exp(-u^2 / 2) over the values of each cell.
+
+    ``u`` is a value's distance from the cell's centre in bandwidths.
+    """
+    cell = F.floor((F.col("value") - F.col("min")) / (F.col("h") * CELL))
+    placed = values.join(bands, ["metric", "species"]).withColumn("cell", cell).select(
+        "metric", "species", "cell", ((F.col("value") - _centre()) / F.col("h")).alias("u"))
+    weight = F.exp(-F.col("u") * F.col("u") / 2)
+    return placed.groupBy("metric", "species", "cell").agg(
+        *[F.sum(F.pow("u", F.lit(float(j))) * weight).alias(f"m{j}") for j in range(TERMS)])
+
+
+def kernel_sums(values: DataFrame, bands: DataFrame) -> DataFrame:
+    """(metric, species, grid_index, x, n, h, k): the summed Gaussian kernels at each grid point.
+
+    With u and t the distances of a value and a grid point from a cell's centre in bandwidths,
+    exp(-(t - u)^2 / 2) is exp(-t^2 / 2) times the sum of t^j / j! * u^j * exp(-u^2 / 2) over j. A kernel above
+    the smallest double has |t| < 39, and |u| is at most CELL / 2, so twenty terms leave a relative error below
+    1e-9 in the deepest tail and none to speak of near the values.
+    """
+    x = F.col("min") + (F.col("max") - F.col("min")) * F.col("grid_index") / F.lit(GRID - 1)
+    grid = F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("grid_index")
+    met = cell_sums(values, bands).join(bands, ["metric", "species"]).select("*", grid).withColumn("x", x)
+    t = (F.col("x") - _centre()) / F.col("h")
+    series = F.col(f"m{TERMS - 1}")
+    for j in range(TERMS - 1, 0, -1):
+        series = F.col(f"m{j - 1}") + t / j * series
+    return met.groupBy("metric", "species", "grid_index").agg(
+        F.sum(F.exp(-t * t / 2) * series).alias("k"), *[F.first(c).alias(c) for c in ("n", "h", "x")])
+
+
 def kde(values: DataFrame, titles: dict[str, str]) -> DataFrame:
     """Density curves of (metric, species) cohorts of ``values``; cohorts without spread get none."""
     stats = cohort_stats(values).where((F.col("n") >= 2) & (F.col("min") < F.col("max"))).withColumn(
         "h", F.col("stddev") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     # One row per (metric, cohort): a table bounded by the metric and cohort lists.
-    bands = F.broadcast(stats.select("metric", "species", "n", "h", "min", "max"))
-    i = F.col("grid_index")
-    x = F.col("min") + (F.col("max") - F.col("min")) * i / F.lit(GRID - 1)
-    terms = (values.join(bands, ["metric", "species"])
-             .select("metric", "species", "value", "n", "h", "min", "max",
-                     F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("grid_index"))
-             .select("metric", "species", "grid_index", "n", "h", x.alias("x"),
-                     F.exp(-F.pow((x - F.col("value")) / F.col("h"), 2) / 2).alias("k")))
-    sums = terms.groupBy("metric", "species", "grid_index").agg(
-        F.sum("k").alias("k"), F.first("n").alias("n"), F.first("h").alias("h"), F.first("x").alias("x"))
+    sums = kernel_sums(values, F.broadcast(stats.select("metric", "species", "n", "h", "min", "max")))
     title_map = F.create_map(*[F.lit(v) for kv in titles.items() for v in kv]) if titles else None
     title = F.coalesce(F.try_element_at(title_map, F.col("metric")), F.col("metric")) if title_map is not None \
         else F.col("metric")
+    density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     return sums.select(
         "metric", title.alias("title"), "species", F.col("grid_index").cast("int").alias("grid_index"), "x",
-        (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+        density.alias("density"))
 
 
 def species_kde(tracker: DataFrame, metric: str, titles: dict[str, str], species: str | None = None,

@@ -1,12 +1,14 @@
 """Kernel density curves and cohort statistics on hand-computed values."""
 
 import math
+import random
 
 import pytest
 
 from tessera.operators import distributions as dist
 from tessera.operators import tracker as trk
 from tessera.sources.tables import TRACKER_COLUMNS
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TYPED = T.StructType([T.StructField("line_no", T.LongType())] + list(trk.TRACKER_SCHEMA.fields))
@@ -49,6 +51,26 @@ def test_kde_values(spark):
     assert curves[0].title == "Density"
 
 
+def test_kde_equals_the_direct_sum_in_tails_and_gaps(spark):
+    pick = random.Random(3)
+    values = [pick.gauss(50, 4) for _ in range(1500)] + [50.0] * 300 + [pick.gauss(400, 1) for _ in range(20)] + [-900.0]
+    curve = dist.species_kde(tracker(spark, [("mouse", v) for v in values]), METRIC, {}).collect()
+    assert len(curve) == 200
+    for r in curve:
+        x, f = brute_force(values, r.grid_index)
+        assert r.x == pytest.approx(x, rel=1e-12, abs=1e-9)
+        # Relative even where the curve is nearly zero.
+        assert r.density == pytest.approx(f, rel=1e-9, abs=1e-300)
+
+
+def test_kde_shuffles_cells_and_not_values(spark):
+    values = spark.range(200_000).selectExpr("'m' AS metric", "'mouse' AS species", "id % 997 / 7D AS value")
+    bands = values.groupBy("metric", "species").agg(
+        F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"), F.lit(4.0).alias("h"))
+    cells = dist.cell_sums(values, bands)
+    assert cells.count() <= 997 / 7 / (4 * dist.CELL) + 1
+
+
 def test_kde_selection_and_errors(spark):
     t = tracker(spark, [("mouse", 1.0), ("mouse", 2.0), ("human", 1.0), ("human", 4.0)])
     assert {r.species for r in dist.species_kde(t, METRIC, {}, species="human").collect()} == {"human"}
