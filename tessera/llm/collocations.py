@@ -31,6 +31,8 @@ REPORTED = 2000
 SLICE_BYTES = 1 << 20
 #: Bits of the table of known phrases (16 MB); it fills with the data, which costs work but no phrase.
 KNOWN_BITS = 1 << 27
+#: Pairs are first counted by this many low bits of their hash, which shuffle smaller than whole hashes.
+_COUNTED_BITS = 40
 #: Bits in one row of Spark's bitmap functions.
 _ROW_BITS = 1 << 15
 _SEED = 42
@@ -131,7 +133,8 @@ def _pair_hashes(texts: DataFrame, known: np.ndarray, least: int) -> DataFrame:
             grams = _Grams(part.column("text"), known)
             grams.grow()
             _, first, n = np.unique(grams.same, return_index=True, return_counts=True)
-            yield pa.record_batch([pa.array(grams.hashes(grams.at[first]).view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
+            hashes = (grams.hashes(grams.at[first]) & np.uint64((1 << _COUNTED_BITS) - 1)).view(np.int64)
+            yield pa.record_batch([pa.array(hashes), pa.array(n, pa.int64())], names=["hash", "n"])
 
     return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash")
 
@@ -185,7 +188,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         if size == 1 < longest:
             known = _add_known(known, _pair_hashes(texts, known, least))
             folder = new_output_dir(spark, "frequent-runs")
-            _runs(texts, known).write.parquet(folder)
+            _runs(texts, known).write.option("compression", "zstd").parquet(folder)
             texts = spark.read.parquet(folder)
     return reduce(DataFrame.unionByName, counts)
 
