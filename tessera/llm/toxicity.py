@@ -86,12 +86,20 @@ def _word_vectors(labelled: DataFrame, categories: list[str]) -> DataFrame:
     return labelled.select("text", "fold", *categories).mapInArrow(hashed, f"fold int, {labels}, slots array<int>")
 
 
-def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:
-    size = (1 << WORD_BITS) + len(earlier)
+def _used_slots(rows: DataFrame) -> np.ndarray:
+    """The slots of the word table that any row uses, ascending; at most the whole table."""
+    used = rows.select(F.explode("slots").alias("slot")).distinct().toArrow().column("slot")
+    return np.sort(np.asarray(used, np.int64))
+
+
+def _fit(rows: DataFrame, used: np.ndarray, category: str, earlier: list[str]) -> Link:
+    # A slot without words has no weight, so the model is fitted over the used ones alone.
+    size = len(used) + len(earlier)
 
     @F.udf(VectorUDT())
     def vector(slots, before):
-        return SparseVector(size, [*slots, *range(1 << WORD_BITS, size)], [1.0] * len(slots) + list(before))
+        places = np.searchsorted(used, slots).tolist()
+        return SparseVector(size, [*places, *range(len(used), size)], [1.0] * len(places) + list(before))
 
     before = F.array(*[F.col(c) for c in earlier]).cast("array<double>")
     features = rows.select(F.col(category).alias("label"), vector("slots", before).alias("features")).persist()
@@ -103,8 +111,9 @@ def _fit(rows: DataFrame, category: str, earlier: list[str]) -> Link:
         return Link(np.zeros(1 << WORD_BITS), np.zeros(len(earlier)), certain)
     model = LogisticRegression(regParam=PENALTY, elasticNetParam=1.0, maxIter=ITERATIONS, standardization=False).fit(features)
     features.unpersist()
-    weights = model.coefficients.toArray()
-    return Link(weights[:1 << WORD_BITS], weights[1 << WORD_BITS:], float(model.intercept))
+    weights, words = model.coefficients.toArray(), np.zeros(1 << WORD_BITS)
+    words[used] = weights[:len(used)]
+    return Link(words, weights[len(used):], float(model.intercept))
 
 
 def _with_columns(rows: DataFrame, names: list[str]) -> StructType:
@@ -139,11 +148,11 @@ def train_chain(labelled: DataFrame, categories: list[str] = CATEGORIES, most: i
         F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(FOLDS)).cast("int").alias("fold"),
         *[F.col(c).cast("double").alias(c) for c in categories])
     rows = checkpointed(_word_vectors(chosen.repartition(_TASKS), categories))
-    chain, earlier = [], []
+    used, chain, earlier = _used_slots(rows), [], []
     for i, category in enumerate(categories):
-        chain.append(_fit(rows, category, earlier))
+        chain.append(_fit(rows, used, category, earlier))
         if i + 1 < len(categories):
-            folds = [_fit(rows.where(F.col("fold") != f), category, earlier) for f in range(FOLDS)]
+            folds = [_fit(rows.where(F.col("fold") != f), used, category, earlier) for f in range(FOLDS)]
             rows = checkpointed(_with_probability(rows, folds, category, earlier))
             earlier.append(f"p_{category}")
     return chain
