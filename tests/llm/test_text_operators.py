@@ -62,6 +62,13 @@ def test_repeated_windows_are_removed(docs):
     assert sum(r[2] for r in got) > 100
 
 
+def test_windows_that_share_a_hash_are_told_apart_by_their_words(docs):
+    # With 6 bits nearly all windows collide.
+    short = docs.where("text is null or length(text) < 2000")
+    expected = sorted(map(str, substrings.remove_repeats(short).collect()))
+    assert sorted(map(str, substrings.remove_repeats(short, hash_bits=6).collect())) == expected
+
+
 def test_passage_repeated_in_one_document_goes_everywhere(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     rows = [(1, passage), (2, f"{passage} a {passage} b {passage}"), (3, f"{passage} c {passage}")]
