@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ BLOCK_WORDS = 512
 #: Size in bits of the filters that say which documents or windows can matter (8 MiB each).
 _FILTER_BITS = 1 << 26
 _NO_ID = (1 << 63) - 1
-#: Rows that share a doc_id are told apart by this many bits of a hash of their text.
-_KEY_BITS = 32
+#: Rows that share a doc_id are told apart by a hash of their text below this; many can lack an id.
+_KEYS, _KEYS_WITHOUT_ID = 1 << 32, (1 << 63) - 1
 _EDGES = "part int, ids binary, keys binary, counts binary, edges binary, starts binary, sources binary"
 _PASSAGES = "id long, key long, start long, n long, source long, source_key long, source_start long"
 
@@ -70,13 +71,13 @@ class _Edges:
         if source is not None:
             # Along a path the source's document and its distance stay the same: nearly all zeros.
             source = np.diff(source - np.outer([0, 0, 1], start), prepend=0).ravel()
-        return (part, _planes(np.diff(ids[present], prepend=0)), keys[present].astype(np.uint32).tobytes(),
+        return (part, _planes(np.diff(ids[present], prepend=0)), _planes(keys[present]),
                 _planes(counts.astype(np.uint32)), None if hashes is None else hashes.tobytes(),
                 _planes(steps.astype(np.uint32)), None if source is None else _planes(source))
 
     def __init__(self, ids: bytes, keys: bytes, counts: bytes, edges: bytes | None, starts: bytes, sources: bytes | None):
         self.ids = np.cumsum(_unplanes(ids, np.int64))
-        self.keys = np.frombuffer(keys, np.uint32).astype(np.int64)
+        self.keys = _unplanes(keys, np.int64)
         counts = _unplanes(counts, np.uint32).astype(np.int64)
         self.doc = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
         upto = np.cumsum(_unplanes(starts, np.uint32).astype(np.int64))
@@ -130,22 +131,28 @@ def repeated_passages(docs: DataFrame, size: int, hash_bits: int = 64) -> DataFr
         found = [e.repeated() for e in settled]
         del settled
         if held:
-            owner, keys = [np.concatenate([getattr(e, name)[e.doc] for e in held]) for name in ("ids", "keys")]
+            upto = np.cumsum([0, *(len(e.ids) for e in held)])
+            all_ids, all_keys = [np.concatenate([getattr(e, name) for e in held]) for name in ("ids", "keys")]
+            doc = np.concatenate([e.doc + np.int32(n) for e, n in zip(held, upto)])
             start, hashes = [np.concatenate([getattr(e, name) for e in held]) for name in ("start", "hashes")]
             del held
             order = np.argsort(hashes, kind="stable")
-            hashes = hashes[order]
-            cuts = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]])
-            sizes = np.diff(np.r_[cuts, len(hashes)])
+            same = np.diff(hashes[order]) == 0
             del hashes
-            lowest = np.repeat(np.minimum.reduceat(owner[order], cuts), sizes)
-            later = np.flatnonzero(owner[order] > lowest)
-            # One place of the lowest document stands for each group of equal edges.
-            group = np.repeat(np.arange(len(cuts), dtype=np.int32), sizes)
-            holds = np.flatnonzero(owner[order] == lowest)
-            source = order[holds[np.searchsorted(group[holds], group[later])]]
-            later = order[later]
-            found.append(np.vstack([owner[later], keys[later], start[later], owner[source], keys[source], start[source]]))
+            # Most edges stand alone; only the others go on.
+            new, shared = ~np.r_[False, same], np.r_[False, same] | np.r_[same, False]
+            order, new = order[shared], new[shared]
+            if len(order):
+                owner, group = all_ids[doc[order]], np.cumsum(new) - 1
+                lowest = np.minimum.reduceat(owner, np.flatnonzero(new))[group]
+                later = np.flatnonzero(owner > lowest)
+                # One place of the lowest document stands for each group of equal edges.
+                holds = np.flatnonzero(owner == lowest)
+                source = order[holds[np.searchsorted(group[holds], group[later])]]
+                later = order[later]
+                found.append(np.vstack([all_ids[doc[later]], all_keys[doc[later]], start[later],
+                                        all_ids[doc[source]], all_keys[doc[source]], start[source]]))
+            del order, start
         ids, keys, doc, places = _by_document(found)
         # Back to the documents: what belongs to one meets in one partition.
         home = (mixed(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)[doc]
@@ -257,8 +264,8 @@ def _pressed(docs: DataFrame, schema: str, only: np.ndarray | None = None) -> Da
     return docs.mapInArrow(pack, schema)
 
 
-def _expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, list[np.ndarray]]]:
-    """Slices of documents, their words, and for each document its passages as rows (start, n)."""
+def _expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, dict]]:
+    """Slices of documents, their words, and the columns of all their passages: row in the slice, then the fields."""
     expand = zstandard.ZstdDecompressor().decompress
     is_word = blank_separated()
     for batch in batches:
@@ -267,59 +274,60 @@ def _expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
             texts = [expand(t.as_py()) if t.is_valid else None for t in part.column("text")]
             part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.large_binary()))
             for piece in slices(part, "text"):
-                spans = [np.array([(s["start"], s["n"]) for s in row or []], np.int64).reshape(-1, 2)
-                         for row in piece.column("spans").to_pylist()]
-                yield piece, Words(piece.column("text"), is_word), spans
+                lists = piece.column("spans")
+                row = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists).fill_null(0)))
+                spans = lists.flatten()
+                yield piece, Words(piece.column("text"), is_word), row, {
+                    f.name: np.asarray(spans.field(f.name)) for f in spans.type}
 
 
 def _spans_in_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """(id, key, text, spans) of the documents that have any of the spans (id, key, start, n)."""
+    """(id, key, text, spans) of the documents that have any of the spans (id, key, start, n, ...)."""
     only = _filter(spans.select(_place("id", "key").alias("place")))
     texts = _pressed(docs.select("id", "key", _place("id", "key").alias("place"), "text"),
                      "id long, key long, place long, text binary", only)
-    lists = spans.groupBy("id", "key").agg(F.collect_set(F.struct("start", "n")).alias("spans"))
+    fields = [c for c in spans.columns if c not in ("id", "key")]
+    lists = spans.groupBy("id", "key").agg(F.collect_set(F.struct(*fields)).alias("spans"))
     return texts.join(lists, ["id", "key"]).select("id", "key", "text", "spans")
 
 
 def verified_passages(docs: DataFrame, passages: DataFrame, size: int, hash_bits: int = 64) -> DataFrame:
     """(id, key, start, n): the passages whose words equal those at their source."""
     passages = checkpointed(passages)
-    own, source = ["id", "key", "start", "n"], ["source", "source_key", "source_start", "n"]
+    source = ["source", "source_key", "source_start", "n"]
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, spans in _expanded(batches):
-            text = words.text.tobytes()
-            found = []
-            for i, key, first, count, rows in zip(part.column("id").to_pylist(), part.column("key").to_pylist(),
-                                                  words.first.tolist(), words.counts.tolist(), spans):
-                for start, n in rows.tolist():
-                    if start + n + size - 1 <= count:
-                        data = text[words.start[first + start]:words.end[first + start + n + size - 2]]
-                        found.append((i, key, start, n, hashlib.blake2b(data, digest_size=16).digest()))
-            columns = list(zip(*found)) or [[]] * 5
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns[:4]] + [pa.array(columns[4], pa.binary())],
-                                  names=[*own, "digest"])
-
-    places = passages.select(*own).union(passages.select(*source)).toDF(*own)
-    found = checkpointed(_spans_in_texts(docs, places).mapInArrow(
-        digests, "id long, key long, start long, n long, digest binary").distinct())
-    at_source = found.toDF(*source, "source_digest")
-    wrong = checkpointed(passages.join(found, own).join(at_source, source)
-                         .where("digest <> source_digest").select(*own).distinct())
+        for _, words, row, spans in _expanded(batches):
+            text, first = words.text.tobytes(), words.first[row] + spans["start"]
+            begin, end = words.start[first], words.end[first + spans["n"] + size - 2]
+            found = [hashlib.blake2b(text[a:b], digest_size=16).digest() for a, b in zip(begin.tolist(), end.tolist())]
+            yield pa.record_batch([pa.array(spans[c], pa.int64()) for c in source] + [pa.array(found, pa.binary())],
+                                  names=[*source, "digest"])
+
+    # Every passage and its source report their words under the source's coordinates.
+    at_source = passages.select(F.col("source").alias("id"), F.col("source_key").alias("key"),
+                                F.col("source_start").alias("start"), *source)
+    both = passages.select("id", "key", "start", *source).union(at_source)
+    found = _spans_in_texts(docs, both).mapInArrow(
+        digests, "source long, source_key long, source_start long, n long, digest binary")
+    wrong = checkpointed(found.groupBy(*source).agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+                         .where("least <> most").select(*source))
+    own = ["id", "key", "start", "n"]
     if wrong.isEmpty():
         return passages.select(*own)
-    return passages.select(*own).join(wrong, own, "left_anti").union(_compared_as_text(docs, wrong, size, hash_bits))
+    doubtful = passages.join(wrong, source, "left_semi").select(*own)
+    return passages.join(wrong, source, "left_anti").select(*own).union(_compared_as_text(docs, doubtful, size, hash_bits))
 
 
 def _compared_as_text(docs: DataFrame, doubtful: DataFrame, size: int, hash_bits: int) -> DataFrame:
     """Repeated windows among all those that may share a hash with a doubtful one, found by their words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, spans in _expanded(batches):
+        for _, words, row, spans in _expanded(batches):
             hashes = _hashes(words, size, hash_bits)
-            at = [np.arange(first + a, first + a + n) for first, rows in zip(words.first, spans) for a, n in rows]
-            at = np.concatenate([np.zeros(0, np.int64), *at])
-            yield pa.record_batch([pa.array(np.unique(_hash_place(hashes[at[at < len(hashes)]])))], names=["place"])
+            first = words.first[row] + spans["start"]
+            at = np.concatenate([np.zeros(0, np.int64), *(np.arange(a, a + n) for a, n in zip(first, spans["n"]))])
+            yield pa.record_batch([pa.array(np.unique(_hash_place(hashes[at])))], names=["place"])
 
     suspects = _filter(_spans_in_texts(docs, doubtful).mapInArrow(hashed, "place long"))
 
@@ -362,18 +370,18 @@ def remove_repeats(docs: DataFrame, size: int = 13, hash_bits: int = 64) -> Data
     """
     keyed = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.pmod(F.xxhash64("text"), F.lit(1 << _KEY_BITS)).alias("key"), F.col("text").cast("string").alias("text"))
+        F.pmod(F.xxhash64("text"), F.when(F.col("doc_id").isNull(), _KEYS_WITHOUT_ID).otherwise(_KEYS)).alias("key"), F.col("text").cast("string").alias("text"))
     plain = keyed.select("id", "key", "text")
     passages = verified_passages(plain, repeated_passages(plain, size, hash_bits), size, hash_bits)
     lists = passages.groupBy("id", "key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, words, spans in _expanded(batches):
+        for part, words, row, spans in _expanded(batches):
             edge = np.zeros(len(words) + size + 1, np.int64)
-            for first, run in zip(words.first, spans):
-                np.add.at(edge, first + run[:, 0], 1)
-                np.add.at(edge, first + run[:, 0] + run[:, 1] + size - 1, -1)
+            first = words.first[row] + spans["start"]
+            np.add.at(edge, first, 1)
+            np.add.at(edge, first + spans["n"] + size - 1, -1)
             gone = np.cumsum(edge)[:len(words)] > 0
             removed = np.diff(np.r_[0, np.cumsum(gone)][words.first])
             # Bytes of kept words with the space after each; the last space of a text is cut off.
