@@ -368,9 +368,10 @@ def remove_repeats(docs: DataFrame, size: int = 13, hash_bits: int = 64) -> Data
     largest; rows sharing a doc_id are judged each on its own text and never remove each other's.
     Windows meet by ``hash_bits`` bits of their hash before their words are compared; fewer only take longer.
     """
+    keys = F.when(F.col("doc_id").isNull(), _KEYS_WITHOUT_ID).otherwise(_KEYS)
     keyed = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.pmod(F.xxhash64("text"), F.when(F.col("doc_id").isNull(), _KEYS_WITHOUT_ID).otherwise(_KEYS)).alias("key"), F.col("text").cast("string").alias("text"))
+        F.pmod(F.xxhash64("text"), keys).alias("key"), F.col("text").cast("string").alias("text"))
     plain = keyed.select("id", "key", "text")
     passages = verified_passages(plain, repeated_passages(plain, size, hash_bits), size, hash_bits)
     lists = passages.groupBy("id", "key").agg(F.collect_list(F.struct("start", "n")).alias("spans"))
