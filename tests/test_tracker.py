@@ -90,6 +90,19 @@ def test_update_column(spark):
     assert rows[3].note == "checked" and rows[1].note is None
 
 
+def test_unreadable_correction_empties_its_cell_and_keeps_the_text(spark):
+    tracker = spark.createDataFrame([line(1, "A", 5, 1.0), line(2, "B", 7, None)], TYPED)
+    # "11x" is a typing error made up for this test.
+    corrections = spark.createDataFrame(
+        [(1, "A", "n_genes", "11", None), (2, "A", "n_genes", "11x", None), (3, "B", "damage_percent", "2.5", None)],
+        "correction_id long, barcode string, column_name string, value string, entered_at timestamp")
+    outcome, corrected = trk.tracker_update_column(tracker, corrections)
+    assert {r.correction_id: r.applied for r in outcome.collect()} == {1: False, 2: True, 3: True}
+    rows = {r.line_no: r for r in corrected.collect()}
+    assert (rows[1].n_genes, rows[1].n_genes_entered, rows[1].damage_percent) == (None, "11x", 1.0)
+    assert (rows[2].n_genes, rows[2].n_genes_entered, rows[2].damage_percent) == (7, None, 2.5)
+
+
 def test_dedupe_and_duplicates(spark):
     base = {c: None for c in TRACKER_COLUMNS}
     a = dict(base, barcode="A", species="mouse")
