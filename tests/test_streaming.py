@@ -12,7 +12,7 @@ from tessera.plans.jobs import _tracker
 from tessera.plans.restart import resumable_batch
 from tessera.plans import jobs
 from tessera.sources.settings import load_settings
-from tessera.sources.tables import BatchInputs
+from tessera.sources.tables import TRACKER_CORRECTIONS, BatchInputs
 from tessera.streaming import incremental as inc
 
 
@@ -58,6 +58,19 @@ def test_corrections_stream_matches_batch(spark):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
 
 
+def test_streamed_typing_error_leaves_the_other_corrections(spark):
+    source, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    tracker = _tracker(spark, str(data_dir() / "odd"))
+    barcodes = [r.barcode for r in tracker.select("barcode").distinct().orderBy("barcode").limit(2).collect()]
+    # Both corrections are made up for this test, the first with a typing error.
+    rows = [(1, barcodes[0], "n_genes", "11x", None), (2, barcodes[1], "n_genes", "12", None)]
+    spark.createDataFrame(rows, TRACKER_CORRECTIONS).write.parquet(f"{source}/corrections")
+    streamed = inc.stream_tracker_corrections(spark, source, "corrections", tracker, state)
+    assert {r.correction_id: r.applied for r in streamed.collect()} == {1: True, 2: True}
+    stored = spark.read.parquet(f"{state}/tracker/*/*").where(F.col("n_genes") == 12)
+    assert stored.where(F.col("barcode") == barcodes[1]).count() == 1
+
+
 def test_resumed_batch_equals_one_run(spark):
     folder = str(data_dir() / "odd")
     work = tempfile.mkdtemp(prefix="restart-")
