@@ -48,9 +48,9 @@ def documents(run: QCRun, chosen: DataFrame) -> DataFrame:
     report = run.density_report()
     row = F.to_json(F.struct("kind", "species", "grid_index", "x", "density", "label"), _JSON)
     drawn = chosen.where(figures).select("request_id")
-    # Every figure shows the curves of all cohorts.
+    # Every figure shows the curves of all cohorts: few rows, needed beside each request.
     curves = report.where("kind = 'curve'").select("species", row.alias("value"))
-    curves = drawn.withColumn("species", F.explode(F.array(*[F.lit(c) for c in COHORTS]))).join(curves, "species")
+    curves = drawn.withColumn("species", F.explode(F.array(*[F.lit(c) for c in COHORTS]))).join(F.broadcast(curves), "species")
     markers = report.where("kind = 'marker'").select("request_id", row.alias("value")).join(drawn, "request_id", "left_semi")
     distribution = curves.select("request_id", "value").unionByName(markers)
 
@@ -74,7 +74,9 @@ def publish(run: QCRun, root: str) -> DataFrame:
     chosen = published_requests(run)
     name = f"{time.time_ns():020d}"
     barcodes = chosen.select("request_id", "barcode", F.lit(name).alias("run"))
+    # A folder's documents meet in one task, very large ones in a few: else every task adds a file to every document.
     (documents(run, chosen).join(barcodes, "request_id").select("barcode", "run", "document", "value")
+     .hint("rebalance", "barcode")
      .write.mode("append").partitionBy("barcode", "run", "document").text(f"{root}/qc_data"))
     # What was written is read back and counted.
     written = _read(run.spark, root).where(F.col("run") == name)

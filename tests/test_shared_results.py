@@ -84,6 +84,9 @@ def test_published_folders(spark, odd_tables):
             expected[barcode, "region_distribution"] = regions[r.request_id]
     assert {k: r.n_rows for k, r in got.items()} == expected
     assert all(r.request_id == last[b].request_id for (b, _), r in got.items())
+    # A document is one file, however many tasks made its rows.
+    files = spark.read.text(f"{root}/qc_data").select("barcode", "document", F.input_file_name()).distinct()
+    assert files.count() == len(expected)
 
     # Publishing one request again replaces its folder's documents alone.
     def stored():
