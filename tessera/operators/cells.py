@@ -58,7 +58,8 @@ def publish_cells(cells: DataFrame, folder: str) -> DataFrame:
     Every experiment has a folder with one part for each time it was published; returns the table read back.
     """
     run = f"{time.time_ns():020d}"
-    (cells.withColumns({"experiment": F.col("experiment_id"), "run": F.lit(run)})
+    # An experiment's cells meet in one task, a very large one's in a few: else every task adds a file to every folder.
+    (cells.withColumns({"experiment": F.col("experiment_id"), "run": F.lit(run)}).hint("rebalance", "experiment")
      .write.mode("append").partitionBy("experiment", "run").parquet(folder))
     return read_cells(cells.sparkSession, folder)
 

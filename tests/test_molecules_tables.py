@@ -99,7 +99,10 @@ def test_cells_and_background(spark, folder, molecules):
 def test_published_cells_replace_their_experiment_alone(spark, odd_tables):
     inputs = BatchInputs(spark, odd_tables)
     table, root = cells.cell_table(inputs.transcripts, load_settings(inputs.settings_files)), new_output_dir(spark, "cells")
-    before = {(r.experiment_id, r.cell_id): r for r in cells.publish_cells(table, root).collect()}
+    before = {(r.experiment_id, r.cell_id): r for r in cells.publish_cells(table.repartition(4), root).collect()}
+    # Tasks that share an experiment don't each add a file to its folder.
+    files = spark.read.parquet(root).select("experiment", F.input_file_name()).distinct()
+    assert files.count() == len({e for e, _ in before})
     one = min(e for e, _ in before)
     changed = table.where(F.col("experiment_id") == one).withColumn("x_um", F.lit(-1.0))
     after = {(r.experiment_id, r.cell_id): r for r in cells.publish_cells(changed, root).collect()}
