@@ -71,14 +71,15 @@ def parallel_runs(run: QCRun, folder: str) -> DataFrame:
     shared = SharedTracker(run.spark, folder)
     shared.start(run.tracker())
     first = shared.version()
-    catalog = checkpointed(run.catalog().select("request_id", "instrument"))
+    catalog = checkpointed(run.catalog().select("request_id", "experiment_id", "instrument"))
     # One row for each instrument of the site.
     instruments = [r["instrument"] for r in catalog.select("instrument").distinct().collect()]
 
     def one(instrument: str | None) -> tuple:
-        mine = catalog.where(F.col("instrument").eqNullSafe(F.lit(instrument))).select("request_id")
+        mine = catalog.where(F.col("instrument").eqNullSafe(F.lit(instrument)))
+        # A run shuffles the molecules of its own experiments alone.
         own = QCRun(run.spark, run.inputs, run.settings, run.requests.join(mine, "request_id", "left_semi"),
-                    tracker_path=run.tracker_path)
+                    experiments=mine.select("experiment_id").distinct(), tracker_path=run.tracker_path)
         records = own.records().select(*RECORD_OUTPUT)
         version = shared.merge(records)
         before, after = shared.read(version - 1), shared.read(version)

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import functions as F
 
 from tessera.operators import tracker as trk
-from tessera.plans import batch, jobs, masks, publish
+from tessera.plans import batch, jobs, masks, publish, shared_tracker
 from tessera.plans.batch import QCRun
 from tessera.plans.shared_tracker import SharedTracker, parallel_runs
 from tessera.session import create_if_absent, new_output_dir, read_text
@@ -21,11 +21,16 @@ def test_one_writer_creates_a_file(spark):
     assert sum(made) == 1 and read_text(spark, path) == f"writer {made.index(True)}"
 
 
-def test_parallel_runs_lose_no_line(spark, odd_tables):
-    folder = new_output_dir(spark, "shared")
+def test_parallel_runs_lose_no_line(spark, odd_tables, monkeypatch):
+    folder, runs = new_output_dir(spark, "shared"), []
+    monkeypatch.setattr(shared_tracker, "QCRun", lambda *args, **options: runs.append(QCRun(*args, **options)) or runs[-1])
     run = QCRun.open(spark, odd_tables)
     rows = sorted(parallel_runs(run, folder).collect(), key=lambda r: r.merge_no)
     assert [r.merge_no for r in rows] == list(range(1, len(rows) + 1)) and len(rows) > 1
+    # No run works on the molecules of experiments that only others requested.
+    for own in runs:
+        assert {r.experiment_id for r in own.genes().collect()} <= {r.experiment_id for r in own.catalog().collect()}
+    assert len(runs) == len(rows)
     # Merging the same runs one by one, in the order in which they merged, gives the same tracker.
     catalog, records, tracker = run.catalog().select("request_id", "instrument"), run.records().select(*batch.RECORD_OUTPUT), run.tracker()
     lines = tracker.count()
