@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -71,6 +72,20 @@ def test_streamed_typing_error_leaves_the_other_corrections(spark):
     assert stored.where(F.col("barcode") == barcodes[1]).count() == 1
 
 
+def test_correction_delivered_twice_applies_once(spark):
+    source, state = tempfile.mkdtemp(prefix="stream-src-"), tempfile.mkdtemp(prefix="stream-state-")
+    tracker = _tracker(spark, str(data_dir() / "odd"))
+    barcode = tracker.agg(F.min("barcode")).first()[0]
+    # The correction is made up for this test; its file arrives a second time under another name.
+    for name in ("corrections-1", "corrections-2"):
+        row = {"correction_id": [1], "barcode": [barcode], "column_name": ["n_genes"], "value": ["12345"]}
+        pq.write_table(pa.table(row), f"{source}/{name}.parquet")
+    streamed = inc.stream_tracker_corrections(spark, source, "corrections-*.parquet", tracker, state)
+    assert [(r.correction_id, r.applied) for r in streamed.collect()] == [(1, True), (1, True)]
+    stored = spark.read.parquet(f"{state}/tracker/*/*")
+    assert stored.count() == tracker.count() and stored.where(F.col("n_genes") == 12345).count() == 1
+
+
 def test_resumed_batch_equals_one_run(spark):
     folder = str(data_dir() / "odd")
     work = tempfile.mkdtemp(prefix="restart-")
