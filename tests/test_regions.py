@@ -84,3 +84,17 @@ def test_without_stain_only_signal_area(spark, plan):
     assert area.transcripts_area == 1600.0
     assert area.detachment_area is None and area.total_area is None
     assert reg.region_percents(transcripts, empty, s).where(F.col("transcripts_percent").isNotNull()).count() == 0
+
+
+def test_no_task_sums_the_tiles_of_all_images(spark, monkeypatch):
+    monkeypatch.setattr(reg, "PIXELS_PER_TASK", 1_000, raising=False)
+    # Invented images: 4 experiments of 100 x 50 pixels of 5 um, so 1,250 tiles each.
+    rows = spark.range(400).select(
+        F.concat(F.lit("e"), (F.col("id") % 4).cast("string")).alias("experiment_id"),
+        F.floor(F.col("id") / 4).cast("int").alias("row_index"), F.lit(5.0).alias("pixel_um"),
+        F.array_repeat((F.col("id") % 4).cast("int"), 50).alias("intensities")).coalesce(1)
+    sums = reg.stain_tiles(rows, settings())
+    spread = sums.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in spread) == 5_000
+    assert len(spread) > 10 and max(r["count"] for r in spread) < 1_000
+    assert sums.where("n_pixels <> 4 or concat('e', int(mean_intensity)) <> experiment_id").isEmpty()
